@@ -127,3 +127,150 @@ def gap_since_previous_call(spark: SparkSession, data_dir: str) -> DataFrame:
 def failure_alerts(spark: SparkSession, data_dir: str, horizon_ms: int = 8000) -> DataFrame:
     """Alerts for callees with a failure and no other outcome within the horizon."""
     return alerts.failure_alerts(_calls(spark, data_dir), horizon_ms)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views under their names) stating what each
+# job above returns; the tests compare the jobs with these.
+# ---------------------------------------------------------------------------
+
+# Route of every call: main for exact success, otherwise not_success.
+SUCCESS_ROUTES_SQL = """
+SELECT seq, CASE WHEN call_type = 'success' THEN 'main' ELSE 'not_success' END AS route,
+       sid, call_out, call_in, call_type, call_time, duration
+FROM call_log
+"""
+
+# Branch tag of every call.
+SUCCESS_BRANCH_TAGS_SQL = """
+SELECT seq, CASE WHEN call_type = 'success' THEN 'Success' ELSE 'NO Success' END AS tag FROM call_log
+"""
+
+# Calls per station.
+CALLS_PER_STATION_SQL = "SELECT sid, count(*) AS log_count FROM call_log GROUP BY sid"
+
+# The per-station count as a changelog of retractions and additions.
+STATION_COUNT_CHANGELOG_SQL = """
+WITH c AS (SELECT seq, sid, row_number() OVER (PARTITION BY sid ORDER BY seq) AS c FROM call_log)
+SELECT seq, true AS is_add, sid, c AS log_count FROM c
+UNION ALL
+SELECT seq, false AS is_add, sid, c - 1 AS log_count FROM c WHERE c > 1
+"""
+
+# Successful seconds per station.
+SUCCESS_SECONDS_PER_STATION_SQL = """
+SELECT sid, CAST(sum(duration) AS BIGINT) AS d_c FROM call_log WHERE call_type = 'success' GROUP BY sid
+"""
+
+# Running successful seconds per station in arrival order.
+RUNNING_SUCCESS_SECONDS_SQL = """
+SELECT seq, sid, CAST(sum(coalesce(duration, 0)) OVER (PARTITION BY sid ORDER BY seq
+       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS total
+FROM call_log WHERE call_type = 'success'
+"""
+
+# Start and end of successful calls as UTC text.
+CALL_START_END_TEXT_SQL = """
+SELECT seq, call_out, call_in,
+       strftime(make_timestamp(call_time * 1000), '%Y-%m-%d %H:%M:%S') AS start_time,
+       strftime(make_timestamp((call_time + duration * 1000) * 1000), '%Y-%m-%d %H:%M:%S') AS end_time
+FROM call_log WHERE call_type = 'success'
+"""
+
+# First arrival of every distinct call content.
+FIRST_ARRIVAL_PER_CONTENT_SQL = """
+SELECT seq, sid, call_out, call_in, call_type, call_time, duration FROM call_log
+QUALIFY row_number() OVER (PARTITION BY sid, call_out, call_in, call_type, call_time, duration ORDER BY seq) = 1
+"""
+
+_DAY = "(DATE '1970-01-01' + CAST(floor(call_time / 86400000.0) AS INTEGER))"
+
+# Per station and UTC day: calls by outcome, successful seconds, success ratio.
+STATION_DAY_SUMMARY_SQL = f"""
+SELECT sid, {_DAY} AS day, count(*) AS calls,
+       count_if(coalesce(call_type = 'success', false)) AS successes, count_if(coalesce(call_type = 'fail', false)) AS fails,
+       count_if(coalesce(call_type = 'busy', false)) AS busy, count_if(coalesce(call_type = 'barring', false)) AS barring,
+       count_if(call_type IS NULL OR call_type NOT IN ('success', 'fail', 'busy', 'barring')) AS other,
+       CAST(coalesce(sum(CASE WHEN call_type = 'success' THEN duration END), 0) AS BIGINT) AS success_seconds,
+       count_if(coalesce(call_type = 'success', false)) / count(*) AS success_ratio
+FROM call_log GROUP BY ALL
+"""
+
+# Per caller and UTC day: successful calls and seconds.
+CALLER_DAY_USAGE_SQL = f"""
+SELECT call_out, {_DAY} AS day, count(*) AS calls, CAST(coalesce(sum(duration), 0) AS BIGINT) AS seconds
+FROM call_log WHERE call_type = 'success' GROUP BY ALL
+"""
+
+# Five busiest stations per UTC hour.
+TOP_STATIONS_PER_HOUR_SQL = """
+WITH c AS (SELECT call_time - ((call_time % 3600000) + 3600000) % 3600000 AS hour, sid, count(*) AS calls
+           FROM call_log GROUP BY ALL),
+r AS (SELECT hour, CAST(row_number() OVER (PARTITION BY hour ORDER BY calls DESC, sid ASC) AS INTEGER) AS rank,
+             sid, calls FROM c)
+SELECT * FROM r WHERE rank <= 5
+"""
+
+# Rows behind a 3 s watermark per station and UTC day.
+LATE_ROWS_PER_STATION_DAY_SQL = f"""
+WITH m AS (SELECT *, max(call_time) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
+           FROM call_log),
+l AS (SELECT *, coalesce(call_time < m - 3000, false) AS late FROM m)
+SELECT sid, {_DAY} AS day, count(*) AS rows, count_if(late) AS late_rows,
+       max(CASE WHEN late THEN m - call_time END) AS max_lateness
+FROM l GROUP BY ALL
+"""
+
+# Bounded (3 s) and ascending watermarks per call.
+REPLAYED_WATERMARKS_SQL = """
+WITH m AS (SELECT seq, call_time,
+                  max(call_time) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
+           FROM call_log)
+SELECT seq, call_time, m - 3000 AS wm_bounded, m - 1 AS wm_ascending,
+       coalesce(call_time < m - 3000, false) AS behind
+FROM m
+"""
+
+# Firings of 10 s / 5 s windows with a 2 s watermark and 5 s allowed lateness.
+LATENESS_FIRINGS_SQL = """
+WITH m AS (SELECT sid, seq, call_time,
+                  max(call_time) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 2000 AS wm
+           FROM call_log),
+p AS (SELECT sid, seq, wm, call_time - ((call_time % 5000) + 5000) % 5000 - k * 5000 AS window_start
+      FROM m, (VALUES (0), (1)) AS t(k)),
+c AS (SELECT *, window_start + 10000 AS window_end,
+             CASE WHEN wm IS NULL OR wm < window_start + 9999 THEN 'on_time'
+                  WHEN wm < window_start + 9999 + 5000 THEN 'refire' ELSE 'expired' END AS kind
+      FROM p),
+o AS (SELECT sid, window_start, window_end, count(*) AS n FROM c WHERE kind = 'on_time' GROUP BY ALL)
+SELECT sid, window_start, window_end, 'on_time' AS kind, CAST(NULL AS BIGINT) AS seq, n AS log_count FROM o
+UNION ALL
+SELECT r.sid, r.window_start, r.window_end, 'refire' AS kind, r.seq,
+       coalesce(o.n, 0) + row_number() OVER (PARTITION BY r.sid, r.window_start ORDER BY r.seq) AS log_count
+FROM c AS r LEFT JOIN o ON r.sid = o.sid AND r.window_start = o.window_start
+WHERE r.kind = 'refire'
+"""
+
+# Calls expired in both of their windows (2 s watermark, 5 s lateness).
+EXPIRED_CALLS_SQL = """
+WITH m AS (SELECT *, max(call_time) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 2000 AS wm
+           FROM call_log)
+SELECT seq, sid, call_out, call_in, call_type, call_time, duration FROM m
+WHERE wm >= call_time - ((call_time % 5000) + 5000) % 5000 + 10000 - 1 + 5000
+"""
+
+# Gap from each caller's first stored (non-zero) time, in arrival order.
+GAP_FROM_FIRST_CALL_SQL = """
+WITH f AS (SELECT seq, call_out, call_time,
+                  first_value(CASE WHEN call_time <> 0 THEN call_time END IGNORE NULLS) OVER (
+                      PARTITION BY call_out ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS f
+           FROM call_log)
+SELECT seq, call_out, abs(call_time - f) AS gap FROM f WHERE f IS NOT NULL
+"""
+
+# Non-zero gap to each caller's previous call in arrival order.
+GAP_FROM_PREVIOUS_CALL_SQL = """
+WITH p AS (SELECT seq, call_out, call_time, lag(call_time) OVER (PARTITION BY call_out ORDER BY seq) AS p
+           FROM call_log)
+SELECT seq, call_out, abs(call_time - p) AS gap FROM p WHERE p IS NOT NULL AND call_time <> p
+"""

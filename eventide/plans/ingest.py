@@ -52,3 +52,49 @@ def kafka_read_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_word_count(spark: SparkSession, data_dir: str, topic: str = "words") -> DataFrame:
     return topics.topic_word_counts(read_table(spark, data_dir, "topic_records"), topic)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views under their names).
+# ---------------------------------------------------------------------------
+
+_PARSED = r"""f AS (SELECT seq, string_split(line, ',') AS parts FROM call_feed),
+g AS (SELECT seq, len(parts) AS n,
+             regexp_replace(parts[1], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS f1,
+             regexp_replace(parts[2], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS f2,
+             regexp_replace(parts[3], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS f3,
+             regexp_replace(parts[4], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS f4,
+             regexp_replace(parts[5], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS f5,
+             regexp_replace(parts[6], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS f6
+      FROM f),
+v AS (SELECT *, coalesce(n >= 6 AND regexp_full_match(f5, '[+-]?[0-9]+') AND regexp_full_match(f6, '[+-]?[0-9]+')
+                         AND TRY_CAST(f5 AS BIGINT) IS NOT NULL AND TRY_CAST(f6 AS BIGINT) IS NOT NULL, false) AS valid
+      FROM g)"""
+
+# Every feed line parsed, with a validity flag.
+PARSED_CALL_LINES_SQL = f"""WITH {_PARSED}
+SELECT seq, valid,
+       CASE WHEN valid THEN f1 END AS sid, CASE WHEN valid THEN f2 END AS call_out,
+       CASE WHEN valid THEN f3 END AS call_in, CASE WHEN valid THEN f4 END AS call_type,
+       CASE WHEN valid THEN CAST(f5 AS BIGINT) END AS call_time,
+       CASE WHEN valid THEN CAST(f6 AS BIGINT) END AS duration
+FROM v"""
+
+# Logged calls plus parsable feed lines, duplicates kept.
+MERGED_CALL_SOURCES_SQL = f"""WITH {_PARSED}
+SELECT 'call_log' AS source, seq, sid, call_out, call_in, call_type, call_time, duration FROM call_log
+UNION ALL
+SELECT 'call_feed' AS source, seq, f1, f2, f3, f4, CAST(f5 AS BIGINT), CAST(f6 AS BIGINT) FROM v WHERE valid"""
+
+# Pairs plus lines as (line, 0) pairs.
+PAIRS_AND_LINES_SQL = """
+SELECT 'pairs' AS source, seq, key, value FROM pair_feed
+UNION ALL
+SELECT 'strings' AS source, seq, line AS key, 0 AS value FROM text_lines
+"""
+
+# The calls with an event-time timestamp column.
+CALLS_WITH_EVENT_TIME_SQL = """
+SELECT seq, sid, call_out, call_in, call_type, call_time, duration, make_timestamp(call_time * 1000) AS ts
+FROM call_log
+"""

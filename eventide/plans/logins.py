@@ -15,3 +15,23 @@ def consecutive_login_failures(spark: SparkSession, data_dir: str, within_s: int
 
 def login_failures_per_user_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.login_failures_per_user_hour(read_table(spark, data_dir, "login_events"))
+
+
+# Three adjacent exact failures per user within 10 s (events deduplicated by id).
+THREE_FAILURES_WITHIN_10S_SQL = """
+WITH e AS (SELECT DISTINCT * FROM login_events WHERE user_name IS NOT NULL),
+s AS (SELECT *, lead(id, 1) OVER w AS id2, lead(id, 2) OVER w AS id3,
+             lead(event_time, 1) OVER w AS t2, lead(event_time, 2) OVER w AS t3,
+             lead(event_type, 1) OVER w AS e2, lead(event_type, 2) OVER w AS e3
+      FROM e WINDOW w AS (PARTITION BY user_name ORDER BY event_time, id))
+SELECT id AS id1, user_name, id2, id3, event_time AS t1, t2, t3 FROM s
+WHERE event_type = 'fail' AND e2 = 'fail' AND e3 = 'fail' AND t3 - event_time < 10
+"""
+
+# Attempts and exact failures per user and UTC hour.
+LOGIN_FAILURES_PER_USER_HOUR_SQL = """
+WITH e AS (SELECT DISTINCT * FROM login_events WHERE user_name IS NOT NULL)
+SELECT user_name, event_time - ((event_time % 3600) + 3600) % 3600 AS hour, count(*) AS attempts,
+       count_if(coalesce(event_type = 'fail', false)) AS failures
+FROM e GROUP BY ALL
+"""

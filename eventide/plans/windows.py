@@ -95,3 +95,104 @@ def arrival_sliding_count(spark: SparkSession, data_dir: str, size: str = "10 se
     """Calls per station per sliding window of arrival time."""
     calls = read_table(spark, data_dir, "call_log").select("sid", "arrival_ts")
     return W.arrival_window_counts(calls, ["sid"], "arrival_ts", size, slide)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views under their names) stating what each
+# job above returns; the tests compare the jobs with these.
+# ---------------------------------------------------------------------------
+
+# Longest successful call per station in 10 s windows every 5 s.
+LONGEST_SUCCESS_PER_WINDOW_SQL = """
+WITH ok AS (SELECT * FROM call_log WHERE call_type = 'success' AND duration IS NOT NULL),
+w AS (SELECT sid, call_time, call_out, call_in, duration, seq,
+             call_time - ((call_time % 5000) + 5000) % 5000 - k * 5000 AS window_start
+      FROM ok, (VALUES (0), (1)) AS t(k))
+SELECT sid, window_start, window_start + 10000 AS window_end, call_time, call_out, call_in, duration, seq
+FROM w
+QUALIFY row_number() OVER (PARTITION BY sid, window_start ORDER BY duration DESC, seq DESC) = 1
+"""
+
+# The same, counting a row in a window only while the 3 s watermark is below its end.
+LONGEST_SUCCESS_ON_TIME_SQL = """
+WITH m AS (SELECT *, max(call_time) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 3000 AS wm
+           FROM call_log),
+w AS (SELECT sid, call_type, call_time, call_out, call_in, duration, seq, wm,
+             call_time - ((call_time % 5000) + 5000) % 5000 - k * 5000 AS window_start
+      FROM m, (VALUES (0), (1)) AS t(k)),
+ok AS (SELECT * FROM w WHERE call_type = 'success' AND duration IS NOT NULL
+       AND (wm IS NULL OR wm < window_start + 10000 - 1))
+SELECT sid, window_start, window_start + 10000 AS window_end, call_time, call_out, call_in, duration, seq
+FROM ok
+QUALIFY row_number() OVER (PARTITION BY sid, window_start ORDER BY duration DESC, seq DESC) = 1
+"""
+
+_WM3 = """m AS (SELECT *, max(call_time) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 3000 AS wm
+           FROM call_log)"""
+
+# Calls per station per 5 s window, rows behind a 3 s watermark dropped.
+TUMBLING_COUNT_ON_TIME_SQL = f"""
+WITH {_WM3},
+w AS (SELECT sid, wm, call_time - ((call_time % 5000) + 5000) % 5000 AS window_start FROM m)
+SELECT sid, window_start, window_start + 5000 AS window_end, count(*) AS log_count
+FROM w WHERE wm IS NULL OR wm < window_start + 5000 - 1
+GROUP BY sid, window_start
+"""
+
+# Calls per station per 10 s window every 5 s, rows behind a 3 s watermark dropped.
+SLIDING_COUNT_ON_TIME_SQL = f"""
+WITH {_WM3},
+w AS (SELECT sid, wm, call_time - ((call_time % 5000) + 5000) % 5000 - k * 5000 AS window_start
+      FROM m, (VALUES (0), (1)) AS t(k))
+SELECT sid, window_start, window_start + 10000 AS window_end, count(*) AS log_count
+FROM w WHERE wm IS NULL OR wm < window_start + 10000 - 1
+GROUP BY sid, window_start
+"""
+
+# Successful seconds per station per 5 s window, 3 s watermark.
+TUMBLING_SUCCESS_SECONDS_SQL = f"""
+WITH {_WM3},
+w AS (SELECT sid, call_type, duration, wm, call_time - ((call_time % 5000) + 5000) % 5000 AS window_start FROM m)
+SELECT sid, window_start, window_start + 5000 AS window_end, CAST(sum(duration) AS BIGINT) AS sd
+FROM w WHERE call_type = 'success' AND (wm IS NULL OR wm < window_start + 5000 - 1)
+GROUP BY sid, window_start
+"""
+
+# Successful seconds per station per 10 s window every 5 s, 3 s watermark.
+SLIDING_SUCCESS_SECONDS_SQL = f"""
+WITH {_WM3},
+w AS (SELECT sid, call_type, duration, wm,
+             call_time - ((call_time % 5000) + 5000) % 5000 - k * 5000 AS window_start
+      FROM m, (VALUES (0), (1)) AS t(k))
+SELECT sid, window_start, window_start + 10000 AS window_end, CAST(sum(duration) AS BIGINT) AS total
+FROM w WHERE call_type = 'success' AND (wm IS NULL OR wm < window_start + 10000 - 1)
+GROUP BY sid, window_start
+"""
+
+# Failure share per station in one-hour windows every 15 minutes.
+FAILURE_SHARE_SLIDING_SQL = """
+WITH w AS (SELECT sid, call_type,
+                  call_time - ((call_time % 900000) + 900000) % 900000 - k * 900000 AS window_start
+           FROM call_log, (VALUES (0), (1), (2), (3)) AS t(k))
+SELECT sid, window_start, window_start + 3600000 AS window_end, count(*) AS calls,
+       count_if(coalesce(call_type = 'fail', false)) AS failures,
+       count_if(coalesce(call_type = 'fail', false)) / count(*) AS fail_ratio
+FROM w GROUP BY sid, window_start
+"""
+
+# Calls per station per 5 s of arrival time.
+ARRIVAL_TUMBLING_COUNT_SQL = """
+WITH w AS (SELECT sid, epoch_us(arrival_ts) - ((epoch_us(arrival_ts) % 5000000) + 5000000) % 5000000 AS s
+           FROM call_log)
+SELECT sid, make_timestamp(s) AS window_start, make_timestamp(s + 5000000) AS window_end, count(*) AS calls
+FROM w GROUP BY sid, s
+"""
+
+# Calls per station in 10 s of arrival time, every 5 s.
+ARRIVAL_SLIDING_COUNT_SQL = """
+WITH w AS (SELECT sid, epoch_us(arrival_ts) - ((epoch_us(arrival_ts) % 5000000) + 5000000) % 5000000
+                  - k * 5000000 AS s
+           FROM call_log, (VALUES (0), (1)) AS t(k))
+SELECT sid, make_timestamp(s) AS window_start, make_timestamp(s + 10000000) AS window_end, count(*) AS calls
+FROM w GROUP BY sid, s
+"""

@@ -1,0 +1,57 @@
+"""Each job against its reference SQL, on regular and on odd data."""
+
+from __future__ import annotations
+
+import pytest
+
+from eventide.plans import calls, enrich, ingest, logins, text, windows
+from tests.compare import assert_matches_sql
+
+CASES = [
+    (windows.longest_call, windows.LONGEST_SUCCESS_PER_WINDOW_SQL),
+    (windows.longest_call_out_of_order, windows.LONGEST_SUCCESS_ON_TIME_SQL),
+    (windows.tumbling_call_count, windows.TUMBLING_COUNT_ON_TIME_SQL),
+    (windows.sliding_call_count, windows.SLIDING_COUNT_ON_TIME_SQL),
+    (windows.tumbling_success_duration, windows.TUMBLING_SUCCESS_SECONDS_SQL),
+    (windows.sliding_success_duration, windows.SLIDING_SUCCESS_SECONDS_SQL),
+    (windows.station_failure_rate_sliding, windows.FAILURE_SHARE_SLIDING_SQL),
+    (windows.arrival_tumbling_count, windows.ARRIVAL_TUMBLING_COUNT_SQL),
+    (windows.arrival_sliding_count, windows.ARRIVAL_SLIDING_COUNT_SQL),
+    (calls.side_output_calls, calls.SUCCESS_ROUTES_SQL),
+    (calls.split_select_calls, calls.SUCCESS_BRANCH_TAGS_SQL),
+    (calls.station_call_count, calls.CALLS_PER_STATION_SQL),
+    (calls.aggregate_changelog, calls.STATION_COUNT_CHANGELOG_SQL),
+    (calls.sql_success_duration, calls.SUCCESS_SECONDS_PER_STATION_SQL),
+    (calls.running_duration, calls.RUNNING_SUCCESS_SECONDS_SQL),
+    (calls.call_start_end, calls.CALL_START_END_TEXT_SQL),
+    (calls.dedup_redelivered_calls, calls.FIRST_ARRIVAL_PER_CONTENT_SQL),
+    (calls.station_daily_summary, calls.STATION_DAY_SUMMARY_SQL),
+    (calls.caller_daily_usage, calls.CALLER_DAY_USAGE_SQL),
+    (calls.top_stations_per_hour, calls.TOP_STATIONS_PER_HOUR_SQL),
+    (calls.late_data_report, calls.LATE_ROWS_PER_STATION_DAY_SQL),
+    (calls.replayed_watermark, calls.REPLAYED_WATERMARKS_SQL),
+    (calls.allowed_lateness_count, calls.LATENESS_FIRINGS_SQL),
+    (calls.late_calls, calls.EXPIRED_CALLS_SQL),
+    (calls.gap_since_first_call, calls.GAP_FROM_FIRST_CALL_SQL),
+    (calls.gap_since_previous_call, calls.GAP_FROM_PREVIOUS_CALL_SQL),
+    (logins.consecutive_login_failures, logins.THREE_FAILURES_WITHIN_10S_SQL),
+    (logins.login_failures_per_user_hour, logins.LOGIN_FAILURES_PER_USER_HOUR_SQL),
+    (enrich.lookup_caller_names, enrich.NAMES_FOR_NUMBERS_SQL),
+    (enrich.enriched_call_detail, enrich.CALL_DETAIL_SQL),
+    (text.tokenize_lines, text.LINE_TOKENS_SQL),
+    (text.batch_word_count, text.WORD_COUNTS_SQL),
+    (text.running_word_count, text.RUNNING_WORD_COUNTS_SQL),
+    (text.udtf_word_count, text.TRIMMED_WORD_COUNTS_SQL),
+    (text.top_words, text.TOP_100_WORDS_SQL),
+    (ingest.parse_call_lines, ingest.PARSED_CALL_LINES_SQL),
+    (ingest.union_call_streams, ingest.MERGED_CALL_SOURCES_SQL),
+    (ingest.connect_pairs_and_lines, ingest.PAIRS_AND_LINES_SQL),
+    (ingest.stream_as_table, ingest.CALLS_WITH_EVENT_TIME_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
+    data_dir = f"{data_root}/{folder}"
+    assert_matches_sql(job(spark, data_dir), sql, data_dir)
