@@ -9,15 +9,20 @@ from eventide.functions.calls import is_success
 from eventide.functions.timeutil import epoch_day
 
 
-def distinct_callers(calls: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct callers per station and UTC day.
-
-    Each task keeps one sketch per group and sketches merge in the shuffle, so
-    state does not grow with the number of callers.
+def distinct_callers(calls: DataFrame, lg_k: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct callers per station and UTC day.
+
+    Uses the DataSketches HLL aggregate: each task keeps one sketch per group
+    (at most about ``2**lg_k`` half-byte registers, 8 KiB at the default) and
+    sketches merge in the shuffle, so state does not grow with the number of
+    callers. Small groups stay in the sketch's exact list mode, so they are
+    counted without register collisions; large ones have a relative standard
+    error of about ``1.04 / sqrt(2**lg_k)`` (0.8 % at the default).
     """
     rows = calls.select("sid", epoch_day(F.col("call_time")).alias("day"), "call_out")
+    sketch = F.hll_sketch_agg("call_out", lg_k)
     return (rows.groupBy("sid", "day")
-            .agg(F.approx_count_distinct("call_out", rsd).cast("double").alias("callers")))
+            .agg(F.hll_sketch_estimate(sketch).cast("double").alias("callers")))
 
 
 def duration_quantiles(calls: DataFrame, accuracy: int = 10_000) -> DataFrame:
