@@ -58,7 +58,7 @@ def topic_word_count(spark: SparkSession, data_dir: str, topic: str = "words") -
 # Reference SQL (DuckDB, tables as views under their names).
 # ---------------------------------------------------------------------------
 
-_PARSED = r"""f AS (SELECT seq, string_split(line, ',') AS parts FROM call_feed),
+PARSED_FEED_CTE = r"""f AS (SELECT seq, string_split(line, ',') AS parts FROM call_feed),
 g AS (SELECT seq, len(parts) AS n,
              regexp_replace(parts[1], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS f1,
              regexp_replace(parts[2], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS f2,
@@ -72,7 +72,7 @@ v AS (SELECT *, coalesce(n >= 6 AND regexp_full_match(f5, '[+-]?[0-9]+') AND reg
       FROM g)"""
 
 # Every feed line parsed, with a validity flag.
-PARSED_CALL_LINES_SQL = f"""WITH {_PARSED}
+PARSED_CALL_LINES_SQL = f"""WITH {PARSED_FEED_CTE}
 SELECT seq, valid,
        CASE WHEN valid THEN f1 END AS sid, CASE WHEN valid THEN f2 END AS call_out,
        CASE WHEN valid THEN f3 END AS call_in, CASE WHEN valid THEN f4 END AS call_type,
@@ -81,7 +81,7 @@ SELECT seq, valid,
 FROM v"""
 
 # Logged calls plus parsable feed lines, duplicates kept.
-MERGED_CALL_SOURCES_SQL = f"""WITH {_PARSED}
+MERGED_CALL_SOURCES_SQL = f"""WITH {PARSED_FEED_CTE}
 SELECT 'call_log' AS source, seq, sid, call_out, call_in, call_type, call_time, duration FROM call_log
 UNION ALL
 SELECT 'call_feed' AS source, seq, f1, f2, f3, f4, CAST(f5 AS BIGINT), CAST(f6 AS BIGINT) FROM v WHERE valid"""

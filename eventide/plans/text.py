@@ -36,18 +36,18 @@ def top_words(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
 # Reference SQL (DuckDB, tables as views under their names).
 # ---------------------------------------------------------------------------
 
-_TOKENS = r"""t AS (SELECT seq, CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
+TOKENS_CTE = r"""t AS (SELECT seq, CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
                          ELSE string_split(rtrim(line, ' '), ' ') END AS toks FROM text_lines),
 tok AS (SELECT seq, CAST(unnest(range(len(toks))) AS INTEGER) AS pos, unnest(toks) AS word FROM t)"""
 
 # Space tokens of every line with their positions.
-LINE_TOKENS_SQL = f"WITH {_TOKENS} SELECT seq, pos, word FROM tok"
+LINE_TOKENS_SQL = f"WITH {TOKENS_CTE} SELECT seq, pos, word FROM tok"
 
 # Occurrences of every token.
-WORD_COUNTS_SQL = f"WITH {_TOKENS} SELECT word, count(*) AS count FROM tok GROUP BY word"
+WORD_COUNTS_SQL = f"WITH {TOKENS_CTE} SELECT word, count(*) AS count FROM tok GROUP BY word"
 
 # Count of each token's word so far, in (seq, pos) order.
-RUNNING_WORD_COUNTS_SQL = f"""WITH {_TOKENS}
+RUNNING_WORD_COUNTS_SQL = f"""WITH {TOKENS_CTE}
 SELECT seq, pos, word, count(*) OVER (PARTITION BY word ORDER BY seq, pos
        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS count FROM tok"""
 
@@ -59,7 +59,7 @@ SELECT word, count(*) AS count FROM w GROUP BY word
 """
 
 # The 100 most frequent tokens.
-TOP_100_WORDS_SQL = f"""WITH {_TOKENS},
+TOP_100_WORDS_SQL = f"""WITH {TOKENS_CTE},
 c AS (SELECT word, count(*) AS count FROM tok GROUP BY word)
 SELECT CAST(row_number() OVER (ORDER BY count DESC, word ASC) AS INTEGER) AS rank, word, count
 FROM c ORDER BY count DESC, word ASC LIMIT 100"""

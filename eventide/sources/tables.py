@@ -35,7 +35,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def stream_files(spark: SparkSession, path: str, schema: str, files_per_trigger: int = 1) -> DataFrame:
+    """Parquet files at ``path`` as a stream (Spark's replayable file source).
+
+    ``path`` may be a folder, whose files are read in arrival order and picked
+    up as they appear, or a single file, which is streamed from its folder
+    with a file-name filter.
+    """
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
+    return reader.parquet(path)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """Read table ``name`` as a stream of its files (a replayable file source)."""
-    return (spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(table_path(data_dir, name)))
+    """Read table ``name`` as a stream of its files."""
+    return stream_files(spark, table_path(data_dir, name), SCHEMAS[name], files_per_trigger)

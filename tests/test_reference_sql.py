@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from eventide.plans import calls, enrich, ingest, logins, text, windows
+from eventide.plans import calls, enrich, ingest, logins, outputs, streams, text, windows
 from tests.compare import assert_matches_sql
 
 CASES = [
@@ -55,3 +55,26 @@ CASES = [
 def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
     data_dir = f"{data_root}/{folder}"
     assert_matches_sql(job(spark, data_dir), sql, data_dir)
+
+
+OUTPUT_CASES = [
+    (outputs.csv_call_table, outputs.CSV_CALL_FIELDS_SQL),
+    (outputs.custom_source_calls, outputs.VALID_FEED_CALLS_SQL),
+    (outputs.calls_to_hourly_files, outputs.HOURLY_CALL_LINES_SQL),
+    (outputs.calls_to_jdbc, outputs.STATION_LOG_ROWS_SQL),
+    (outputs.words_to_kafka, outputs.TOKEN_MESSAGES_SQL),
+    (outputs.word_counts_to_kafka, outputs.WORD_COUNT_MESSAGES_SQL),
+    (outputs.word_counts_to_hash_store, outputs.WORD_COUNT_HASH_SQL),
+    (outputs.merge_station_totals, outputs.STATION_DAY_TOTALS_SQL),
+    (streams.streaming_word_count, streams.STREAMED_WORD_COUNTS_SQL),
+    (streams.resumable_word_count, streams.STREAMED_WORD_COUNTS_SQL),
+    (streams.snapshot_restore_word_count, streams.STREAMED_WORD_COUNTS_SQL),
+    (streams.ingest_call_lines, streams.INGESTED_CALLS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", OUTPUT_CASES, ids=[c[0].__name__ for c in OUTPUT_CASES])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_output_job_matches_reference_sql(spark, data_root, folder, job, sql):
+    data_dir = f"{data_root}/{folder}"
+    assert_matches_sql(job(spark, data_dir), sql, data_dir)
