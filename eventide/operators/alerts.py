@@ -77,3 +77,12 @@ def failure_alerts(calls: DataFrame, horizon_ms: int = 8000, key: str = "call_in
               .repartition(key, "run_id").sortWithinPartitions(key, "run_id", "t", "o"))
     schema = f"{key} string, alert_time bigint"
     return staged.mapInPandas(_fold_runs(horizon_ms, key), schema)
+
+
+def live_failure_alerts(calls: DataFrame, delay_ms: int = 3000, horizon_ms: int = 8000) -> DataFrame:
+    """Replayed form of the live alert stream: rows behind a ``delay_ms``
+    watermark (by arrival order) are dropped before the alert automaton."""
+    from eventide.operators.sequences import drop_behind_watermark
+
+    rows = calls.select("seq", "call_in", "call_type", "call_time")
+    return failure_alerts(drop_behind_watermark(rows, delay_ms, "call_time", "seq"), horizon_ms)

@@ -57,3 +57,21 @@ def consecutive_failures(logins: DataFrame, count: int = 3, within_s: int = 10,
     events = logins.dropDuplicates(["id"]).where(F.col("user_name").isNotNull())
     fail = F.col("event_type") == F.lit("fail")
     return adjacent_matches(events, "user_name", "event_time", "id", [fail] * count, within_s, bucket_s)
+
+
+def drop_behind_watermark(events: DataFrame, delay: int, time_col: str, order_col: str) -> DataFrame:
+    """Remove rows whose time is below the replayed watermark at their arrival."""
+    from eventide.operators.watermark import with_watermark_column
+
+    marked = with_watermark_column(events, delay, time_col, order_col, "__wm")
+    on_time = F.col("__wm").isNull() | (F.col(time_col) >= F.col("__wm"))
+    return marked.where(on_time).drop("__wm")
+
+
+def live_login_attacks(logins: DataFrame, delay_s: int = 60, within_s: int = 10,
+                       bucket_s: int = 3600) -> DataFrame:
+    """Replayed form of the live detector: events behind a ``delay_s`` watermark
+    (by id order) are dropped, then three adjacent failures within ``within_s``."""
+    events = logins.dropDuplicates(["id"])
+    on_time = drop_behind_watermark(events, delay_s, "event_time", "id")
+    return consecutive_failures(on_time, 3, within_s, bucket_s)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,3 +81,29 @@ def arrival_window_counts(df: DataFrame, keys: Sequence[str], ts_col: str, size:
     agg = df.groupBy(*keys, win.alias("w")).agg(F.count(F.lit(1)).alias(out))
     return agg.select(*keys, F.col("w.start").alias("window_start"),
                       F.col("w.end").alias("window_end"), out)
+
+
+def process_windows(df: DataFrame, keys: Sequence[str], ts_col: str, size: str, fn, return_type: str = "bigint",
+                    slide: str | None = None, payload: Sequence[str] | None = None,
+                    out: str = "result") -> DataFrame:
+    """Hand all rows of each key's processing-time window to ``fn``.
+
+    ``fn(key, window_start, window_end, rows)`` gets the key tuple, the window
+    bounds and the window's rows (a sequence of dicts of ``payload`` columns)
+    and returns one value of ``return_type``. Rows are gathered per window
+    with ``collect_list``, so a window must fit in one task's memory, and
+    ``fn`` runs in Arrow batches of windows through a pandas UDF. Where the
+    logic is expressible with column functions, aggregate directly instead.
+    """
+    keys = list(keys)
+    payload = list(payload) if payload is not None else [c for c in df.columns]
+    win = F.window(ts_col, size, slide) if slide else F.window(ts_col, size)
+    grouped = df.groupBy(*keys, win.alias("w")).agg(F.collect_list(F.struct(*payload)).alias("__rows"))
+
+    @F.pandas_udf(return_type)
+    def call(key: pd.DataFrame, start: pd.Series, end: pd.Series, rows: pd.Series) -> pd.Series:
+        return pd.Series([fn(tuple(k), s, e, r)
+                          for k, s, e, r in zip(key.itertuples(index=False, name=None), start, end, rows)])
+
+    return grouped.select(*keys, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                          call(F.struct(*keys), F.col("w.start"), F.col("w.end"), F.col("__rows")).alias(out))

@@ -274,3 +274,10 @@ WITH p AS (SELECT seq, call_out, call_time, lag(call_time) OVER (PARTITION BY ca
            FROM call_log)
 SELECT seq, call_out, abs(call_time - p) AS gap FROM p WHERE p IS NOT NULL AND call_time <> p
 """
+
+
+def callee_failure_alerts_stream(spark: SparkSession, data_dir: str, delay_ms: int = 3000,
+                                 horizon_ms: int = 8000) -> DataFrame:
+    """Failure alerts as a live stream with a 3 s watermark reports them,
+    replayed over the recorded calls in arrival order."""
+    return alerts.live_failure_alerts(_calls(spark, data_dir), delay_ms, horizon_ms)

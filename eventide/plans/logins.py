@@ -35,3 +35,24 @@ SELECT user_name, event_time - ((event_time % 3600) + 3600) % 3600 AS hour, coun
        count_if(coalesce(event_type = 'fail', false)) AS failures
 FROM e GROUP BY ALL
 """
+
+
+def login_attack_alerts_stream(spark: SparkSession, data_dir: str, delay_s: int = 60,
+                               within_s: int = 10) -> DataFrame:
+    """Login bursts as a live stream with a one-minute watermark reports them,
+    replayed over the recorded events in id order."""
+    return sequences.live_login_attacks(read_table(spark, data_dir, "login_events"), delay_s, within_s)
+
+
+# Matches among events not behind a 60 s watermark in id order.
+THREE_FAILURES_ON_TIME_SQL = """
+WITH d AS (SELECT DISTINCT * FROM login_events),
+m AS (SELECT *, max(event_time) OVER (ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 60 AS wm FROM d),
+e AS (SELECT * FROM m WHERE (wm IS NULL OR event_time >= wm) AND user_name IS NOT NULL),
+s AS (SELECT *, lead(id, 1) OVER w AS id2, lead(id, 2) OVER w AS id3,
+             lead(event_time, 1) OVER w AS t2, lead(event_time, 2) OVER w AS t3,
+             lead(event_type, 1) OVER w AS e2, lead(event_type, 2) OVER w AS e3
+      FROM e WINDOW w AS (PARTITION BY user_name ORDER BY event_time, id))
+SELECT id AS id1, user_name, id2, id3, event_time AS t1, t2, t3 FROM s
+WHERE event_type = 'fail' AND e2 = 'fail' AND e3 = 'fail' AND t3 - event_time < 10
+"""

@@ -49,6 +49,24 @@ def test_failure_alerts_match_row_model(spark, data_root, folder):
     assert_same_rows(spark_rows(calls.failure_alerts(spark, data_dir)), (["call_in", "alert_time"], expected))
 
 
+def drop_late(rows, order, time, delay):
+    """Rows not behind the replayed watermark, in arrival order."""
+    kept, seen = [], None
+    for r in sorted(rows, key=lambda r: r[order]):
+        if seen is None or r[time] >= seen - delay:
+            kept.append(r)
+        seen = r[time] if seen is None else max(seen, r[time])
+    return kept
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_live_failure_alerts_match_row_model(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    expected = failure_alert_model(drop_late(_table(data_dir, "call_log"), "seq", "call_time", 3000))
+    assert_same_rows(spark_rows(calls.callee_failure_alerts_stream(spark, data_dir)),
+                     (["call_in", "alert_time"], expected))
+
+
 def _text(b):
     return None if b is None else b.decode("utf-8", "replace")
 
@@ -72,6 +90,25 @@ def test_topic_reads_decode_like_python(spark, data_root, folder):
                      (["word", "count"], list(counts.items())))
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_topic_ingest_keeps_each_valid_record_once(spark, data_root, folder):
+    from eventide.functions.calls import CALL_COLUMNS
+    from eventide.operators.parse import valid_calls
+    from eventide.plans import streams
+
+    data_dir = f"{data_root}/{folder}"
+    recs = _table(data_dir, "topic_records")
+    seen = {}
+    for r in recs:
+        if r["topic"] == "call-lines":
+            seen.setdefault((r["partition"], r["offset"]), r)
+    lines = spark.createDataFrame([(p, o, _text(r["value"])) for (p, o), r in seen.items()],
+                                  "partition int, offset bigint, line string")
+    expected = valid_calls(lines, keep=("partition", "offset")).select("partition", "offset", *CALL_COLUMNS)
+    assert expected.count() > 0
+    assert_same_rows(spark_rows(streams.kafka_call_ingest(spark, data_dir)), spark_rows(expected))
+
+
 def _duck(sql, data_dir):
     con = duckdb.connect()
     con.execute(f"CREATE VIEW call_log AS SELECT * FROM read_parquet('{data_dir}/call_log.parquet')")

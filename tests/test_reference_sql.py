@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from eventide.plans import calls, enrich, ingest, logins, outputs, streams, text, windows
+from eventide.plans import calls, enrich, ingest, logins, outputs, reports, streams, text, windows
 from tests.compare import assert_matches_sql
 
 CASES = [
@@ -70,6 +70,8 @@ OUTPUT_CASES = [
     (streams.resumable_word_count, streams.STREAMED_WORD_COUNTS_SQL),
     (streams.snapshot_restore_word_count, streams.STREAMED_WORD_COUNTS_SQL),
     (streams.ingest_call_lines, streams.INGESTED_CALLS_SQL),
+    (logins.login_attack_alerts_stream, logins.THREE_FAILURES_ON_TIME_SQL),
+    (reports.arrival_window_process, windows.ARRIVAL_TUMBLING_COUNT_SQL),
 ]
 
 
