@@ -29,10 +29,13 @@ def daily_totals(calls: DataFrame) -> DataFrame:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a table (a folder with at least one data entry)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    if not fs.exists(hpath):
+        return False
+    return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(hpath))
 
 
 def merge_daily_totals(spark: SparkSession, calls: DataFrame, target: str, batch_id: str) -> None:
