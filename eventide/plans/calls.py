@@ -130,7 +130,7 @@ def failure_alerts(spark: SparkSession, data_dir: str, horizon_ms: int = 8000) -
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables as views under their names) stating what each
+# SQL (DuckDB, tables as views under their names) stating what each
 # job above returns; the tests compare the jobs with these.
 # ---------------------------------------------------------------------------
 

@@ -55,7 +55,7 @@ def topic_word_count(spark: SparkSession, data_dir: str, topic: str = "words") -
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables as views under their names).
+# SQL (DuckDB, tables as views under their names) stating what the jobs return.
 # ---------------------------------------------------------------------------
 
 PARSED_FEED_CTE = r"""f AS (SELECT seq, string_split(line, ',') AS parts FROM call_feed),

@@ -88,7 +88,7 @@ def merge_station_totals(spark: SparkSession, data_dir: str, batches: int = 4) -
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables as views under their names).
+# SQL (DuckDB, tables as views under their names) stating what the jobs return.
 # ---------------------------------------------------------------------------
 
 # The calls' six columns under the CSV table's field names.

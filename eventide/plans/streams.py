@@ -78,7 +78,7 @@ def kafka_call_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables as views under their names).
+# SQL (DuckDB, tables as views under their names) stating what the jobs return.
 # ---------------------------------------------------------------------------
 
 # Final word counts of the streamed lines.

@@ -33,7 +33,7 @@ def top_words(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables as views under their names).
+# SQL (DuckDB, tables as views under their names) stating what the jobs return.
 # ---------------------------------------------------------------------------
 
 TOKENS_CTE = r"""t AS (SELECT seq, CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]

@@ -98,7 +98,7 @@ def arrival_sliding_count(spark: SparkSession, data_dir: str, size: str = "10 se
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables as views under their names) stating what each
+# SQL (DuckDB, tables as views under their names) stating what each
 # job above returns; the tests compare the jobs with these.
 # ---------------------------------------------------------------------------
 

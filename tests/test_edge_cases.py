@@ -153,6 +153,7 @@ def test_gap_since_first_skips_zero_time(spark):
 def test_lookup_rules(spark):
     calls = calls_df(spark, [(1, "s", "111", "222", "success", 0, 1), (2, "s", "333", None, "success", 0, 1),
                              (3, "s", "444", "111", "busy", 0, 1)])
+    # Numbers and subscriber names are made up for the test.
     book = spark.createDataFrame([("111", "Bo"), ("111", "Al"), ("222", None), (" 333", "Cy")],
                                  "phone_number string, name string")
     got = sorted((r.seq, r.call_out, r.call_in) for r in enrich.replace_numbers_by_names(calls, book).collect())

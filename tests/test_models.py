@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against brute-force Python models."""
+"""Jobs without result SQL, checked against brute-force Python models."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, on regular and on odd data."""
+"""Each job against the SQL that states its result, on regular and on odd data."""
 
 from __future__ import annotations
 
@@ -52,7 +52,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_job_matches_sql(spark, data_root, folder, job, sql):
     data_dir = f"{data_root}/{folder}"
     assert_matches_sql(job(spark, data_dir), sql, data_dir)
 
@@ -77,6 +77,6 @@ OUTPUT_CASES = [
 
 @pytest.mark.parametrize("job,sql", OUTPUT_CASES, ids=[c[0].__name__ for c in OUTPUT_CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_output_job_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_output_job_matches_sql(spark, data_root, folder, job, sql):
     data_dir = f"{data_root}/{folder}"
     assert_matches_sql(job(spark, data_dir), sql, data_dir)
