@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from eventide.operators.running import running_sum
 
-HOUR_MS = 3_600_000
+# Default width of the time buckets that split a callee's rows (one minute).
+BUCKET_MS = 60_000
 
 
 def _fold_runs(horizon: int, key_col: str):
@@ -64,7 +65,7 @@ def _fold_runs(horizon: int, key_col: str):
 
 def failure_alerts(calls: DataFrame, horizon_ms: int = 8000, key: str = "call_in",
                    time_col: str = "call_time", order_col: str = "seq",
-                   is_failure: Column | None = None, bucket_ms: int = HOUR_MS) -> DataFrame:
+                   is_failure: Column | None = None, bucket_ms: int = BUCKET_MS) -> DataFrame:
     """One row per alert: the key and the deadline at which it fired."""
     fail = is_failure if is_failure is not None else (F.col("call_type") == F.lit("fail"))
     rows = (calls.where(F.col(key).isNotNull())

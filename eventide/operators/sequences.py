@@ -22,7 +22,7 @@ from eventide.functions.timeutil import floor_to
 
 
 def adjacent_matches(events: DataFrame, key: str, time_col: str, id_col: str,
-                     steps: Sequence[Column], within: int, bucket: int = 3600) -> DataFrame:
+                     steps: Sequence[Column], within: int, bucket: int = 300) -> DataFrame:
     """Rows ``key, id1..idN, t1..tN`` for every match; times in ``time_col`` units."""
     if bucket <= within:
         raise ValueError("bucket must be wider than the match limit")
@@ -49,7 +49,7 @@ def adjacent_matches(events: DataFrame, key: str, time_col: str, id_col: str,
 
 
 def consecutive_failures(logins: DataFrame, count: int = 3, within_s: int = 10,
-                         bucket_s: int = 3600) -> DataFrame:
+                         bucket_s: int = 300) -> DataFrame:
     """``count`` adjacent failed logins of one user within ``within_s`` seconds.
 
     Rows repeating an event id are one event; rows without a user are ignored.
@@ -69,7 +69,7 @@ def drop_behind_watermark(events: DataFrame, delay: int, time_col: str, order_co
 
 
 def live_login_attacks(logins: DataFrame, delay_s: int = 60, within_s: int = 10,
-                       bucket_s: int = 3600) -> DataFrame:
+                       bucket_s: int = 300) -> DataFrame:
     """Replayed form of the live detector: events behind a ``delay_s`` watermark
     (by id order) are dropped, then three adjacent failures within ``within_s``."""
     events = logins.dropDuplicates(["id"])
