@@ -89,21 +89,42 @@ def process_windows(df: DataFrame, keys: Sequence[str], ts_col: str, size: str,
     """Hand all rows of each key's processing-time window to ``fn``.
 
     ``fn(key, window_start, window_end, rows)`` gets the key tuple, the window
-    bounds and the window's rows (a sequence of dicts of ``payload`` columns)
-    and returns one value of ``return_type``. Rows are gathered per window
-    with ``collect_list``, so a window must fit in one task's memory, and
-    ``fn`` runs in Arrow batches of windows through a pandas UDF. Where the
-    logic is expressible with column functions, aggregate directly instead.
+    bounds and the window's rows as a mapping from each ``payload`` column to
+    a NumPy array (one entry per row, in one consistent order), and returns
+    one value of ``return_type``. Rows are gathered per window with
+    ``collect_list``, so a window must fit in one task's memory; the windows
+    then reach Python as Arrow batches (``mapInArrow``) and each window's
+    columns are zero-copy slices. Where the logic is expressible with column
+    functions, aggregate directly instead.
     """
+    import pyarrow as pa
+    from pyspark.sql.pandas.types import to_arrow_type
+
     keys = list(keys)
     payload = list(payload) if payload is not None else [c for c in df.columns]
     win = F.window(ts_col, size, slide) if slide else F.window(ts_col, size)
     grouped = df.groupBy(*keys, win.alias("w")).agg(F.collect_list(F.struct(*payload)).alias("__rows"))
-
-    @F.pandas_udf(return_type)
-    def call(key: pd.DataFrame, start: pd.Series, end: pd.Series, rows: pd.Series) -> pd.Series:
-        return pd.Series([fn(tuple(k), s, e, r)
-                          for k, s, e, r in zip(key.itertuples(index=False, name=None), start, end, rows)])
-
-    return grouped.select(*keys, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                          call(F.struct(*keys), F.col("w.start"), F.col("w.end"), F.col("__rows")).alias(out))
+    flat = grouped.select(*keys, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                          "__rows")
+    result_type = to_arrow_type(df.sparkSession.createDataFrame([], f"v {return_type}").schema["v"].dataType)
+    key_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in flat.schema.fields if f.name in keys)
+    schema = f"{key_schema}, window_start timestamp, window_end timestamp, `{out}` {return_type}"
+
+    def run(batches):
+        for rb in batches:
+            lists = rb.column("__rows")
+            offsets = lists.offsets.to_numpy()
+            values = lists.values
+            cols = {name: values.field(i).to_numpy(zero_copy_only=False) for i, name in enumerate(payload)}
+            key_values = [rb.column(k).to_pylist() for k in keys]
+            starts, ends = rb.column("window_start").to_pylist(), rb.column("window_end").to_pylist()
+            results = []
+            for i in range(rb.num_rows):
+                lo, hi = offsets[i], offsets[i + 1]
+                rows = {name: col[lo:hi] for name, col in cols.items()}
+                results.append(fn(tuple(kv[i] for kv in key_values), starts[i], ends[i], rows))
+            arrays = [rb.column(k) for k in keys] + [rb.column("window_start"), rb.column("window_end"),
+                                                     pa.array(results, type=result_type)]
+            yield pa.RecordBatch.from_arrays(arrays, names=[*keys, "window_start", "window_end", out])
+
+    return flat.mapInArrow(run, schema)

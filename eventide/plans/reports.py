@@ -31,4 +31,4 @@ def arrival_window_process(spark: SparkSession, data_dir: str, size: str = "5 se
 
 def count_rows(key, window_start, window_end, rows) -> int:
     """The window function of :func:`arrival_window_process`: the number of rows."""
-    return len(rows)
+    return len(rows["seq"])
