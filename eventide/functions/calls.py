@@ -11,7 +11,7 @@ from eventide.functions.text import strip_control
 CALL_COLUMNS = ["sid", "call_out", "call_in", "call_type", "call_time", "duration"]
 
 # A signed decimal integer: optional sign, ASCII digits only.
-_SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+_SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 
 
 def is_success(call_type: Column) -> Column:

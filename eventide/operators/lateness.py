@@ -13,7 +13,7 @@ A row whose windows have all expired goes to the late output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.timeutil import floor_to
@@ -54,25 +54,27 @@ def lateness_firings(calls: DataFrame, keys=("sid",), delay_ms: int = 2000,
 
     Per key and window: one ``on_time`` row with the on-time count (when there
     is one), and one ``refire`` row per late-but-allowed row, carrying that
-    row's ``seq`` and the cumulative count up to it.
+    row's ``seq`` and the cumulative count up to it. One aggregate per window
+    counts the on-time rows (combined map-side) and gathers only the arrival
+    positions of refiring rows, from which the firings are expanded; the
+    watermark is computed once.
     """
     keys = list(keys)
     pairs = classify_lateness(calls.select(*keys, "seq", "call_time"), delay_ms, lateness_ms,
                               size_ms, slide_ms).where(F.col("kind") != "expired")
     win = [*keys, "window_start", "window_end"]
-    on_time = (pairs.where(F.col("kind") == "on_time").groupBy(*win)
-               .agg(F.count(F.lit(1)).alias("on_time_count")))
-    refires = pairs.where(F.col("kind") == "refire")
-    w = Window.partitionBy(*keys, "window_start").orderBy("seq")
-    refires = refires.withColumn("n_refire", F.row_number().over(w))
-    refire_rows = (refires.join(on_time, win, "left")
-                   .select(*win, F.lit("refire").alias("kind"), "seq",
-                           (F.coalesce("on_time_count", F.lit(0)) + F.col("n_refire"))
-                           .cast("bigint").alias("log_count")))
-    on_time_rows = on_time.select(*win, F.lit("on_time").alias("kind"),
-                                  F.lit(None).cast("bigint").alias("seq"),
-                                  F.col("on_time_count").alias("log_count"))
-    return on_time_rows.unionByName(refire_rows)
+    agg = pairs.groupBy(*win).agg(
+        F.count_if(F.col("kind") == "on_time").alias("on_time_count"),
+        F.collect_list(F.when(F.col("kind") == "refire", F.col("seq"))).alias("refires"))
+    firing = "struct<kind:string,seq:bigint,log_count:bigint>"
+    on_time = F.when(F.col("on_time_count") > 0, F.array(F.struct(
+        F.lit("on_time").alias("kind"), F.lit(None).cast("bigint").alias("seq"),
+        F.col("on_time_count").alias("log_count")))).otherwise(F.array().cast(f"array<{firing}>"))
+    refire = F.transform(F.array_sort("refires"), lambda s, i: F.struct(
+        F.lit("refire").alias("kind"), s.alias("seq"),
+        (F.col("on_time_count") + i + 1).cast("bigint").alias("log_count")))
+    out = agg.select(*win, F.explode(F.concat(on_time, refire)).alias("f"))
+    return out.select(*win, "f.kind", "f.seq", "f.log_count")
 
 
 def late_rows(calls: DataFrame, delay_ms: int = 2000, lateness_ms: int = 5000,

@@ -190,3 +190,16 @@ def test_bucketed_running_ops_match_plain_windows(spark, width):
         last[k] = (v, True)
         assert seen[s] == best
         best = v if best is None else (best if v is None else max(best, v))
+
+
+@pytest.mark.parametrize("text,value", [
+    ("9223372036854775807", 9223372036854775807), ("9223372036854775808", None),
+    ("-9223372036854775808", -9223372036854775808), ("-9223372036854775809", None),
+    ("0000000000000000000000012", 12), ("+", None), ("-", None), ("", None), ("1 2", None),
+    ("12\u2028", None), ("\u0661\u0662", None), ("+007", 7),
+])
+def test_call_time_integer_rule(spark, text, value):
+    df = spark.createDataFrame([(f"s,a,b,c,{text},0",)], "line string")
+    p = df.select(parse_call_line(F.col("line")).alias("p")).first().p
+    assert p.valid == (value is not None)
+    assert p.call_time == value
