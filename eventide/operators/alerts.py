@@ -87,3 +87,29 @@ def live_failure_alerts(calls: DataFrame, delay_ms: int = 3000, horizon_ms: int
 
     rows = calls.select("seq", "call_in", "call_type", "call_time")
     return failure_alerts(drop_behind_watermark(rows, delay_ms, "call_time", "seq"), horizon_ms)
+
+
+def failure_runs(calls: DataFrame, key: str = "call_in", time_col: str = "call_time",
+                 order_col: str = "seq", bucket_ms: int = BUCKET_MS) -> DataFrame:
+    """Runs of consecutive failed calls per key, in (time, order) order.
+
+    One row per run: ``key, run_start, run_end`` (times of its first and last
+    failure), ``failures`` and ``ended_by`` (the outcome of the row that ended
+    the run; null when the key has no later row). Runs are numbered with the
+    bucketed running count and summarized by a mergeable aggregate, so a busy
+    key is spread over many tasks.
+    """
+    fail = F.coalesce(F.col("call_type") == F.lit("fail"), F.lit(False))
+    rows = (calls.where(F.col(key).isNotNull())
+            .select(key, F.col(time_col).alias("t"), F.col(order_col).alias("o"), "call_type",
+                    fail.alias("is_fail"), F.when(fail, 0).otherwise(1).alias("__other")))
+    numbered = running_sum(rows, [key], ["t", "o"], "__other", "__ends", bucket_ms)
+    numbered = numbered.withColumn("run_id", F.col("__ends") - F.col("__other"))
+    agg = numbered.groupBy(key, "run_id").agg(
+        F.count_if("is_fail").alias("failures"),
+        F.min(F.when(F.col("is_fail"), F.col("t"))).alias("run_start"),
+        F.max(F.when(F.col("is_fail"), F.col("t"))).alias("run_end"),
+        F.max_by(F.when(~F.col("is_fail"), F.struct(F.col("call_type").alias("v"))),
+                 F.when(~F.col("is_fail"), F.struct("t", "o"))).alias("__end"))
+    return (agg.where(F.col("failures") > 0)
+            .select(key, "run_start", "run_end", "failures", F.col("__end.v").alias("ended_by")))

@@ -50,3 +50,35 @@ def next_hour_forecast(calls: DataFrame, days: int = 7, recent_hours: int = 3,
     forecast = F.when(F.col("seasonal").isNull(), F.col("recent")).otherwise(
         F.lit(weight) * F.col("seasonal") + F.lit(1 - weight) * F.col("recent"))
     return out.withColumn("forecast_calls", forecast)
+
+
+def backtest(calls: DataFrame, days: int = 7, recent_hours: int = 3, weight: float = 0.5) -> DataFrame:
+    """Held-out accuracy of the forecast, per station.
+
+    For every hour of a station's history after its first full day, the
+    forecast is made from the counts before that hour only and compared with
+    the actual count (hours without calls count as zero). Returns ``sid,
+    hours, mae_forecast, mae_last_hour`` where the last-hour baseline predicts
+    the previous hour's count. Hours are made dense per station with
+    ``sequence``, so work grows with stations times hours.
+    """
+    from pyspark.sql import Window
+
+    counts = hourly_counts(calls)
+    span = counts.groupBy("sid").agg(F.min("hour").alias("first"), F.max("hour").alias("last"))
+    grid = span.select("sid", "first", F.explode(F.sequence("first", "last", F.lit(HOUR_MS))).alias("hour"))
+    dense = grid.join(counts, ["sid", "hour"], "left").withColumn("calls", F.coalesce("calls", F.lit(0)))
+    w = Window.partitionBy("sid").orderBy("hour")
+    same = [F.lag("calls", 24 * d).over(w) for d in range(1, days + 1)]
+    have_days = F.least(F.lit(days), F.floor((F.col("hour") - F.col("first")) / F.lit(DAY_MS)))
+    seasonal_sum = sum(F.coalesce(c, F.lit(0)) for c in same)
+    recent = sum(F.coalesce(F.lag("calls", h).over(w), F.lit(0)) for h in range(1, recent_hours + 1))
+    scored = dense.select(
+        "sid", "calls", have_days.alias("have_days"), seasonal_sum.alias("s_sum"),
+        (recent / F.lit(float(recent_hours))).alias("recent"), F.lag("calls", 1).over(w).alias("last_hour"))
+    scored = scored.where(F.col("have_days") >= 1).withColumn(
+        "forecast", F.lit(weight) * F.col("s_sum") / F.col("have_days") + F.lit(1 - weight) * F.col("recent"))
+    return scored.groupBy("sid").agg(
+        F.count(F.lit(1)).alias("hours"),
+        F.avg(F.abs(F.col("forecast") - F.col("calls"))).alias("mae_forecast"),
+        F.avg(F.abs(F.col("last_hour") - F.col("calls"))).alias("mae_last_hour"))

@@ -75,3 +75,27 @@ def live_login_attacks(logins: DataFrame, delay_s: int = 60, within_s: int = 10,
     events = logins.dropDuplicates(["id"])
     on_time = drop_behind_watermark(events, delay_s, "event_time", "id")
     return consecutive_failures(on_time, 3, within_s, bucket_s)
+
+
+def failure_sessions(logins: DataFrame, gap_s: int = 60, width: int = 1 << 20) -> DataFrame:
+    """Sessions of failed logins per user: failures less than ``gap_s`` seconds
+    apart (in (time, id) order over the user's failures) form one session.
+
+    One row per session: ``user_name, session_start, session_end, failures``.
+    Session starts come from the bucketed previous-row operator and session
+    numbers from the bucketed running count, so a user with a large share of
+    the events is spread over many tasks, unlike a per-user session window.
+    """
+    from eventide.operators.running import previous_value, running_sum
+
+    events = (logins.dropDuplicates(["id"])
+              .where(F.col("user_name").isNotNull() & (F.col("event_type") == F.lit("fail")))
+              .select("user_name", "event_time", "id"))
+    prev = previous_value(events, ["user_name"], ["event_time", "id"], "event_time", "__prev", width)
+    starts = prev.withColumn("__start", F.when(
+        F.col("__prev").isNull() | (F.col("event_time") - F.col("__prev") >= F.lit(gap_s)), 1).otherwise(0))
+    numbered = running_sum(starts, ["user_name"], ["event_time", "id"], "__start", "session", width)
+    return (numbered.groupBy("user_name", "session")
+            .agg(F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
+                 F.count(F.lit(1)).alias("failures"))
+            .select("user_name", "session_start", "session_end", "failures"))

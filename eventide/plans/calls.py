@@ -281,3 +281,21 @@ def callee_failure_alerts_stream(spark: SparkSession, data_dir: str, delay_ms: i
     """Failure alerts as a live stream with a 3 s watermark reports them,
     replayed over the recorded calls in arrival order."""
     return alerts.live_failure_alerts(_calls(spark, data_dir), delay_ms, horizon_ms)
+
+
+def callee_failure_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive failed calls per callee, to size the alert horizon."""
+    return alerts.failure_runs(_calls(spark, data_dir))
+
+
+# Runs of consecutive failed calls per callee, in (call_time, seq) order.
+FAILURE_RUNS_SQL = """
+WITH r AS (SELECT call_in, call_time, call_type, coalesce(call_type = 'fail', false) AS f,
+                  sum(CASE WHEN coalesce(call_type = 'fail', false) THEN 0 ELSE 1 END) OVER (
+                      PARTITION BY call_in ORDER BY call_time, seq ROWS UNBOUNDED PRECEDING)
+                  - CASE WHEN coalesce(call_type = 'fail', false) THEN 0 ELSE 1 END AS run_id
+           FROM call_log WHERE call_in IS NOT NULL)
+SELECT call_in, min(call_time) FILTER (WHERE f) AS run_start, max(call_time) FILTER (WHERE f) AS run_end,
+       count_if(f) AS failures, max(call_type) FILTER (WHERE NOT f) AS ended_by
+FROM r GROUP BY call_in, run_id HAVING count_if(f) > 0
+"""

@@ -56,3 +56,19 @@ s AS (SELECT *, lead(id, 1) OVER w AS id2, lead(id, 2) OVER w AS id3,
 SELECT id AS id1, user_name, id2, id3, event_time AS t1, t2, t3 FROM s
 WHERE event_type = 'fail' AND e2 = 'fail' AND e3 = 'fail' AND t3 - event_time < 10
 """
+
+
+def login_failure_sessions(spark: SparkSession, data_dir: str, gap_s: int = 60) -> DataFrame:
+    """Bursts of failed logins per user separated by at least ``gap_s`` seconds."""
+    return sequences.failure_sessions(read_table(spark, data_dir, "login_events"), gap_s)
+
+
+# Failed-login sessions per user with a 60 s gap.
+FAILURE_SESSIONS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM login_events WHERE user_name IS NOT NULL AND event_type = 'fail'),
+p AS (SELECT *, lag(event_time) OVER (PARTITION BY user_name ORDER BY event_time, id) AS prev FROM e),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR event_time - prev >= 60 THEN 1 ELSE 0 END) OVER (
+          PARTITION BY user_name ORDER BY event_time, id ROWS UNBOUNDED PRECEDING) AS sess FROM p)
+SELECT user_name, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS failures
+FROM s GROUP BY user_name, sess
+"""

@@ -32,3 +32,29 @@ def arrival_window_process(spark: SparkSession, data_dir: str, size: str = "5 se
 def count_rows(key, window_start, window_end, rows) -> int:
     """The window function of :func:`arrival_window_process`: the number of rows."""
     return len(rows["seq"])
+
+
+def station_load_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, the forecast's mean absolute error on held-out hours,
+    next to a last-hour baseline."""
+    return forecast.backtest(read_table(spark, data_dir, "call_log"))
+
+
+
+# Held-out error of the next-hour forecast per station, and of a last-hour baseline.
+FORECAST_BACKTEST_SQL = """
+WITH c AS (SELECT sid, call_time - call_time % 3600000 AS hour, count(*) AS calls
+           FROM call_log WHERE call_time > 0 GROUP BY ALL),
+sp AS (SELECT sid, min(hour) AS f, max(hour) AS l FROM c GROUP BY sid),
+g AS (SELECT sid, f, unnest(generate_series(f, l, 3600000)) AS hour FROM sp),
+d AS (SELECT g.sid, g.f, g.hour, coalesce(c.calls, 0) AS calls FROM g LEFT JOIN c USING (sid, hour)),
+s AS (SELECT sid, calls, least(7, floor((hour - f) / 86400000)) AS have_days,
+             coalesce(lag(calls, 24) OVER w, 0) + coalesce(lag(calls, 48) OVER w, 0) + coalesce(lag(calls, 72) OVER w, 0) + coalesce(lag(calls, 96) OVER w, 0) + coalesce(lag(calls, 120) OVER w, 0) + coalesce(lag(calls, 144) OVER w, 0) + coalesce(lag(calls, 168) OVER w, 0) AS s_sum,
+             (coalesce(lag(calls, 1) OVER w, 0) + coalesce(lag(calls, 2) OVER w, 0)
+              + coalesce(lag(calls, 3) OVER w, 0)) / 3.0 AS recent,
+             lag(calls, 1) OVER w AS last_hour
+      FROM d WINDOW w AS (PARTITION BY sid ORDER BY hour))
+SELECT sid, count(*) AS hours, avg(abs(0.5 * s_sum / have_days + 0.5 * recent - calls)) AS mae_forecast,
+       avg(abs(last_hour - calls)) AS mae_last_hour
+FROM s WHERE have_days >= 1 GROUP BY sid
+"""

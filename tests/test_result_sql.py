@@ -72,6 +72,9 @@ OUTPUT_CASES = [
     (streams.ingest_call_lines, streams.INGESTED_CALLS_SQL),
     (logins.login_attack_alerts_stream, logins.THREE_FAILURES_ON_TIME_SQL),
     (reports.arrival_window_process, windows.ARRIVAL_TUMBLING_COUNT_SQL),
+    (calls.callee_failure_runs, calls.FAILURE_RUNS_SQL),
+    (logins.login_failure_sessions, logins.FAILURE_SESSIONS_SQL),
+    (reports.station_load_forecast_backtest, reports.FORECAST_BACKTEST_SQL),
 ]
 
 
