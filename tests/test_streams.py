@@ -143,24 +143,58 @@ def test_merge_is_idempotent_and_touches_only_its_days(spark):
     assert got == [("a", "1970-01-01", 3, 6), ("b", "1970-01-02", 1, 7), ("c", "1970-01-03", 1, 0)]
 
 
-class _FakeHashClient:
-    """An in-memory stand-in for a hash-store client, made up for the test."""
+class _FileHashClient:
+    """A stand-in for a hash-store client, made up for the test: it appends each
+    HSET to a local file so the test can read back what the executors sent."""
 
-    store: dict = {}
+    def __init__(self, path):
+        self.path = path
+        self.pending = []
 
     def pipeline(self):
         return self
 
     def hset(self, name, key, value):
-        self.store.setdefault(name, {})[key] = value
+        self.pending.append(f"{name}\t{key}\t{value}\n")
 
     def execute(self):
-        return None
-
-
-def test_hash_store_sink_writes_latest_counts(spark):
-    counts = spark.createDataFrame([("a", 3), ("b", 1)], "word string, count bigint")
-    hash_store.write_entries(hash_store.hash_entries(counts).coalesce(1), _FakeHashClient)
-    # The fake client lives in the executor's Python worker; check what was sent instead.
-    rows = sorted(tuple(r) for r in hash_store.hash_entries(counts).collect())
-    assert rows == [("t_wc", "a", "3"), ("t_wc", "b", "1")]
+        with open(self.path, "a", encoding="utf-8") as out:
+            out.writelines(self.pending)
+        self.pending = []
+
+
+def test_hash_store_sink_upserts_latest_counts(spark):
+    import functools
+
+    path = tempfile.mkdtemp(prefix="hash-") + "/hset.log"
+    counts = spark.createDataFrame([("a", 3), ("b", 1), ("", 2)], "word string, count bigint")
+    hash_store.write_entries(hash_store.hash_entries(counts), functools.partial(_FileHashClient, path))
+    with open(path, encoding="utf-8") as f:
+        store = {}
+        for line in f:
+            name, key, value = line.rstrip("\n").split("\t")
+            store.setdefault(name, {})[key] = value
+    assert store == {"t_wc": {"a": "3", "b": "1", "": "2"}}
+
+
+def test_routes_are_written_in_one_pass_and_read_separately(spark, data_root):
+    from eventide.plans import calls
+    from eventide.sinks import files
+
+    path = tempfile.mkdtemp(prefix="routes-") + "/out"
+    routed = calls.side_output_calls(spark, f"{data_root}/odd")
+    files.write_routes(routed, path)
+    main = files.read_route(spark, path, "main")
+    side = files.read_route(spark, path, "not_success")
+    assert main.count() == routed.where("route = 'main'").count()
+    assert side.count() == routed.where("route = 'not_success'").count()
+    assert main.where("call_type <> 'success'").count() == 0
+
+
+def test_jdbc_rows_are_the_six_call_columns(spark, data_root):
+    from eventide.sinks import jdbc
+
+    calls = spark.read.parquet(f"{data_root}/odd/call_log.parquet")
+    rows = jdbc.station_log_rows(calls)
+    assert rows.columns == ["sid", "call_out", "call_in", "call_type", "call_time", "duration"]
+    assert rows.count() == calls.count()
