@@ -174,8 +174,11 @@ def test_changelog_rows(spark):
     assert got == [(1, True, "a", 1), (2, False, "a", 1), (2, True, "a", 2), (3, True, "b", 1)]
 
 
-@pytest.mark.parametrize("width", [1, 2, 3, 1 << 20])
-def test_bucketed_running_ops_match_plain_windows(spark, width):
+@pytest.mark.parametrize("width,fanout", [(1, 1024), (2, 1024), (3, 1024), (1 << 20, 1024), (1, 2), (2, 2), (1, 3)])
+def test_bucketed_running_ops_match_plain_windows(spark, width, fanout, monkeypatch):
+    from eventide.operators import running
+
+    monkeypatch.setattr(running, "FANOUT", fanout)
     rows = [(s, k, v) for s, k, v in [(1, "a", 5), (2, "a", None), (3, "b", 7), (4, "a", 1), (5, "b", 2),
                                       (6, None, 4), (7, None, 3), (9, "a", 9), (12, "a", 0)]]
     df = spark.createDataFrame(rows, "seq bigint, k string, v bigint")
