@@ -30,10 +30,13 @@ def write_hourly_text(lines: DataFrame, path: str) -> None:
 
 
 def stream_hourly_text(lines: DataFrame, path: str, checkpoint: str,
-                       interval: str = "2 seconds") -> StreamingQuery:
-    """Streaming form: a file sink rolling new files every ``interval``."""
-    return (lines.writeStream.format("text").partitionBy("bucket").option("path", path)
-            .option("checkpointLocation", checkpoint).trigger(processingTime=interval).start())
+                       interval: str = "2 seconds", once: bool = False) -> StreamingQuery:
+    """Streaming form: a file sink rolling new files every ``interval`` (or
+    processing what is available and stopping when ``once``)."""
+    writer = (lines.writeStream.format("text").partitionBy("bucket").option("path", path)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
+    return writer.start()
 
 
 def read_hourly_text(spark: SparkSession, path: str) -> DataFrame:

@@ -76,3 +76,49 @@ def test_udtf_word_count_on_stream(spark, data_dir):
     streamed = tokens.udtf_word_counts(spark, _stream(spark, data_dir, "text_lines"), view="streamed_lines")
     assert_same_rows(spark_rows(_final(streamed, "complete")),
                      spark_rows(tokens.trimmed_word_counts(read_table(spark, data_dir, "text_lines"))))
+
+
+def test_gap_streams_match_batch(spark, data_dir):
+    from eventide.operators import gaps
+    from eventide.streaming import gaps as live_gaps
+
+    calls = read_table(spark, data_dir, "call_log")
+    stream = _stream(spark, data_dir, "call_log")
+    assert_same_rows(spark_rows(_final(live_gaps.stream_gap_since_first(stream), "append")),
+                     spark_rows(gaps.gap_since_first(calls)))
+    stream = _stream(spark, data_dir, "call_log")
+    assert_same_rows(spark_rows(_final(live_gaps.stream_gap_since_previous(stream), "append")),
+                     spark_rows(gaps.gap_since_previous(calls)))
+
+
+def test_gap_streams_across_batches(spark):
+    from eventide.streaming import gaps as live_gaps
+
+    root = tempfile.mkdtemp(prefix="gap-")
+    schema = "seq bigint, call_out string, call_time bigint"
+    batches = [[(1, "c", 10_000), (3, "c", 15_000)], [(2, "d", 0), (4, "c", 15_000)], [(5, "c", 12_000), (6, "c", 10_000)]]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{root}/in/b{i}")
+    def run(build, name):
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/in/*")
+        q = (build(stream).writeStream.format("parquet").option("path", f"{root}/{name}")
+             .option("checkpointLocation", f"{root}/{name}-ck").trigger(availableNow=True).start())
+        run_to_end(q)
+        return sorted((r.seq, r.gap) for r in spark.read.parquet(f"{root}/{name}").collect())
+    assert run(live_gaps.stream_gap_since_first, "first") == [(3, 5000), (4, 5000), (5, 2000), (6, 0)]
+    assert run(live_gaps.stream_gap_since_previous, "prev") == [(3, 5000), (5, 3000), (6, 2000)]
+
+
+def test_hourly_text_stream_and_arrival_windows(spark, data_dir):
+    from eventide.operators.windows import arrival_window_counts
+    from eventide.sinks import files
+
+    root = tempfile.mkdtemp(prefix="hourly-")
+    lines = files.call_text_lines(_stream(spark, data_dir, "call_log"))
+    run_to_end(files.stream_hourly_text(lines, f"{root}/out", f"{root}/ck", once=True))
+    expected = files.call_text_lines(read_table(spark, data_dir, "call_log"))
+    assert_same_rows(spark_rows(files.read_hourly_text(spark, f"{root}/out")), spark_rows(expected))
+    streamed = arrival_window_counts(_stream(spark, data_dir, "call_log"), ["sid"], "arrival_ts", "5 seconds")
+    batch = arrival_window_counts(read_table(spark, data_dir, "call_log"), ["sid"], "arrival_ts", "5 seconds")
+    assert_same_rows(spark_rows(_final(streamed, "complete")), spark_rows(batch))
+
