@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import udtf
 
-from eventide.functions.text import space_tokens, strip_control, trimmed_space_tokens
+from eventide.functions.text import space_tokens, trimmed_space_tokens
 from eventide.operators.running import DEFAULT_WIDTH, running_count
 
 
@@ -72,4 +72,4 @@ def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
 
 
 __all__ = ["tokenize", "word_counts", "running_word_counts", "trimmed_word_counts", "SplitWords",
-           "udtf_word_counts", "top_words", "strip_control"]
+           "udtf_word_counts", "top_words"]

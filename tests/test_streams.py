@@ -6,7 +6,6 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from eventide.operators.parse import valid_calls
 from eventide.operators.tokens import word_counts
