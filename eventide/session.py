@@ -11,14 +11,39 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", app_name: str = "eventide",
-                  shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
-    """A session with the settings the library assumes: AQE on, UTC, no UI."""
-    builder = (SparkSession.builder.master(master).appName(app_name)
-               .config("spark.ui.enabled", "false")
+# Settings for large inputs: shuffle partitions start high and adaptive
+# execution merges them to about 256 MiB each; scans split files into 256 MiB
+# pieces; skewed join partitions are split; large streaming state lives in
+# RocksDB instead of the executor heap.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def build_session(master: str | None = "local[*]", app_name: str = "eventide",
+                  shuffle_partitions: int | None = None, cluster: bool = False, **conf: str) -> SparkSession:
+    """A session with the settings the library assumes: AQE on, UTC, no UI.
+
+    ``cluster`` adds :data:`CLUSTER_CONF` for large inputs (leave ``master``
+    as ``None`` to take it from ``spark-submit``). Extra settings are passed
+    as keyword arguments with dots written as double underscores.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
+    builder = (builder.config("spark.ui.enabled", "false")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC"))
+    if cluster:
+        for key, value in CLUSTER_CONF.items():
+            builder = builder.config(key, value)
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in conf.items():
