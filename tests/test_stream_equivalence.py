@@ -122,3 +122,16 @@ def test_hourly_text_stream_and_arrival_windows(spark, data_dir):
     batch = arrival_window_counts(read_table(spark, data_dir, "call_log"), ["sid"], "arrival_ts", "5 seconds")
     assert_same_rows(spark_rows(_final(streamed, "complete")), spark_rows(batch))
 
+
+
+def test_word_count_over_text_files_round_trip(spark, data_dir):
+    from eventide.sources.text import read_text_lines, stream_text_lines
+
+    root = tempfile.mkdtemp(prefix="text-")
+    # A text file holds one record per line, so lines with line breaks cannot round-trip.
+    lines = read_table(spark, data_dir, "text_lines").where("line NOT LIKE '%\\n%' AND line NOT LIKE '%\\r%'")
+    lines.select("line").write.text(f"{root}/in")
+    expected = tokens.word_counts(lines)
+    assert_same_rows(spark_rows(tokens.word_counts(read_text_lines(spark, f"{root}/in"))), spark_rows(expected))
+    streamed = stream_word_counts(stream_text_lines(spark, f"{root}/in"))
+    assert_same_rows(spark_rows(_final(streamed, "complete")), spark_rows(expected))
