@@ -197,3 +197,32 @@ def test_jdbc_rows_are_the_six_call_columns(spark, data_root):
     rows = jdbc.station_log_rows(calls)
     assert rows.columns == ["sid", "call_out", "call_in", "call_type", "call_time", "duration"]
     assert rows.count() == calls.count()
+
+
+def test_live_callee_alerts_resume_state_after_restart(spark):
+    import os
+
+    schema = "seq bigint, call_in string, call_type string, call_time bigint"
+    batches = [
+        [(1, "k", "fail", 100_000), (2, "k", "fail", 103_000)],
+        [(3, "m", "fail", 100_500), (4, "m", "busy", 105_000)],
+        [(5, "k", "fail", 120_000)],
+        [(6, "z", "busy", 200_000)],
+    ]
+    root = tempfile.mkdtemp(prefix="live-restart-")
+    os.makedirs(f"{root}/in")
+
+    def run():
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/in/*")
+        q = (alerts.callee_alert_stream(stream).writeStream.format("parquet").option("path", f"{root}/out")
+             .option("checkpointLocation", f"{root}/ck").trigger(availableNow=True).start())
+        word_count.run_to_end(q)
+
+    for i, rows in enumerate(batches[:2]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{root}/in/b{i:03d}")
+    run()
+    for i, rows in enumerate(batches[2:], start=2):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{root}/in/b{i:03d}")
+    run()
+    got = sorted((r.call_in, r.alert_time) for r in spark.read.parquet(f"{root}/out").collect())
+    assert got == [("k", 108_000), ("k", 128_000)]
