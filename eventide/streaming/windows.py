@@ -6,7 +6,7 @@ the watermark passes their end; rows arriving for a closed window are
 dropped. Outcome conditions are applied inside the aggregate (``count_if``,
 conditional ``sum``) instead of as a filter, because rows removed by a filter
 would not move the watermark; windows with no qualifying row are then
-removed from the output. Spark judges a row late against the watermark of
+removed from the output. Spark treats a row as late against the watermark of
 the previous micro-batch, so late-row dropping lags one batch behind the
 watermark that closes windows.
 """
