@@ -73,30 +73,37 @@ def dedup_redelivered_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and UTC day: calls by outcome, successful seconds and success ratio."""
     return summaries.station_daily_summary(_calls(spark, data_dir))
 
 
 def caller_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per caller and UTC day: successful calls and their total seconds."""
     return summaries.caller_daily_usage(_calls(spark, data_dir))
 
 
 def top_stations_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five busiest stations of each UTC hour of call time."""
     return summaries.top_stations_per_hour(_calls(spark, data_dir))
 
 
 def late_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and UTC day: calls behind a 3 s watermark and the worst lag."""
     return summaries.late_data_report(_calls(spark, data_dir))
 
 
 def approx_distinct_callers_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct callers per station and UTC day (HLL sketch)."""
     return approx.distinct_callers(_calls(spark, data_dir))
 
 
 def approx_call_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station: successful calls and approximate p50, p95, p99 of their duration."""
     return approx.duration_quantiles(_calls(spark, data_dir))
 
 
 def approx_top_callees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Callees receiving at least 0.5 % of a UTC day's calls, with their counts."""
     return approx.heavy_callees(_calls(spark, data_dir))
 
 
@@ -117,10 +124,12 @@ def late_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gap_since_first_call(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per caller, the gap from the first stored call time to every later call."""
     return gaps.gap_since_first(_calls(spark, data_dir))
 
 
 def gap_since_previous_call(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per caller, the non-zero gap to the previous call in arrival order."""
     return gaps.gap_since_previous(_calls(spark, data_dir))
 
 

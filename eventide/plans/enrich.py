@@ -9,11 +9,13 @@ from eventide.sources.tables import read_table
 
 
 def lookup_caller_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successful calls with listed numbers replaced by subscriber names."""
     calls = read_table(spark, data_dir, "call_log")
     return enrich.replace_numbers_by_names(calls, read_table(spark, data_dir, "phone_book"))
 
 
 def enriched_call_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successful calls with caller and callee names and UTC start and end text."""
     calls = read_table(spark, data_dir, "call_log")
     return enrich.call_detail(calls, read_table(spark, data_dir, "phone_book"))
 

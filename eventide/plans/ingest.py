@@ -43,14 +43,17 @@ def stream_as_table(spark: SparkSession, data_dir: str, name: str = "station_log
 
 
 def kafka_read_values(spark: SparkSession, data_dir: str, topic: str = "words") -> DataFrame:
+    """Values of one topic's records as UTF-8 text, each record once."""
     return topics.topic_values(read_table(spark, data_dir, "topic_records"), topic)
 
 
 def kafka_read_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys and values of all records as text; a missing side becomes ``null``."""
     return topics.topic_pairs(read_table(spark, data_dir, "topic_records"))
 
 
 def topic_word_count(spark: SparkSession, data_dir: str, topic: str = "words") -> DataFrame:
+    """Count the words of a topic where each message is one word."""
     return topics.topic_word_counts(read_table(spark, data_dir, "topic_records"), topic)
 
 

@@ -14,6 +14,7 @@ def consecutive_login_failures(spark: SparkSession, data_dir: str, within_s: int
 
 
 def login_failures_per_user_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user and UTC hour: login attempts and exact failures."""
     return summaries.login_failures_per_user_hour(read_table(spark, data_dir, "login_events"))
 
 

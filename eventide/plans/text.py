@@ -13,22 +13,27 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every space-separated token of every line, with its position."""
     return tokens.tokenize(_lines(spark, data_dir))
 
 
 def batch_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One final count per word over all lines."""
     return tokens.word_counts(_lines(spark, data_dir))
 
 
 def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every token in arrival order, the count of its word so far."""
     return tokens.running_word_counts(_lines(spark, data_dir)).select("seq", "pos", "word", "count")
 
 
 def udtf_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word count through the SQL table function that trims and splits lines."""
     return tokens.udtf_word_counts(spark, _lines(spark, data_dir))
 
 
 def top_words(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """The ``k`` most frequent words, ranked (ties by word)."""
     return tokens.top_words(tokens.word_counts(_lines(spark, data_dir)), k)
 
 
