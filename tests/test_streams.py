@@ -226,3 +226,32 @@ def test_live_callee_alerts_resume_state_after_restart(spark):
     run()
     got = sorted((r.call_in, r.alert_time) for r in spark.read.parquet(f"{root}/out").collect())
     assert got == [("k", 108_000), ("k", 128_000)]
+
+
+def test_live_login_detector_resumes_after_restart(spark):
+    import os
+
+    schema = "id bigint, user_name string, event_type string, event_time bigint"
+    batches = [
+        [(1, "u", "fail", 1000), (2, "u", "fail", 1001)],
+        [(3, "u", "fail", 1003)],
+        [(4, "u", "fail", 1004), (5, "w", "success", 1100)],
+        [(7, "w", "success", 5000)],
+    ]
+    root = tempfile.mkdtemp(prefix="login-restart-")
+    os.makedirs(f"{root}/in")
+
+    def run():
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/in/*")
+        q = (alerts.login_attack_stream(stream).writeStream.format("parquet").option("path", f"{root}/out")
+             .option("checkpointLocation", f"{root}/ck").trigger(availableNow=True).start())
+        word_count.run_to_end(q)
+
+    for i, rows in enumerate(batches[:2]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{root}/in/b{i:03d}")
+    run()
+    for i, rows in enumerate(batches[2:], start=2):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{root}/in/b{i:03d}")
+    run()
+    got = sorted((r.id1, r.id2, r.id3) for r in spark.read.parquet(f"{root}/out").collect())
+    assert got == [(1, 2, 3), (2, 3, 4)]
