@@ -68,3 +68,19 @@ def merge_daily_totals(spark: SparkSession, calls: DataFrame, target: str, batch
 def read_totals(spark: SparkSession, target: str) -> DataFrame:
     """The target table as ``sid, day, calls, success_seconds``."""
     return spark.read.parquet(target).select("sid", "day", "calls", "success_seconds")
+
+
+def stream_daily_totals(calls: DataFrame, target: str, checkpoint: str, once: bool = False,
+                        interval: str = "1 minute"):
+    """Merge each micro-batch of a call stream into ``target``.
+
+    The batch id is the micro-batch epoch, so a batch replayed after a failure
+    is recognised and changes nothing: the table is exactly-once even though
+    ``foreachBatch`` delivery is at least once.
+    """
+    def merge_batch(batch: DataFrame, epoch: int) -> None:
+        merge_daily_totals(batch.sparkSession, batch, target, f"epoch-{epoch}")
+
+    writer = calls.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
+    return writer.start()

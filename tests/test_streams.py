@@ -7,6 +7,8 @@ import tempfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from pyspark.sql import functions as F
+
 from eventide.operators.parse import valid_calls
 from eventide.operators.tokens import word_counts
 from eventide.sinks import hash_store, merge
@@ -255,3 +257,27 @@ def test_live_login_detector_resumes_after_restart(spark):
     run()
     got = sorted((r.id1, r.id2, r.id3) for r in spark.read.parquet(f"{root}/out").collect())
     assert got == [(1, 2, 3), (2, 3, 4)]
+
+
+def test_streamed_daily_totals_merge_each_batch_once(spark, data_root):
+    from eventide.plans.outputs import STATION_DAY_TOTALS_SQL
+    from eventide.sources.tables import SCHEMAS
+    from tests.compare import assert_matches_sql
+
+    root = tempfile.mkdtemp(prefix="merge-stream-")
+    calls = spark.read.parquet(f"{data_root}/odd/call_log.parquet")
+    bounds = calls.agg(F.min("seq"), F.max("seq")).first()
+    mid = (bounds[0] + bounds[1]) // 2
+    calls.where(F.col("seq") <= mid).write.parquet(f"{root}/in/part-0")
+    target, ck = f"{root}/totals", f"{root}/ck"
+
+    def run():
+        stream = (spark.readStream.schema(SCHEMAS["call_log"]).option("maxFilesPerTrigger", 1)
+                  .parquet(f"{root}/in/*"))
+        word_count.run_to_end(merge.stream_daily_totals(stream, target, ck, once=True))
+
+    run()
+    calls.where(F.col("seq") > mid).write.parquet(f"{root}/in/part-1")
+    run()
+    run()
+    assert_matches_sql(merge.read_totals(spark, target), STATION_DAY_TOTALS_SQL, f"{data_root}/odd")
