@@ -127,3 +127,53 @@ def test_running_sum_matches_prefix_model(spark, values, width):
         expected[seq] = totals[k]
     got = {r.seq: r.t for r in running_sum(df, ["k"], ["seq"], "v", "t", width).collect()}
     assert got == expected
+
+
+@SETTINGS
+@given(rows=call_rows, bucket=st.sampled_from([3000, 7000, 60_000]))
+def test_failure_runs_match_model(spark, rows, bucket):
+    df, data = _calls(spark, rows)
+    by_key = defaultdict(list)
+    for seq, _, _, key, kind, t, _ in data:
+        by_key[key].append((t, seq, kind))
+    expected = []
+    for key, items in by_key.items():
+        run = []
+        for t, _, kind in sorted(items):
+            if kind == "fail":
+                run.append(t)
+                continue
+            if run:
+                expected.append((key, run[0], run[-1], len(run), kind))
+            run = []
+        if run:
+            expected.append((key, run[0], run[-1], len(run), None))
+    got = alerts.failure_runs(df, bucket_ms=bucket).collect()
+    key = lambda r: tuple((0, "") if v is None else (1, v) for v in r)
+    assert sorted(((r.call_in, r.run_start, r.run_end, r.failures, r.ended_by) for r in got), key=key) == \
+        sorted(expected, key=key)
+
+
+@SETTINGS
+@given(rows=login_rows, width=st.sampled_from([5, 17, 1 << 20]))
+def test_failure_sessions_match_model(spark, rows, width):
+    data = [(i, u, kind, t) for i, (u, kind, t) in enumerate(rows)]
+    df = spark.createDataFrame(data, "id bigint, user_name string, event_type string, event_time bigint")
+    per_user = defaultdict(list)
+    for i, u, kind, t in data:
+        if kind == "fail":
+            per_user[u].append((t, i))
+    expected = []
+    for u, events in per_user.items():
+        events.sort()
+        start = prev = events[0][0]
+        n = 1
+        for t, _ in events[1:]:
+            if t - prev >= 10:
+                expected.append((u, start, prev, n))
+                start, n = t, 0
+            n += 1
+            prev = t
+        expected.append((u, start, prev, n))
+    got = sequences.failure_sessions(df, gap_s=10, width=width).collect()
+    assert sorted((r.user_name, r.session_start, r.session_end, r.failures) for r in got) == sorted(expected)
