@@ -177,3 +177,25 @@ def test_failure_sessions_match_model(spark, rows, width):
         expected.append((u, start, prev, n))
     got = sequences.failure_sessions(df, gap_s=10, width=width).collect()
     assert sorted((r.user_name, r.session_start, r.session_end, r.failures) for r in got) == sorted(expected)
+
+
+@SETTINGS
+@given(rows=login_rows, steps=st.sampled_from([2, 4]), bucket=st.sampled_from([13, 3600]))
+def test_adjacent_matches_of_other_lengths(spark, rows, steps, bucket):
+    from pyspark.sql import functions as F
+
+    data = [(i, u, kind, t) for i, (u, kind, t) in enumerate(rows)]
+    df = spark.createDataFrame(data, "id bigint, user_name string, event_type string, event_time bigint")
+    per_user = defaultdict(list)
+    for i, u, kind, t in data:
+        per_user[u].append((t, i, kind))
+    expected = []
+    for u, events in per_user.items():
+        events.sort()
+        for j in range(len(events) - steps + 1):
+            run = events[j:j + steps]
+            if all(e[2] == "fail" for e in run) and run[-1][0] - run[0][0] < 10:
+                expected.append(tuple(e[1] for e in run))
+    fail = F.col("event_type") == F.lit("fail")
+    got = sequences.adjacent_matches(df, "user_name", "event_time", "id", [fail] * steps, 10, bucket).collect()
+    assert sorted(tuple(r[f"id{k + 1}"] for k in range(steps)) for r in got) == sorted(expected)
