@@ -31,7 +31,7 @@ SLACK = 1 / 64
 # Shortest piece that a cut may leave.
 SHORTEST = 16
 # Words whose ids a worker remembers before it starts again.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 1_500_000
 
 _ID_BYTES = 4
 _MARKS = ".,;:!?"
@@ -92,8 +92,8 @@ class WordTokens:
             else:
                 other.append(word)
         known = self.known
-        self._learn_letters(sorted({core for core, _ in ends.values()} - known.keys()))
-        other += {mark for _, mark in ends.values() if mark} - known.keys()
+        self._learn_letters(list({core for core, _ in ends.values() if core not in known}))
+        other += {mark for _, mark in ends.values() if mark and mark not in known}
         known.update(zip(other, self._encode(other)))
         for word, (core, mark) in ends.items():
             if mark:
