@@ -65,8 +65,9 @@ class WordTokens:
 
     def _learn_letters(self, words: list[str]) -> None:
         """Remember words made of letters, many per call."""
-        plain, other = {}, []
-        for word, normal in zip(words, self.full.normalizer.normalize_str(" ".join(words)).split(" "), strict=True):
+        plain, other = {word: word.lower() for word in words if word.isascii()}, []
+        words = [word for word in words if not word.isascii()]
+        for word, normal in zip(words, self.full.normalizer.normalize_str(" ".join(words)).split(), strict=True):
             if normal.isalpha():
                 plain[word] = normal
             else:  # normalising can bring in combining marks, at which words are split

@@ -13,7 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import byte_tokens, fingerprints, labelled_samples, packing, quality, similar_vectors, toxicity
+from eventide.llm import (byte_tokens, fingerprints, labelled_samples, licenses, packing, personal_data, quality,
+                          similar_vectors, toxicity)
 from eventide.sources.tables import read_table
 
 
@@ -62,3 +63,18 @@ def byte_token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     """Digests of every document's byte-level BPE ids and of their decoding."""
     return byte_tokens.token_digests(read_table(spark, data_dir, "documents"),
                                      vocabulary("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices of every document."""
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of checked personal data and all spans of every document."""
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
+    counts = [F.size(personal_data.of_kinds(kind)).cast("long").alias(f"n_{kind}")
+              for kind in personal_data.CHECKED_KINDS]
+    checked = personal_data.of_kinds(*personal_data.CHECKED_KINDS)
+    return found.select("doc_id", *counts, F.sha2(personal_data.as_text(checked), 256).alias("base_sha256"),
+                        personal_data.as_text(F.col("spans")).alias("spans"))
