@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import (byte_tokens, fingerprints, labelled_samples, licenses, packing, personal_data, quality,
+from eventide.llm import (byte_tokens, fingerprints, labelled_samples, licenses, near_duplicates, packing, personal_data, quality,
                           similar_vectors, toxicity)
 from eventide.sources.tables import read_table
 
@@ -78,3 +78,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = personal_data.of_kinds(*personal_data.CHECKED_KINDS)
     return found.select("doc_id", *counts, F.sha2(personal_data.as_text(checked), 256).alias("base_sha256"),
                         personal_data.as_text(F.col("spans")).alias("spans"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their four-word shingles."""
+    return near_duplicates.group_near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=4)
