@@ -46,11 +46,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
 
     Cuts the lineage, so a lost executor costs no recomputation of earlier
-    steps, and lets several later steps read the rows.
+    steps, and lets several later steps read the rows. Spark deletes the
+    shuffle files of finished steps once the JVM has collected their owners,
+    which is asked for here: on a large corpus they are most of the disk used.
     """
-    path = work_dir(df.sparkSession, name)
+    spark = df.sparkSession
+    spark.sparkContext._jvm.System.gc()
+    path = work_dir(spark, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def with_field(df: DataFrame, name: str, kind: str) -> StructType:

@@ -13,8 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import (byte_tokens, fingerprints, labelled_samples, licenses, near_duplicates, packing, personal_data, quality,
-                          similar_vectors, toxicity)
+from eventide.llm import (byte_tokens, fingerprints, labelled_samples, licenses, near_duplicates, packing, personal_data,
+                          quality, repeated_passages, similar_vectors, toxicity)
 from eventide.sources.tables import read_table
 
 
@@ -83,3 +83,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their four-word shingles."""
     return near_duplicates.group_near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=4)
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What removing passages of 100 bytes that occur earlier does to each document."""
+    return repeated_passages.removal_digests(read_table(spark, data_dir, "documents"), 100)
