@@ -101,9 +101,10 @@ def _all_runs(docs: DataFrame, length: int) -> DataFrame:
     return _keyed(docs).mapInArrow(run, "gram long, content long, doc long, run long")
 
 
-_START = F.shiftright(F.col("run").bitwiseAND((1 << _RUN_BITS) - 1), _COUNT_BITS)
-_COUNT = F.col("run").bitwiseAND((1 << _COUNT_BITS) - 1)
-_MARKED = F.shiftright("run", _RUN_BITS)
+def _unpacked(runs: DataFrame) -> DataFrame:
+    return runs.select("gram", "content", "doc", F.shiftright("run", _RUN_BITS).alias("mark"),
+                       F.shiftright(F.col("run").bitwiseAND((1 << _RUN_BITS) - 1), _COUNT_BITS).alias("start"),
+                       F.col("run").bitwiseAND((1 << _COUNT_BITS) - 1).alias("count"))
 
 
 def _run_texts(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
@@ -190,8 +191,7 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Stretches of bytes to remove: ``doc``, ``mark``, ``start`` and ``end``; they may overlap."""
     runs = _all_runs(docs, length)
     repeated = runs.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
-    runs = stored(runs.join(repeated, "gram").select("gram", "content", "doc", "run"), "repeated-runs")
-    runs = runs.select("gram", "content", "doc", _MARKED.alias("mark"), _START.alias("start"), _COUNT.alias("count"))
+    runs = _unpacked(stored(runs.join(repeated, "gram").select("gram", "content", "doc", "run"), "repeated-runs"))
 
     kinds = stored(runs.groupBy("gram", "content").agg(
         F.min(F.struct("doc", "start", "mark", "count")).alias("first")), "first-runs")
