@@ -15,8 +15,8 @@ def floor_to(col: Column, step: int) -> Column:
 
 
 def epoch_day(epoch_ms: Column) -> Column:
-    """UTC calendar date of an epoch-millisecond value."""
-    days = ((epoch_ms - F.pmod(epoch_ms, F.lit(MS_PER_DAY))) / F.lit(MS_PER_DAY)).cast("int")
+    """UTC calendar date of an epoch-millisecond value; null where a date cannot hold it."""
+    days = ((epoch_ms - F.pmod(epoch_ms, F.lit(MS_PER_DAY))) / F.lit(MS_PER_DAY)).try_cast("int")
     return F.date_from_unix_date(days)
 
 

@@ -20,7 +20,8 @@ def distinct_callers(calls: DataFrame, lg_k: int = 14) -> DataFrame:
     error of about ``1.04 / sqrt(2**lg_k)`` (0.8 % at the default).
     """
     rows = calls.select("sid", epoch_day(F.col("call_time")).alias("day"), "call_out")
-    sketch = F.hll_sketch_agg("call_out", lg_k)
+    # the sketch leaves out empty text, so every number gets a character in front
+    sketch = F.hll_sketch_agg(F.concat(F.lit("#"), F.col("call_out")), lg_k)
     return (rows.groupBy("sid", "day")
             .agg(F.hll_sketch_estimate(sketch).cast("double").alias("callers")))
 

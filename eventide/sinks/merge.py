@@ -39,13 +39,24 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def merge_daily_totals(spark: SparkSession, calls: DataFrame, target: str, batch_id: str) -> None:
-    """Upsert one batch's totals into ``target`` (created when missing)."""
+    """Upsert one batch's totals into ``target`` (created when missing).
+
+    A batch id that a row has seen changes nothing. Ids of the form
+    ``stream:epoch`` replace the stream's earlier one, since only the last batch
+    of a stream can be delivered again.
+    """
     ensure_checkpoint_dir(spark)
+    stream = batch_id.rpartition(":")[0]
+
+    def earlier(batch):
+        return ~F.startswith(batch, F.lit(f"{stream}:")) if stream else F.lit(True)
+
     new = daily_totals(calls).withColumn("batches", F.array(F.lit(batch_id)))
     if _exists(spark, target):
-        current = spark.read.parquet(target)
-        touched = new.select("day").distinct()
-        old = current.join(touched, "day", "left_semi")
+        # one value per calendar day, so that only the folders of these days are read
+        days = [row.day for row in new.select("day").distinct().collect()]
+        in_days = F.col("day").isin([day for day in days if day is not None])
+        old = spark.read.parquet(target).where(in_days | F.col("day").isNull() if None in days else in_days)
         o, n = old.alias("o"), new.alias("n")
         joined = o.join(n, (F.col("o.sid") == F.col("n.sid")) & (F.col("o.day") == F.col("n.day")), "full_outer")
         applied = F.coalesce(F.array_contains(F.col("o.batches"), F.lit(batch_id)), F.lit(False))
@@ -56,7 +67,7 @@ def merge_daily_totals(spark: SparkSession, calls: DataFrame, target: str, batch
             (F.coalesce("o.calls", F.lit(0)) + F.when(add, F.col("n.calls")).otherwise(0)).alias("calls"),
             (F.coalesce("o.success_seconds", F.lit(0))
              + F.when(add, F.col("n.success_seconds")).otherwise(0)).alias("success_seconds"),
-            F.when(add, F.concat(F.coalesce("o.batches", F.array().cast("array<string>")), F.col("n.batches")))
+            F.when(add, F.concat(F.filter(F.coalesce("o.batches", F.array().cast("array<string>")), earlier), F.col("n.batches")))
             .otherwise(F.col("o.batches")).alias("batches"))
     else:
         merged = new
@@ -74,12 +85,13 @@ def stream_daily_totals(calls: DataFrame, target: str, checkpoint: str, once: bo
                         interval: str = "1 minute"):
     """Merge each micro-batch of a call stream into ``target``.
 
-    The batch id is the micro-batch epoch, so a batch replayed after a failure
+    The batch id is the query's id, which its checkpoint keeps, and the epoch, so a batch replayed after a failure
     is recognised and changes nothing: the table is exactly-once even though
     ``foreachBatch`` delivery is at least once.
     """
     def merge_batch(batch: DataFrame, epoch: int) -> None:
-        merge_daily_totals(batch.sparkSession, batch, target, f"epoch-{epoch}")
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        merge_daily_totals(batch.sparkSession, batch, target, f"{stream}:{epoch}")
 
     writer = calls.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)

@@ -1,12 +1,11 @@
 """A user-written, partitioned connector for raw call lines.
 
 ``call_lines`` is a Python data source over a folder (or file) of Parquet
-files holding ``seq bigint, line string``. Batch reads split the input into
-one partition per (file, row group), and each task reads only its row group,
-returning Arrow batches. As a stream, the offset is the number of files
-consumed in name order, so a restarted query continues after the last
-committed file and files added later are picked up; file names must sort in
-arrival order.
+files holding ``seq bigint, line string``, also in subfolders. Files are split
+by size, and each task opens its file and reads its share of the row groups,
+returning Arrow batches. As a stream, the offset is the set of files consumed,
+so a restarted query continues with the files that it has not read, whatever
+their names.
 
 The connector yields raw lines; :func:`read_call_lines` turns them into typed
 calls with the JVM-side parser, so no parsing runs in Python.
@@ -30,19 +29,21 @@ def _filesystem(path: str):
     return fs.LocalFileSystem(), path
 
 
-def _list_files(path: str) -> list[str]:
-    """Parquet files of ``path`` in name order (the path itself if it is a file)."""
+def _list_files(path: str) -> dict[str, int]:
+    """Parquet files under ``path`` with their sizes (the path itself if it is a file)."""
     from pyarrow import fs
 
     filesystem, root = _filesystem(path)
     info = filesystem.get_file_info(root)
     if info.type == fs.FileType.File:
-        return [path]
-    entries = filesystem.get_file_info(fs.FileSelector(root, recursive=False))
-    names = sorted(e.base_name for e in entries
-                   if e.type == fs.FileType.File and e.base_name.endswith(".parquet")
-                   and not e.base_name.startswith((".", "_")))
-    return [f"{path.rstrip('/')}/{n}" for n in names]
+        return {path: info.size}
+    found = {}
+    for entry in filesystem.get_file_info(fs.FileSelector(root, recursive=True)):
+        name = entry.path[len(root):].lstrip("/")
+        hidden = any(part.startswith((".", "_")) for part in name.split("/"))
+        if entry.type == fs.FileType.File and name.endswith(".parquet") and not hidden:
+            found[f"{path.rstrip('/')}/{name}"] = entry.size
+    return dict(sorted(found.items()))
 
 
 def _open(path: str):
@@ -52,24 +53,29 @@ def _open(path: str):
     return pq.ParquetFile(filesystem.open_input_file(real))
 
 
-class _RowGroup(InputPartition):
-    def __init__(self, file: str, row_group: int):
-        super().__init__((file, row_group))
-        self.file = file
-        self.row_group = row_group
+# Bytes of a file that one task reads.
+SHARE_BYTES = 128 << 20
 
 
-def _row_group_partitions(files: list[str]) -> list[_RowGroup]:
-    parts = []
-    for f in files:
-        for rg in range(_open(f).num_row_groups):
-            parts.append(_RowGroup(f, rg))
-    return parts
+class _Share(InputPartition):
+    """Every ``of``-th row group of a file, from number ``first``."""
 
+    def __init__(self, file: str, first: int, of: int):
+        super().__init__((file, first, of))
+        self.file, self.first, self.of = file, first, of
 
-def _read_row_group(partition: _RowGroup):
-    table = _open(partition.file).read_row_group(partition.row_group, columns=["seq", "line"])
-    yield from table.to_batches()
+
+def _shares(files: dict[str, int]) -> list[_Share]:
+    counts = {file: size // SHARE_BYTES + 1 for file, size in files.items()}
+    return [_Share(file, first, count) for file, count in counts.items() for first in range(count)]
+
+
+def _read_share(share: _Share | None):
+    if share is None:  # an empty folder has no shares, and Spark then runs one empty task
+        return
+    file = _open(share.file)
+    for group in range(share.first, file.num_row_groups, share.of):
+        yield from file.read_row_group(group, columns=["seq", "line"]).to_batches()
 
 
 class _BatchReader(DataSourceReader):
@@ -77,10 +83,10 @@ class _BatchReader(DataSourceReader):
         self.path = path
 
     def partitions(self):
-        return _row_group_partitions(_list_files(self.path))
+        return _shares(_list_files(self.path))
 
     def read(self, partition):
-        yield from _read_row_group(partition)
+        yield from _read_share(partition)
 
 
 class _StreamReader(DataSourceStreamReader):
@@ -88,17 +94,17 @@ class _StreamReader(DataSourceStreamReader):
         self.path = path
 
     def initialOffset(self) -> dict:
-        return {"files": 0}
+        return {"files": []}
 
     def latestOffset(self) -> dict:
-        return {"files": len(_list_files(self.path))}
+        return {"files": list(_list_files(self.path))}
 
     def partitions(self, start: dict, end: dict):
-        files = _list_files(self.path)[start["files"]:end["files"]]
-        return _row_group_partitions(files)
+        new = set(end["files"]) - set(start["files"])
+        return _shares({file: size for file, size in _list_files(self.path).items() if file in new})
 
     def read(self, partition):
-        yield from _read_row_group(partition)
+        yield from _read_share(partition)
 
     def commit(self, end: dict) -> None:
         return None

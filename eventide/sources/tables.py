@@ -22,6 +22,9 @@ SCHEMAS = {
     "pair_feed": "seq bigint, key string, value int",
 }
 
+# Input of one micro-batch of a file stream.
+BYTES_PER_TRIGGER = 64 << 30
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -35,14 +38,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def stream_files(spark: SparkSession, path: str, schema: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_files(spark: SparkSession, path: str, schema: str, files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files at ``path`` as a stream (Spark's replayable file source).
 
+    A micro-batch takes as many files as :data:`BYTES_PER_TRIGGER` allows, so
+    many small files do not make many batches; ``files_per_trigger`` sets a
+    number of files instead.
+
     ``path`` may be a folder, whose files are read in arrival order and picked
     up as they appear, or a single file, which is streamed from its folder
     with a file-name filter.
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_TRIGGER)
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -51,6 +62,6 @@ def stream_files(spark: SparkSession, path: str, schema: str, files_per_trigger:
     return reader.parquet(path)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` as a stream of its files."""
     return stream_files(spark, table_path(data_dir, name), SCHEMAS[name], files_per_trigger)

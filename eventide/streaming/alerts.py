@@ -56,12 +56,13 @@ def _login_matcher(steps: int, within_s: int):
                     and window[-1][0] - window[0][0] < within_s:
                 rows.append(window)
         kept = run[-(steps - 1):] if steps > 1 else []
-        if kept and wm > 0 and wm // 1000 - kept[0][0] >= within_s:
+        # the newest event can still start a match after the older ones are too old
+        if kept and wm > 0 and wm // 1000 - kept[-1][0] >= within_s:
             kept = []
         if pending or kept:
             state.update(([e[0] for e in pending], [e[1] for e in pending], [e[2] for e in pending],
                           [e[0] for e in kept], [e[1] for e in kept], [e[2] for e in kept]))
-            marks = [e[0] * 1000 for e in pending] + [(kept[0][0] + within_s) * 1000] if kept else \
+            marks = [e[0] * 1000 for e in pending] + [(kept[-1][0] + within_s) * 1000] if kept else \
                 [e[0] * 1000 for e in pending]
             state.setTimeoutTimestamp(max(min(marks), max(wm, 0)))
         else:

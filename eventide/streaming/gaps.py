@@ -19,11 +19,8 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 GAP_OUT = "seq bigint, call_out string, gap bigint"
 
 
-def _gap_fn(first_only: bool, idle_timeout_ms: int | None):
+def _gap_fn(first_only: bool):
     def apply(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
         stored = state.get[0] if state.exists else None
         rows = pd.concat(list(batches)).sort_values("seq")
         seqs, gaps = [], []
@@ -42,24 +39,22 @@ def _gap_fn(first_only: bool, idle_timeout_ms: int | None):
                 stored = t
         if stored is not None:
             state.update((stored,))
-            if idle_timeout_ms:
-                state.setTimeoutDuration(idle_timeout_ms)
         if seqs:
             yield pd.DataFrame({"seq": seqs, "call_out": [key[0]] * len(seqs), "gap": gaps})
     return apply
 
 
-def _run(calls: DataFrame, first_only: bool, idle_timeout_ms: int | None) -> DataFrame:
-    timeout = GroupStateTimeout.ProcessingTimeTimeout if idle_timeout_ms else GroupStateTimeout.NoTimeout
+def _run(calls: DataFrame, first_only: bool) -> DataFrame:
     return (calls.select("seq", "call_out", "call_time").groupBy("call_out")
-            .applyInPandasWithState(_gap_fn(first_only, idle_timeout_ms), GAP_OUT, "t bigint", "append", timeout))
+            .applyInPandasWithState(_gap_fn(first_only), GAP_OUT, "t bigint", "append",
+                                    GroupStateTimeout.NoTimeout))
 
 
-def stream_gap_since_first(calls: DataFrame, idle_timeout_ms: int | None = None) -> DataFrame:
+def stream_gap_since_first(calls: DataFrame) -> DataFrame:
     """Gap from each caller's first stored call time, per arriving call."""
-    return _run(calls, True, idle_timeout_ms)
+    return _run(calls, True)
 
 
-def stream_gap_since_previous(calls: DataFrame, idle_timeout_ms: int | None = None) -> DataFrame:
+def stream_gap_since_previous(calls: DataFrame) -> DataFrame:
     """Non-zero gap to each caller's previous call, per arriving call."""
-    return _run(calls, False, idle_timeout_ms)
+    return _run(calls, False)

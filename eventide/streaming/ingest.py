@@ -8,8 +8,11 @@ any number of stops and restarts the tables hold each valid line once.
 
 from __future__ import annotations
 
+from bisect import bisect_right
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.streaming import StreamingQuery
 
 from eventide.functions.calls import CALL_COLUMNS, parse_call_line
@@ -22,7 +25,7 @@ CALL_TABLE_SCHEMA = ("seq bigint, sid string, call_out string, call_in string, c
                      "call_time bigint, duration bigint, hour string")
 
 
-def feed_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
+def feed_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     """Raw call lines (``seq, line``) from Parquet files under ``path`` as a stream."""
     return stream_files(spark, path, SCHEMAS["call_feed"], files_per_trigger)
 
@@ -52,17 +55,50 @@ def read_call_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(CALL_TABLE_SCHEMA).parquet(table)
 
 
-def topic_line_stream(records: DataFrame, topic: str = "call-lines",
-                      duplicate_horizon: str = "1 hour") -> DataFrame:
+# Offsets whose state is kept together.
+OFFSET_BLOCK = 1 << 16
+
+
+def _first_deliveries(key, batches, state):
+    """Rows with offsets that were not seen before, which are kept as ranges."""
+    starts, ends = map(list, state.get) if state.exists else ([], [])
+    for rows in batches:
+        fresh = []
+        for offset in rows["offset"]:
+            at = bisect_right(starts, offset) - 1
+            new = at < 0 or ends[at] < offset
+            fresh.append(new)
+            if new:
+                joins_left = at >= 0 and ends[at] == offset - 1
+                joins_right = at + 1 < len(starts) and starts[at + 1] == offset + 1
+                if joins_left and joins_right:
+                    ends[at] = ends.pop(at + 1)
+                    starts.pop(at + 1)
+                elif joins_left:
+                    ends[at] = offset
+                elif joins_right:
+                    starts[at + 1] = offset
+                else:
+                    starts.insert(at + 1, offset)
+                    ends.insert(at + 1, offset)
+        yield rows.loc[fresh, ["partition", "offset", "value"]]
+    state.update(([int(s) for s in starts], [int(e) for e in ends]))
+
+
+def topic_line_stream(records: DataFrame, topic: str = "call-lines") -> DataFrame:
     """``partition, offset, line`` of one topic from a stream of topic records.
 
-    A record fetched again carries the same record time, so duplicates are
-    removed within a watermark on that time; state is bounded by the horizon.
+    A record fetched again has the same partition and offset. On a stream the
+    offsets seen are remembered as ranges, one small state per block of offsets,
+    so neither a lagging partition nor a late repeat loses or doubles a record.
     """
     rows = records.where(F.col("topic") == F.lit(topic))
     if rows.isStreaming:
-        rows = (rows.withWatermark("timestamp", duplicate_horizon)
-                .dropDuplicatesWithinWatermark(["topic", "partition", "offset"]))
+        rows = (rows.select("partition", "offset", "value", F.floor(F.col("offset") / OFFSET_BLOCK).alias("block"))
+                .groupBy("partition", "block")
+                .applyInPandasWithState(_first_deliveries, "partition int, offset bigint, value binary",
+                                        "starts array<bigint>, ends array<bigint>", "append",
+                                        GroupStateTimeout.NoTimeout))
     else:
         rows = rows.dropDuplicates(["topic", "partition", "offset"])
     return rows.select("partition", "offset", utf8_text(F.col("value")).alias("line"))
@@ -80,6 +116,6 @@ def start_topic_ingest(records: DataFrame, table: str, quarantine: str, checkpoi
     return [_start(good, table, f"{root}/table", once), _start(bad, quarantine, f"{root}/quarantine", once)]
 
 
-def topic_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
+def topic_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     """Recorded topic records (Kafka source schema) under ``path`` as a stream."""
     return stream_files(spark, path, SCHEMAS["topic_records"], files_per_trigger)

@@ -20,7 +20,7 @@ from eventide.functions.text import space_tokens
 from eventide.sources.tables import SCHEMAS, stream_files
 
 
-def line_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
+def line_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     """Text lines (``seq, line``) from Parquet files under ``path`` as a stream."""
     return stream_files(spark, path, SCHEMAS["text_lines"], files_per_trigger)
 
@@ -33,7 +33,7 @@ def stream_word_counts(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 def start_word_count(spark: SparkSession, source: str, checkpoint: str, sink: str,
                      once: bool = True, interval: str = "5 seconds",
-                     files_per_trigger: int = 1) -> StreamingQuery:
+                     files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the word count from ``source`` into ``sink`` with state at ``checkpoint``.
 
     ``once`` processes what is available and stops; otherwise the query runs
@@ -56,9 +56,7 @@ def latest_counts(spark: SparkSession, sink: str) -> DataFrame:
     return updates.groupBy("word").agg(F.max_by("count", "batch_id").alias("count"))
 
 
-def run_to_end(query: StreamingQuery, timeout_s: float = 600) -> None:
-    """Wait for an ``availableNow`` query to finish, then make sure it is stopped."""
-    query.awaitTermination(timeout_s)
-    query.stop()
-    if query.exception():
-        raise query.exception()
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait until an ``availableNow`` query has read all of its input, however long
+    that takes; a query that fails raises its error."""
+    query.awaitTermination()

@@ -72,12 +72,14 @@ def test_line_ingest_is_exactly_once_across_restarts(spark):
     assert sorted(r.seq for r in spark.read.parquet(quarantine).collect()) == [11, 14, 15]
 
 
-def test_connector_partitions_and_stream_restart(spark):
+def test_connector_partitions_and_stream_restart(spark, monkeypatch):
     import os
     root = tempfile.mkdtemp(prefix="conn-")
     src = f"{root}/in"
     os.makedirs(src)
     _write_lines(src, "part-0", LINES[:4], row_group_size=2)
+    # a file of one and a third shares is read by two tasks
+    monkeypatch.setattr(connector, "SHARE_BYTES", os.path.getsize(f"{src}/{os.listdir(src)[0]}") * 3 // 4)
     batch = connector.read_call_lines(spark, src)
     assert batch.rdd.getNumPartitions() == 2
     _write_lines(src, "part-1", LINES[4:], row_group_size=1)
