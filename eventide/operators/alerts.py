@@ -7,9 +7,10 @@ a failure arms ``t + horizon`` when idle and changes nothing when armed; any
 other outcome disarms silently. A deadline still armed after the key's last
 row fires too.
 
-The key's rows are cut into runs: the failures between two other outcomes,
-together with the outcome that ends them. Runs are independent, so they are
-the unit of parallelism; a key that holds a large share of the data is spread
+The key's rows are cut into runs: failures less than the horizon apart,
+together with the other outcome that ends them in time. The state is idle at
+the start of a run, so runs are independent and the unit of parallelism; a key
+that holds a large share of the data, even one that only ever fails, is spread
 over its runs instead of landing in one task. Run numbers come from a
 bucketed running count (:mod:`eventide.operators.running`), and each run's
 sorted rows are folded by a streaming ``mapInPandas`` step that keeps only
@@ -22,13 +23,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.functions.timeutil import floor_to
 from eventide.operators.running import running_sum
 
-# Default width of the time buckets that split a callee's rows (one minute).
-BUCKET_MS = 60_000
+# Default width of the time buckets that split a callee's rows (one hour).
+BUCKET_MS = 3_600_000
 
 
 def _fold_runs(horizon: int, key_col: str):
@@ -63,6 +65,24 @@ def _fold_runs(horizon: int, key_col: str):
     return fold
 
 
+def _run_rows(rows: DataFrame, key: str, horizon: int, width: int) -> DataFrame:
+    """The rows that matter to alerts, with ``__start`` = 1 where a run begins.
+
+    Only rows less than ``horizon`` earlier can matter to a row, so each time
+    bucket also gets the last rows of the one before and no row has to look
+    further. Other outcomes that end no run are left out.
+    """
+    bucket = floor_to(F.col("t"), width)
+    own = rows.withColumn("__b", bucket).withColumn("__copy", F.lit(False))
+    earlier = (rows.where(F.col("t") >= bucket + F.lit(width - horizon))
+               .withColumn("__b", bucket + F.lit(width)).withColumn("__copy", F.lit(True)))
+    previous = F.lag(F.struct("t", "is_fail")).over(Window.partitionBy(key, "__b").orderBy("t", "o"))
+    goes_on = F.coalesce(F.col("__prev.is_fail") & (F.col("t") - F.col("__prev.t") < F.lit(horizon)), F.lit(False))
+    return (own.unionByName(earlier).withColumn("__prev", previous)
+            .where(~F.col("__copy") & (F.col("is_fail") | goes_on))
+            .select(key, "t", "o", "is_fail", F.when(goes_on, 0).otherwise(1).alias("__start")))
+
+
 def failure_alerts(calls: DataFrame, horizon_ms: int = 8000, key: str = "call_in",
                    time_col: str = "call_time", order_col: str = "seq",
                    is_failure: Column | None = None, bucket_ms: int = BUCKET_MS) -> DataFrame:
@@ -71,9 +91,8 @@ def failure_alerts(calls: DataFrame, horizon_ms: int = 8000, key: str = "call_in
     rows = (calls.where(F.col(key).isNotNull())
             .select(key, F.col(time_col).alias("t"), F.col(order_col).alias("o"),
                     F.coalesce(fail, F.lit(False)).alias("is_fail")))
-    rows = rows.withColumn("__other", F.when(F.col("is_fail"), 0).otherwise(1))
-    numbered = running_sum(rows, [key], ["t", "o"], "__other", "__ends", bucket_ms)
-    numbered = numbered.withColumn("run_id", F.col("__ends") - F.col("__other"))
+    numbered = running_sum(_run_rows(rows, key, horizon_ms, max(bucket_ms, horizon_ms)),
+                           [key], ["t", "o"], "__start", "run_id", bucket_ms)
     staged = (numbered.select(key, "run_id", "t", "o", "is_fail")
               .repartition(key, "run_id").sortWithinPartitions(key, "run_id", "t", "o"))
     schema = f"{key} string, alert_time bigint"

@@ -7,7 +7,7 @@ The forecast blends two baselines computed from hourly call counts:
 * recent   - the mean count over the last ``recent_hours`` hours.
 
 ``forecast = weight * seasonal + (1 - weight) * recent``. The target hour
-is the hour after the station's last hour with calls. Rows with a zero call
+is the same for all stations: the hour after the last one in which any had calls. Rows with a zero call
 time (a broken clock) carry no time information and are left out.
 Everything is an aggregate over ``(station, hour)`` counts joined on the
 station, so work grows with stations times hours, never with calls.
@@ -15,7 +15,7 @@ station, so work grows with stations times hours, never with calls.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.timeutil import floor_to
@@ -30,12 +30,24 @@ def hourly_counts(calls: DataFrame) -> DataFrame:
     return rows.groupBy("sid", "hour").agg(F.count(F.lit(1)).alias("calls"))
 
 
+def dense_hourly_counts(calls: DataFrame) -> DataFrame:
+    """``sid, hour, calls`` for every hour from a station's first call to the last
+    hour with calls at any station, silent hours included as zero."""
+    counts = hourly_counts(calls)
+    end = counts.agg(F.max("hour")).scalar()
+    first = counts.groupBy("sid").agg(F.min("hour").alias("first")).withColumn("last", end)
+    grid = first.select("sid", F.explode(F.sequence("first", "last", F.lit(HOUR_MS))).alias("hour"))
+    found = counts.select(F.col("sid").alias("of"), F.col("hour").alias("at"), "calls")
+    return (grid.join(found, F.col("sid").eqNullSafe(F.col("of")) & (F.col("hour") == F.col("at")), "left")
+            .select("sid", "hour", F.coalesce("calls", F.lit(0)).alias("calls")))
+
+
 def next_hour_forecast(calls: DataFrame, days: int = 7, recent_hours: int = 3,
                        weight: float = 0.5) -> DataFrame:
     """``sid, forecast_hour, seasonal, recent, forecast_calls`` per station."""
     counts = hourly_counts(calls)
-    target = counts.groupBy("sid").agg((F.max("hour") + F.lit(HOUR_MS)).alias("forecast_hour"))
-    joined = counts.join(target, "sid")
+    end = counts.agg(F.max("hour")).scalar()
+    joined = counts.withColumn("forecast_hour", end + F.lit(HOUR_MS))
     back = F.col("forecast_hour") - F.col("hour")
     same_hour = (F.pmod(back, F.lit(DAY_MS)) == 0) & (back <= F.lit(days * DAY_MS))
     recent = back <= F.lit(recent_hours * HOUR_MS)
@@ -59,15 +71,9 @@ def backtest(calls: DataFrame, days: int = 7, recent_hours: int = 3, weight: flo
     forecast is made from the counts before that hour only and compared with
     the actual count (hours without calls count as zero). Returns ``sid,
     hours, mae_forecast, mae_last_hour`` where the last-hour baseline predicts
-    the previous hour's count. Hours are made dense per station with
-    ``sequence``, so work grows with stations times hours.
+    the previous hour's count. Work grows with stations times hours.
     """
-    from pyspark.sql import Window
-
-    counts = hourly_counts(calls)
-    span = counts.groupBy("sid").agg(F.min("hour").alias("first"), F.max("hour").alias("last"))
-    grid = span.select("sid", "first", F.explode(F.sequence("first", "last", F.lit(HOUR_MS))).alias("hour"))
-    dense = grid.join(counts, ["sid", "hour"], "left").withColumn("calls", F.coalesce("calls", F.lit(0)))
+    dense = dense_hourly_counts(calls).withColumn("first", F.min("hour").over(Window.partitionBy("sid")))
     w = Window.partitionBy("sid").orderBy("hour")
     same = [F.lag("calls", 24 * d).over(w) for d in range(1, days + 1)]
     have_days = F.least(F.lit(days), F.floor((F.col("hour") - F.col("first")) / F.lit(DAY_MS)))

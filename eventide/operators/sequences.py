@@ -77,14 +77,15 @@ def live_login_attacks(logins: DataFrame, delay_s: int = 60, within_s: int = 10,
     return consecutive_failures(on_time, 3, within_s, bucket_s)
 
 
-def failure_sessions(logins: DataFrame, gap_s: int = 60, width: int = 1 << 20) -> DataFrame:
+def failure_sessions(logins: DataFrame, gap_s: int = 60, width: int = 3600) -> DataFrame:
     """Sessions of failed logins per user: failures less than ``gap_s`` seconds
     apart (in (time, id) order over the user's failures) form one session.
 
     One row per session: ``user_name, session_start, session_end, failures``.
     Session starts come from the bucketed previous-row operator and session
-    numbers from the bucketed running count, so a user with a large share of
-    the events is spread over many tasks, unlike a per-user session window.
+    numbers from the bucketed running count. Buckets are ``width`` seconds wide
+    (an hour), so a user with a large share of the events is spread over many
+    tasks, unlike a per-user session window.
     """
     from eventide.operators.running import previous_value, running_sum
 

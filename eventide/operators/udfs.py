@@ -1,7 +1,7 @@
 """User functions on Spark's vectorized paths.
 
-* :func:`map_values` - a Python function applied to every value of some
-  columns, run over Arrow batches by a pandas UDF;
+* :func:`map_values` - a Python function over whole Arrow arrays of some
+  columns;
 * :func:`map_with_resource` - a function with per-task setup and teardown
   (for example a connection) and access to the task's identity;
 * :func:`aggregate_with_finisher` - a mergeable user aggregate
@@ -20,16 +20,22 @@ import pickle
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def map_values(fn: Callable, return_type: str, *cols: Column | str) -> Column:
-    """A column holding ``fn(v1, v2, ...)`` for every row's values of ``cols``."""
-    @F.pandas_udf(return_type)
-    def apply(*series: pd.Series) -> pd.Series:
-        return pd.Series([fn(*values) for values in zip(*series)])
+def map_values(fn: Callable[..., pa.Array], return_type: str, *cols: Column | str) -> Column:
+    """A column computed from ``cols`` by ``fn``, one Arrow batch at a time.
+
+    ``fn`` takes one Arrow array per column and returns an array of the same
+    length, for example with :mod:`pyarrow.compute`. Nulls stay nulls and large
+    integers stay exact.
+    """
+    @F.arrow_udf(return_type)
+    def apply(*arrays: pa.Array) -> pa.Array:
+        return fn(*arrays)
 
     return apply(*[F.col(c) if isinstance(c, str) else c for c in cols])
 

@@ -9,6 +9,8 @@ from eventide.functions.calls import CALL_COLUMNS, is_success
 from eventide.functions.timeutil import utc_text
 from eventide.operators import aggregates, alerts, approx, dedup, gaps, lateness, routing, summaries
 from eventide.operators.watermark import replayed_watermarks
+from eventide.session import work_dir
+from eventide.sinks import files
 from eventide.sources.tables import read_table
 
 CALL_FIELDS = ["seq", *CALL_COLUMNS]
@@ -19,10 +21,16 @@ def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def side_output_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Successful calls to the ``main`` route, all others to ``not_success``."""
-    calls = _calls(spark, data_dir).select(*CALL_FIELDS)
-    routed = routing.route_by_success(calls)
-    return routed.select("seq", "route", *CALL_COLUMNS)
+    """Successful calls to the ``main`` route, all others to ``not_success``.
+
+    One pass writes both outputs; the result is what readers of the two see.
+    """
+    routed = routing.route_by_success(_calls(spark, data_dir).select(*CALL_FIELDS))
+    path = work_dir(spark, "call-routes")
+    files.write_routes(routed, path)
+    main, other = (files.read_route(spark, path, route, schema=routed.schema).withColumn("route", F.lit(route))
+                   for route in (routing.MAIN, routing.NOT_SUCCESS))
+    return main.unionByName(other).select("seq", "route", *CALL_COLUMNS)
 
 
 # Branch rules of the split/select job: tag name -> predicate.

@@ -5,13 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.operators import enrich
-from eventide.sources.tables import read_table
+from eventide.session import work_dir
+from eventide.sources.tables import read_table, stream_table
+from eventide.streaming.names import start_named_calls
+from eventide.streaming.word_count import run_to_end
 
 
 def lookup_caller_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Successful calls with listed numbers replaced by subscriber names."""
-    calls = read_table(spark, data_dir, "call_log")
-    return enrich.replace_numbers_by_names(calls, read_table(spark, data_dir, "phone_book"))
+    """Successful calls with listed numbers replaced by subscriber names.
+
+    The calls are streamed, and every micro-batch reads the directory afresh.
+    """
+    root = work_dir(spark, "named-calls")
+    run_to_end(start_named_calls(
+        stream_table(spark, data_dir, "call_log"), lambda: read_table(spark, data_dir, "phone_book"),
+        lambda named, _: named.write.mode("append").parquet(f"{root}/calls"), f"{root}/checkpoint"))
+    return spark.read.parquet(f"{root}/calls")
 
 
 def enriched_call_detail(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,21 +12,19 @@ from eventide.plans.text import TOKENS_CTE
 from eventide.session import work_dir
 from eventide.sinks import files, hash_store, jdbc, merge, topics
 from eventide.sources import connector
-from eventide.sources.csv_table import register_csv_table, schema_text
+from eventide.sources.csv_table import register_csv_table
 from eventide.sources.tables import read_table, table_path
 
-log = logging.getLogger(__name__)
-
 
 def csv_call_table(spark: SparkSession, data_dir: str, name: str = "station_csv") -> DataFrame:
     """Write the calls as a headerless CSV, register it under ``name`` with the
-    declared schema, log the schema and return the scan."""
+    declared schema, print the schema and return the scan."""
     path = work_dir(spark, "csv-calls")
     calls = read_table(spark, data_dir, "call_log").select(*CALL_COLUMNS)
     (calls.write.option("header", "false").option("ignoreLeadingWhiteSpace", "false")
      .option("ignoreTrailingWhiteSpace", "false").option("encoding", "UTF-8").csv(path))
     table = register_csv_table(spark, path, name)
-    log.info("schema of %s:\n%s", name, schema_text(table))
+    table.printSchema()
     return table
 
 

@@ -21,6 +21,11 @@ def station_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.next_hour_forecast(read_table(spark, data_dir, "call_log"))
 
 
+def station_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls per station and UTC hour without gaps, the input of capacity planning."""
+    return forecast.dense_hourly_counts(read_table(spark, data_dir, "call_log"))
+
+
 def arrival_window_process(spark: SparkSession, data_dir: str, size: str = "5 seconds") -> DataFrame:
     """Each station's 5 s arrival windows handed whole to a function that
     returns their number of calls."""
@@ -41,13 +46,22 @@ def station_load_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFr
 
 
 
+# Calls per station for every hour (epoch ms) from its first call to the last hour of all.
+HOURLY_LOAD_SQL = """
+WITH c AS (SELECT sid, call_time - call_time % 3600000 AS hour, count(*) AS calls
+           FROM call_log WHERE call_time > 0 GROUP BY ALL),
+g AS (SELECT sid, unnest(generate_series(min(hour), (SELECT max(hour) FROM c), 3600000)) AS hour FROM c GROUP BY sid)
+SELECT g.sid, g.hour, coalesce(c.calls, 0) AS calls
+FROM g LEFT JOIN c ON g.sid IS NOT DISTINCT FROM c.sid AND g.hour = c.hour
+"""
+
 # Held-out error of the next-hour forecast per station, and of a last-hour baseline.
 FORECAST_BACKTEST_SQL = """
 WITH c AS (SELECT sid, call_time - call_time % 3600000 AS hour, count(*) AS calls
            FROM call_log WHERE call_time > 0 GROUP BY ALL),
-sp AS (SELECT sid, min(hour) AS f, max(hour) AS l FROM c GROUP BY sid),
+sp AS (SELECT sid, min(hour) AS f, (SELECT max(hour) FROM c) AS l FROM c GROUP BY sid),
 g AS (SELECT sid, f, unnest(generate_series(f, l, 3600000)) AS hour FROM sp),
-d AS (SELECT g.sid, g.f, g.hour, coalesce(c.calls, 0) AS calls FROM g LEFT JOIN c USING (sid, hour)),
+d AS (SELECT g.sid, g.f, g.hour, coalesce(c.calls, 0) AS calls FROM g LEFT JOIN c ON g.sid IS NOT DISTINCT FROM c.sid AND g.hour = c.hour),
 s AS (SELECT sid, calls, least(7, floor((hour - f) / 86400000)) AS have_days,
              coalesce(lag(calls, 24) OVER w, 0) + coalesce(lag(calls, 48) OVER w, 0) + coalesce(lag(calls, 72) OVER w, 0) + coalesce(lag(calls, 96) OVER w, 0) + coalesce(lag(calls, 120) OVER w, 0) + coalesce(lag(calls, 144) OVER w, 0) + coalesce(lag(calls, 168) OVER w, 0) AS s_sum,
              (coalesce(lag(calls, 1) OVER w, 0) + coalesce(lag(calls, 2) OVER w, 0)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from eventide.functions.calls import CALL_COLUMNS
 from eventide.functions.timeutil import utc_hour_bucket
@@ -50,6 +51,12 @@ def write_routes(routed: DataFrame, path: str, route_col: str = "route") -> None
     routed.write.mode("append").partitionBy(route_col).parquet(path)
 
 
-def read_route(spark: SparkSession, path: str, route: str, route_col: str = "route") -> DataFrame:
-    """Read back one route's output folder."""
-    return spark.read.parquet(f"{path.rstrip('/')}/{route_col}={route}")
+def read_route(spark: SparkSession, path: str, route: str, route_col: str = "route",
+               schema: StructType | None = None) -> DataFrame:
+    """Read back one route's output folder.
+
+    With the ``schema`` of the routed rows, a route that got none reads as empty.
+    """
+    if schema is None:
+        return spark.read.parquet(f"{path.rstrip('/')}/{route_col}={route}")
+    return spark.read.schema(schema).parquet(path).where(F.col(route_col) == route).drop(route_col)

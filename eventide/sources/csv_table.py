@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Declared schema of a six-column call CSV under generic field names.
 CALL_CSV_SCHEMA = "f1 string, f2 string, f3 string, f4 string, f5 bigint, f6 bigint"
 
+# What the reader gives for a quoted empty field, to tell it from a null.
+_QUOTED_EMPTY = "\x00empty\x00"
+
 
 def register_csv_table(spark: SparkSession, path: str, name: str,
                        schema: str = CALL_CSV_SCHEMA) -> DataFrame:
@@ -14,17 +19,15 @@ def register_csv_table(spark: SparkSession, path: str, name: str,
 
     The schema is declared, never inferred, and a line that does not fit it
     fails the job (``FAILFAST``) instead of being skipped or nulled. Text is
-    read as written: no trimming of values, UTF-8.
+    read as written: no trimming of values, UTF-8, a field without characters
+    is null and a quoted empty one is the empty text.
     """
     df = (spark.read.schema(schema)
           .option("header", "false").option("mode", "FAILFAST").option("encoding", "UTF-8")
           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-          .option("nullValue", "").option("emptyValue", "")
+          .option("nullValue", "").option("emptyValue", _QUOTED_EMPTY)
           .csv(path))
-    df.createOrReplaceTempView(name)
+    fields = [F.when(F.col(f.name) == _QUOTED_EMPTY, "").otherwise(F.col(f.name)).alias(f.name)
+              if isinstance(f.dataType, StringType) else F.col(f.name) for f in df.schema]
+    df.select(*fields).createOrReplaceTempView(name)
     return spark.table(name)
-
-
-def schema_text(df: DataFrame) -> str:
-    """The schema as the tree ``printSchema`` shows."""
-    return df._jdf.schema().treeString()

@@ -41,6 +41,11 @@ def _processor(size: int, slide: int, lateness: int, poll_ms: int):
             starts, counts, fired = state.get
             windows = {int(s): [int(c), bool(f)] for s, c, f in zip(starts, counts, fired)}
         out = []
+        # windows that are due fire first, so late rows never count as on time
+        for start, entry in sorted(windows.items()):
+            if wm is not None and not entry[1] and wm >= start + size - 1:
+                out.append((start, "on_time", None, entry[0]))
+                entry[1] = True
         frames = [b for b in batches if len(b)]
         if frames:
             rows = pd.concat(frames).sort_values("seq")
@@ -54,18 +59,13 @@ def _processor(size: int, slide: int, lateness: int, poll_ms: int):
                         windows.setdefault(start, [0, False])[0] += 1
                         expired_all = False
                     elif wm < last + lateness:
-                        entry = windows.setdefault(start, [0, False])
+                        entry = windows.setdefault(start, [0, True])
                         entry[0] += 1
                         out.append((start, "refire", seq, entry[0]))
                         expired_all = False
                 if expired_all:
                     out.append((None, "late", seq, None))
         if wm is not None:
-            for start, entry in sorted(windows.items()):
-                if not entry[1] and wm >= start + size - 1:
-                    if entry[0] > 0:
-                        out.append((start, "on_time", None, entry[0]))
-                    entry[1] = True
             windows = {s: e for s, e in windows.items() if wm < s + size - 1 + lateness}
         if windows:
             ordered = sorted(windows.items())

@@ -74,6 +74,7 @@ OUTPUT_CASES = [
     (reports.arrival_window_process, windows.ARRIVAL_TUMBLING_COUNT_SQL),
     (calls.callee_failure_runs, calls.FAILURE_RUNS_SQL),
     (logins.login_failure_sessions, logins.FAILURE_SESSIONS_SQL),
+    (reports.station_hourly_load, reports.HOURLY_LOAD_SQL),
     (reports.station_load_forecast_backtest, reports.FORECAST_BACKTEST_SQL),
 ]
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 import pandas as pd
+import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
 from eventide.operators.udfs import aggregate_with_finisher, map_values, map_with_resource
@@ -14,10 +15,10 @@ from eventide.streaming.word_count import run_to_end
 
 
 def test_map_values_matches_column_expression(spark):
-    df = spark.createDataFrame([(1, 10), (2, None), (3, 7)], "seq bigint, d bigint")
-    got = df.select("seq", map_values(lambda s, d: None if d is None else s * 1000 + d, "bigint", "seq", "d")
+    df = spark.createDataFrame([(1, 10), (2, None), (3, 9007199254740993)], "seq bigint, d bigint").coalesce(1)
+    got = df.select("seq", map_values(lambda s, d: pc.add(s, d), "bigint", "seq", "d")
                     .alias("v")).orderBy("seq").collect()
-    assert [r.v for r in got] == [1010, None, 3007]
+    assert [r.v for r in got] == [11, None, 9007199254740996]
 
 
 def test_map_with_resource_opens_and_closes_once_per_task(spark):
