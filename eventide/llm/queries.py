@@ -13,8 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import (byte_tokens, fingerprints, labelled_samples, licenses, near_duplicates, packing, personal_data,
-                          quality, repeated_passages, similar_vectors, toxicity)
+from eventide.llm import (byte_tokens, exact_duplicates, fingerprints, labelled_samples, licenses, near_duplicates,
+                          packing, personal_data, quality, repeated_passages, similar_vectors, toxicity, whitening)
 from eventide.sources.tables import read_table
 
 
@@ -88,3 +88,13 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What removing passages of 100 bytes that occur earlier does to each document."""
     return repeated_passages.removal_digests(read_table(spark, data_dir, "documents"), 100)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the four leading components, with unit variance."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings"))
+
+
+def equal_text_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document stands for each group with the same text but for white space."""
+    return exact_duplicates.group_equal_texts(read_table(spark, data_dir, "documents"))
