@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.timeutil import floor_to
-from eventide.operators.running import running_sum
+from eventide.operators.running import max_before, running_sum
 
 # Default width of the time buckets that split a callee's rows (one hour).
 BUCKET_MS = 3_600_000
@@ -108,6 +108,17 @@ def live_failure_alerts(calls: DataFrame, delay_ms: int = 3000, horizon_ms: int
     return failure_alerts(drop_behind_watermark(rows, delay_ms, "call_time", "seq"), horizon_ms)
 
 
+def _numbered_runs(calls: DataFrame, key: str, time_col: str, order_col: str, columns: list[str],
+                   bucket_ms: int) -> DataFrame:
+    """Rows with the number of their run of failures in ``run_id``; the outcome that ends a run has its number too."""
+    fail = F.coalesce(F.col("call_type") == F.lit("fail"), F.lit(False))
+    rows = (calls.where(F.col(key).isNotNull())
+            .select(key, F.col(time_col).alias("t"), F.col(order_col).alias("o"), *columns,
+                    fail.alias("is_fail"), F.when(fail, 0).otherwise(1).alias("__other")))
+    numbered = running_sum(rows, [key], ["t", "o"], "__other", "__ends", bucket_ms)
+    return numbered.withColumn("run_id", F.col("__ends") - F.col("__other"))
+
+
 def failure_runs(calls: DataFrame, key: str = "call_in", time_col: str = "call_time",
                  order_col: str = "seq", bucket_ms: int = BUCKET_MS) -> DataFrame:
     """Runs of consecutive failed calls per key, in (time, order) order.
@@ -118,13 +129,7 @@ def failure_runs(calls: DataFrame, key: str = "call_in", time_col: str = "call_t
     bucketed running count and summarized by a mergeable aggregate, so a busy
     key is spread over many tasks.
     """
-    fail = F.coalesce(F.col("call_type") == F.lit("fail"), F.lit(False))
-    rows = (calls.where(F.col(key).isNotNull())
-            .select(key, F.col(time_col).alias("t"), F.col(order_col).alias("o"), "call_type",
-                    fail.alias("is_fail"), F.when(fail, 0).otherwise(1).alias("__other")))
-    numbered = running_sum(rows, [key], ["t", "o"], "__other", "__ends", bucket_ms)
-    numbered = numbered.withColumn("run_id", F.col("__ends") - F.col("__other"))
-    agg = numbered.groupBy(key, "run_id").agg(
+    agg = _numbered_runs(calls, key, time_col, order_col, ["call_type"], bucket_ms).groupBy(key, "run_id").agg(
         F.count_if("is_fail").alias("failures"),
         F.min(F.when(F.col("is_fail"), F.col("t"))).alias("run_start"),
         F.max(F.when(F.col("is_fail"), F.col("t"))).alias("run_end"),
@@ -132,3 +137,24 @@ def failure_runs(calls: DataFrame, key: str = "call_in", time_col: str = "call_t
                  F.when(~F.col("is_fail"), F.struct("t", "o"))).alias("__end"))
     return (agg.where(F.col("failures") > 0)
             .select(key, "run_start", "run_end", "failures", F.col("__end.v").alias("ended_by")))
+
+
+def alert_latency(calls: DataFrame, horizon_ms: int = 8000, key: str = "call_in", bucket_ms: int = BUCKET_MS) -> DataFrame:
+    """How long after the first failure of its run each alert of :func:`failure_alerts` came.
+
+    ``key, alert_time``, ``sid`` and ``first_failure`` (time) of the first row
+    of the run, and ``latency_ms`` between the two. A run ends only at another
+    outcome, so it may alert several times. The run of an alert is the last one
+    that began by the time of the row that armed it, ``horizon_ms`` earlier: of
+    several runs at that instant, all but the last ended unalerted.
+    """
+    runs = _numbered_runs(calls, key, "call_time", "seq", ["sid"], bucket_ms).where("is_fail")
+    begun = (runs.groupBy(key, "run_id").agg(F.min(F.struct("t", "o", "sid")).alias("begun"))
+             .select(key, F.col("begun.t").alias("t"), F.lit(0).alias("alert"), "begun"))
+    armed = failure_alerts(calls, horizon_ms, key, bucket_ms=bucket_ms).select(
+        key, (F.col("alert_time") - horizon_ms).alias("t"), F.lit(1).alias("alert"))
+    traced = max_before(begun.unionByName(armed, allowMissingColumns=True), [key], ["t", "alert"], "begun", "run", bucket_ms)
+    alert_time = F.col("t") + horizon_ms
+    return traced.where("alert = 1").select(
+        key, alert_time.alias("alert_time"), "run.sid", F.col("run.t").alias("first_failure"),
+        (alert_time - F.col("run.t")).alias("latency_ms"))

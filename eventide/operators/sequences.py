@@ -100,3 +100,27 @@ def failure_sessions(logins: DataFrame, gap_s: int = 60, width: int = 3600) -> D
             .agg(F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
                  F.count(F.lit(1)).alias("failures"))
             .select("user_name", "session_start", "session_end", "failures"))
+
+
+def break_ins(logins: DataFrame, count: int = 3, within_s: int = 10, width: int = 3600) -> DataFrame:
+    """Successful logins straight after ``count`` or more failures, the last of them within ``within_s`` seconds.
+
+    One row per break-in: ``id, user_name, event_time`` of the success, the
+    number of ``failures`` in the whole unbroken row before it, and the time of
+    the ``first_failure``. Any event other than a failure ends a row. Rows get
+    numbers from the bucketed running count, so an attack that lasts for days is
+    spread over many tasks, and its failures are combined before they move.
+    """
+    from eventide.operators.running import running_sum
+
+    fail = F.coalesce(F.col("event_type") == F.lit("fail"), F.lit(False))
+    events = (logins.dropDuplicates(["id"]).where(F.col("user_name").isNotNull())
+              .select("id", "user_name", "event_time", "event_type", F.when(fail, 0).otherwise(1).alias("ends")))
+    numbered = running_sum(events, ["user_name"], ["event_time", "id"], "ends", "row", width)
+    entered = numbered.where(F.col("event_type") == F.lit("success")).select(
+        "id", "user_name", "event_time", (F.col("row") - 1).alias("row"))
+    failed = numbered.where("ends = 0").select("user_name", "row", F.col("event_time").alias("failed_at"))
+    recent = F.col("event_time") - F.col("failed_at") < F.lit(within_s)
+    return (entered.join(failed, ["user_name", "row"]).groupBy("id", "user_name", "event_time")
+            .agg(F.count("*").alias("failures"), F.min("failed_at").alias("first_failure"), F.count_if(recent).alias("recent"))
+            .where(F.col("recent") >= count).drop("recent"))

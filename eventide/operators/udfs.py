@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def map_values(fn: Callable[..., pa.Array], return_type: str, *cols: Column | str) -> Column:
@@ -60,6 +61,22 @@ def map_with_resource(df: DataFrame, open_resource: Callable[[int, int], object]
     return df.mapInPandas(run, schema)
 
 
+def map_arrow_with_resource(df: DataFrame, open_resource: Callable[[int, int], object],
+                            map_batch: Callable[[object, pa.RecordBatch], pa.RecordBatch],
+                            close_resource: Callable[[object], None], schema: StructType | str) -> DataFrame:
+    """:func:`map_with_resource` on Arrow batches, which keep nulls and large integers as they are."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ctx = TaskContext.get()
+        resource = open_resource(ctx.partitionId(), ctx.attemptNumber())
+        try:
+            for batch in batches:
+                yield map_batch(resource, batch)
+        finally:
+            close_resource(resource)
+
+    return df.mapInArrow(run, schema)
+
+
 def aggregate_with_finisher(df: DataFrame, keys: Sequence[str], create: Callable[[], object],
                             add: Callable[[object, dict], object], merge: Callable[[object, object], object],
                             finish: Callable[[tuple, object], object], result_type: str,

@@ -141,6 +141,11 @@ def gap_since_previous_call(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.gap_since_previous(_calls(spark, data_dir))
 
 
+def callee_alert_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time from the first failure of a run to each of its alerts, to tune the alert horizon."""
+    return alerts.alert_latency(_calls(spark, data_dir))
+
+
 def failure_alerts(spark: SparkSession, data_dir: str, horizon_ms: int = 8000) -> DataFrame:
     """Alerts for callees with a failure and no other outcome within the horizon."""
     return alerts.failure_alerts(_calls(spark, data_dir), horizon_ms)

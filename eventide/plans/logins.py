@@ -18,6 +18,11 @@ def login_failures_per_user_hour(spark: SparkSession, data_dir: str) -> DataFram
     return summaries.login_failures_per_user_hour(read_table(spark, data_dir, "login_events"))
 
 
+def login_break_ins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successful logins straight after a burst of failures: accounts that an attack may have opened."""
+    return sequences.break_ins(read_table(spark, data_dir, "login_events"))
+
+
 # Three adjacent exact failures per user within 10 s (events deduplicated by id).
 THREE_FAILURES_WITHIN_10S_SQL = """
 WITH e AS (SELECT DISTINCT * FROM login_events WHERE user_name IS NOT NULL),
@@ -73,3 +78,15 @@ s AS (SELECT *, sum(CASE WHEN prev IS NULL OR event_time - prev >= 60 THEN 1 ELS
 SELECT user_name, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS failures
 FROM s GROUP BY user_name, sess
 """
+
+# Successes after three failures within 10 s, with the whole row of failures before them.
+BREAK_INS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM login_events WHERE user_name IS NOT NULL),
+s AS (SELECT *, coalesce(event_type = 'fail', false) AS failed, lag(event_time, 3) OVER w AS third,
+             count_if(NOT coalesce(event_type = 'fail', false)) OVER (w ROWS UNBOUNDED PRECEDING) AS ends
+      FROM e WINDOW w AS (PARTITION BY user_name ORDER BY event_time, id)),
+f AS (SELECT user_name, ends, count(*) AS failures, min(event_time) AS first_failure FROM s WHERE failed GROUP BY ALL)
+SELECT s.id, s.user_name, s.event_time, f.failures, f.first_failure
+FROM s JOIN f ON s.user_name = f.user_name AND s.ends - 1 = f.ends
+WHERE s.event_type = 'success' AND f.failures >= 3 AND s.event_time - s.third < 10
+"""

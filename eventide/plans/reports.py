@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.operators import alerts, forecast, reports, sequences, windows
+from eventide.operators import alerts, forecast, reports, sequences, traffic, windows
+from eventide.plans.subscribers import CONNECTED_CALLS_CTE
 from eventide.sources.tables import read_table
 
 
@@ -45,6 +46,10 @@ def station_load_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFr
     return forecast.backtest(read_table(spark, data_dir, "call_log"))
 
 
+def station_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic per station and hour in erlangs, and its peak of calls at once, to size channels."""
+    return traffic.hourly_traffic(read_table(spark, data_dir, "call_log"))
+
 
 # Calls per station for every hour (epoch ms) from its first call to the last hour of all.
 HOURLY_LOAD_SQL = """
@@ -72,3 +77,15 @@ SELECT sid, count(*) AS hours, avg(abs(0.5 * s_sum / have_days + 0.5 * recent -
        avg(abs(last_hour - calls)) AS mae_last_hour
 FROM s WHERE have_days >= 1 GROUP BY sid
 """
+
+# Busy time per station and hour, and the most calls at once at the hour's start or at a call's.
+HOURLY_TRAFFIC_SQL = f"""
+WITH {CONNECTED_CALLS_CTE},
+h AS (SELECT *, unnest(range(call_time - ((call_time % 3600000) + 3600000) % 3600000, ends, 3600000)) AS hour FROM c),
+b AS (SELECT sid, hour, sum(least(ends, hour + 3600000) - greatest(call_time, hour)) AS busy_ms FROM h GROUP BY ALL),
+i AS (SELECT DISTINCT sid, hour, greatest(call_time, hour) AS at FROM h),
+n AS (SELECT i.sid, i.hour, i.at, count(*) AS calls FROM i JOIN h ON h.sid = i.sid AND h.hour = i.hour
+        AND h.call_time <= i.at AND h.ends > i.at GROUP BY ALL),
+p AS (SELECT sid, hour, max(calls) AS peak_calls FROM n GROUP BY ALL)
+SELECT sid, hour, CAST(busy_ms AS BIGINT) AS busy_ms, busy_ms / 3600000.0 AS erlangs, peak_calls FROM b JOIN p USING (sid, hour)
+"""

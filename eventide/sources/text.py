@@ -13,6 +13,18 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 
+def read_text_files(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of text files with the file that each comes from: ``file``, ``line``.
+
+    ``file`` is the value of folders named ``file=<value>`` where there are
+    such, so that a large file may be written in parts, and else the file's path.
+    """
+    lines = spark.read.text(path)
+    if "file" not in lines.columns:
+        lines = lines.withColumn("file", F.col("_metadata.file_path"))
+    return lines.select("file", F.col("value").alias("line"))
+
+
 def stream_text_lines(spark: SparkSession, path: str | None = None, fmt: str = "text",
                       options: Mapping[str, str] | None = None) -> DataFrame:
     """An unbounded stream of lines as ``line``.

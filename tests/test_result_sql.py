@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from eventide.plans import calls, enrich, ingest, logins, outputs, reports, streams, text, windows
+from eventide.plans import calls, enrich, ingest, logins, outputs, reports, streams, subscribers, text, windows
 from tests.compare import assert_matches_sql
 
 CASES = [
@@ -76,6 +76,10 @@ OUTPUT_CASES = [
     (logins.login_failure_sessions, logins.FAILURE_SESSIONS_SQL),
     (reports.station_hourly_load, reports.HOURLY_LOAD_SQL),
     (reports.station_load_forecast_backtest, reports.FORECAST_BACKTEST_SQL),
+    (reports.station_hourly_traffic, reports.HOURLY_TRAFFIC_SQL),
+    (subscribers.overlapping_caller_calls, subscribers.OVERLAPPING_CALLS_SQL),
+    (subscribers.clean_call_table, subscribers.LABELLED_CALLS_SQL),
+    (logins.login_break_ins, logins.BREAK_INS_SQL),
 ]
 
 
