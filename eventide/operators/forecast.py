@@ -26,17 +26,22 @@ DAY_MS = 24 * HOUR_MS
 
 def hourly_counts(calls: DataFrame) -> DataFrame:
     """Calls per station and UTC hour (epoch ms), broken clocks left out."""
-    rows = calls.where(F.col("call_time") > 0).select("sid", floor_to(F.col("call_time"), HOUR_MS).alias("hour"))
+    rows = calls.where(F.col("call_time") != 0).select("sid", floor_to(F.col("call_time"), HOUR_MS).alias("hour"))
     return rows.groupBy("sid", "hour").agg(F.count(F.lit(1)).alias("calls"))
 
 
 def dense_hourly_counts(calls: DataFrame) -> DataFrame:
-    """``sid, hour, calls`` for every hour from a station's first call to the last
-    hour with calls at any station, silent hours included as zero."""
+    """``sid, hour, calls`` for every station and every hour from the first to the
+    last with calls at any station, silent hours included as zero."""
     counts = hourly_counts(calls)
-    end = counts.agg(F.max("hour")).scalar()
-    first = counts.groupBy("sid").agg(F.min("hour").alias("first")).withColumn("last", end)
-    grid = first.select("sid", F.explode(F.sequence("first", "last", F.lit(HOUR_MS))).alias("hour"))
+    span = calls.select("sid").distinct().withColumn("first", counts.agg(F.min("hour")).scalar())
+    return _on_grid(counts, span)
+
+
+def _on_grid(counts: DataFrame, span: DataFrame) -> DataFrame:
+    """``counts`` with zeros for the hours between each station's ``first`` in ``span`` and the last of all."""
+    last = counts.agg(F.max("hour")).scalar()
+    grid = span.withColumn("last", last).select("sid", F.explode(F.sequence("first", "last", F.lit(HOUR_MS))).alias("hour"))
     found = counts.select(F.col("sid").alias("of"), F.col("hour").alias("at"), "calls")
     return (grid.join(found, F.col("sid").eqNullSafe(F.col("of")) & (F.col("hour") == F.col("at")), "left")
             .select("sid", "hour", F.coalesce("calls", F.lit(0)).alias("calls")))
@@ -73,7 +78,9 @@ def backtest(calls: DataFrame, days: int = 7, recent_hours: int = 3, weight: flo
     hours, mae_forecast, mae_last_hour`` where the last-hour baseline predicts
     the previous hour's count. Work grows with stations times hours.
     """
-    dense = dense_hourly_counts(calls).withColumn("first", F.min("hour").over(Window.partitionBy("sid")))
+    counts = hourly_counts(calls)
+    dense = _on_grid(counts, counts.groupBy("sid").agg(F.min("hour").alias("first")))
+    dense = dense.withColumn("first", F.min("hour").over(Window.partitionBy("sid")))
     w = Window.partitionBy("sid").orderBy("hour")
     same = [F.lag("calls", 24 * d).over(w) for d in range(1, days + 1)]
     have_days = F.least(F.lit(days), F.floor((F.col("hour") - F.col("first")) / F.lit(DAY_MS)))

@@ -12,6 +12,9 @@ from eventide.operators.watermark import replayed_watermarks
 from eventide.session import work_dir
 from eventide.sinks import files
 from eventide.sources.tables import read_table
+from eventide.streaming import alerts as live_alerts
+from eventide.streaming.batches import BatchFolders, in_order, start_replay
+from eventide.streaming.word_count import run_to_end
 
 CALL_FIELDS = ["seq", *CALL_COLUMNS]
 
@@ -298,11 +301,17 @@ SELECT seq, call_out, abs(call_time - p) AS gap FROM p WHERE p IS NOT NULL AND c
 """
 
 
-def callee_failure_alerts_stream(spark: SparkSession, data_dir: str, delay_ms: int = 3000,
-                                 horizon_ms: int = 8000) -> DataFrame:
-    """Failure alerts as a live stream with a 3 s watermark reports them,
-    replayed over the recorded calls in arrival order."""
-    return alerts.live_failure_alerts(_calls(spark, data_dir), delay_ms, horizon_ms)
+def callee_failure_alerts_stream(spark: SparkSession, data_dir: str, delay_ms: int = 3000, horizon_ms: int = 8000,
+                                 batches: int = 4) -> DataFrame:
+    """Failure alerts raised on a live stream with a 3 s watermark: the recorded
+    calls stream in order of arrival, in some micro-batches."""
+    recorded = _calls(spark, data_dir).select("seq", "call_in", "call_type", "call_time")
+    root = work_dir(spark, "failing-callees")
+    found = BatchFolders(spark, f"{root}/found")
+    run_to_end(start_replay(recorded, in_order(recorded, "seq", batches),
+                            lambda rows, batch: live_alerts.detect_failing_callees(found, rows, batch, delay_ms, horizon_ms),
+                            root))
+    return live_alerts.failing_callees(found, horizon_ms)
 
 
 def callee_failure_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.operators import enrich
+from eventide.operators.enrich import replace_numbers_by_names
 from eventide.session import work_dir
 from eventide.sources.tables import read_table, stream_table
+from eventide.streaming.batches import BatchFolders
 from eventide.streaming.names import start_named_calls
 from eventide.streaming.word_count import run_to_end
 
@@ -17,10 +19,11 @@ def lookup_caller_names(spark: SparkSession, data_dir: str) -> DataFrame:
     The calls are streamed, and every micro-batch reads the directory afresh.
     """
     root = work_dir(spark, "named-calls")
-    run_to_end(start_named_calls(
-        stream_table(spark, data_dir, "call_log"), lambda: read_table(spark, data_dir, "phone_book"),
-        lambda named, _: named.write.mode("append").parquet(f"{root}/calls"), f"{root}/checkpoint"))
-    return spark.read.parquet(f"{root}/calls")
+    named = BatchFolders(spark, f"{root}/calls")
+    calls = stream_table(spark, data_dir, "call_log")
+    run_to_end(start_named_calls(calls, lambda: read_table(spark, data_dir, "phone_book"),
+                                 lambda rows, batch_id: named.write(batch_id, {"named": rows}), f"{root}/checkpoint"))
+    return named.read("named", replace_numbers_by_names(calls, read_table(spark, data_dir, "phone_book")).schema)
 
 
 def enriched_call_detail(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.operators import sequences, summaries
+from eventide.session import work_dir
 from eventide.sources.tables import read_table
+from eventide.streaming import alerts
+from eventide.streaming.batches import BatchFolders, in_order, start_replay
+from eventide.streaming.word_count import run_to_end
 
 
 def consecutive_login_failures(spark: SparkSession, data_dir: str, within_s: int = 10) -> DataFrame:
@@ -43,11 +47,16 @@ FROM e GROUP BY ALL
 """
 
 
-def login_attack_alerts_stream(spark: SparkSession, data_dir: str, delay_s: int = 60,
-                               within_s: int = 10) -> DataFrame:
-    """Login bursts as a live stream with a one-minute watermark reports them,
-    replayed over the recorded events in id order."""
-    return sequences.live_login_attacks(read_table(spark, data_dir, "login_events"), delay_s, within_s)
+def login_attack_alerts_stream(spark: SparkSession, data_dir: str, delay_s: int = 60, within_s: int = 10,
+                               batches: int = 4) -> DataFrame:
+    """Login bursts found on a live stream with a one-minute watermark: the
+    recorded events stream in id order, in some micro-batches."""
+    logins = read_table(spark, data_dir, "login_events")
+    root = work_dir(spark, "login-attacks")
+    found = BatchFolders(spark, f"{root}/found")
+    run_to_end(start_replay(logins, in_order(logins, "id", batches),
+                            lambda rows, batch: alerts.detect_login_attacks(found, rows, batch, delay_s, within_s), root))
+    return alerts.login_attacks(found, delay_s, within_s)
 
 
 # Matches among events not behind a 60 s watermark in id order.

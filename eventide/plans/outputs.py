@@ -12,7 +12,7 @@ from eventide.plans.text import TOKENS_CTE
 from eventide.session import work_dir
 from eventide.sinks import files, hash_store, jdbc, merge, topics
 from eventide.sources import connector
-from eventide.sources.csv_table import register_csv_table
+from eventide.sources.csv_table import register_csv_table, write_csv
 from eventide.sources.tables import read_table, table_path
 
 
@@ -20,9 +20,7 @@ def csv_call_table(spark: SparkSession, data_dir: str, name: str = "station_csv"
     """Write the calls as a headerless CSV, register it under ``name`` with the
     declared schema, print the schema and return the scan."""
     path = work_dir(spark, "csv-calls")
-    calls = read_table(spark, data_dir, "call_log").select(*CALL_COLUMNS)
-    (calls.write.option("header", "false").option("ignoreLeadingWhiteSpace", "false")
-     .option("ignoreTrailingWhiteSpace", "false").option("encoding", "UTF-8").csv(path))
+    write_csv(read_table(spark, data_dir, "call_log").select(*CALL_COLUMNS), path)
     table = register_csv_table(spark, path, name)
     table.printSchema()
     return table

@@ -51,19 +51,20 @@ def station_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.hourly_traffic(read_table(spark, data_dir, "call_log"))
 
 
-# Calls per station for every hour (epoch ms) from its first call to the last hour of all.
+# Calls per station for every hour (epoch ms) from the first to the last of all stations.
 HOURLY_LOAD_SQL = """
-WITH c AS (SELECT sid, call_time - call_time % 3600000 AS hour, count(*) AS calls
-           FROM call_log WHERE call_time > 0 GROUP BY ALL),
-g AS (SELECT sid, unnest(generate_series(min(hour), (SELECT max(hour) FROM c), 3600000)) AS hour FROM c GROUP BY sid)
+WITH c AS (SELECT sid, call_time - ((call_time % 3600000) + 3600000) % 3600000 AS hour, count(*) AS calls
+           FROM call_log WHERE call_time <> 0 GROUP BY ALL),
+g AS (SELECT sid, hour FROM (SELECT DISTINCT sid FROM call_log),
+             (SELECT unnest(generate_series(min(hour), max(hour), 3600000)) AS hour FROM c))
 SELECT g.sid, g.hour, coalesce(c.calls, 0) AS calls
 FROM g LEFT JOIN c ON g.sid IS NOT DISTINCT FROM c.sid AND g.hour = c.hour
 """
 
 # Held-out error of the next-hour forecast per station, and of a last-hour baseline.
 FORECAST_BACKTEST_SQL = """
-WITH c AS (SELECT sid, call_time - call_time % 3600000 AS hour, count(*) AS calls
-           FROM call_log WHERE call_time > 0 GROUP BY ALL),
+WITH c AS (SELECT sid, call_time - ((call_time % 3600000) + 3600000) % 3600000 AS hour, count(*) AS calls
+           FROM call_log WHERE call_time <> 0 GROUP BY ALL),
 sp AS (SELECT sid, min(hour) AS f, (SELECT max(hour) FROM c) AS l FROM c GROUP BY sid),
 g AS (SELECT sid, f, unnest(generate_series(f, l, 3600000)) AS hour FROM sp),
 d AS (SELECT g.sid, g.f, g.hour, coalesce(c.calls, 0) AS calls FROM g LEFT JOIN c ON g.sid IS NOT DISTINCT FROM c.sid AND g.hour = c.hour),

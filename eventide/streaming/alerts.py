@@ -1,147 +1,85 @@
-"""Stateful streaming detectors: failed-login bursts and callee failure alerts.
-
-Both run as ``applyInPandasWithState`` per key with event-time timeouts.
-Rows behind the watermark are dropped as late. The rest wait in state until
-the watermark passes them, because only then can no earlier row still
-arrive; they are then applied in event-time order, so the result does not
-depend on how rows were split into micro-batches, except for lateness:
-Spark advances the watermark once per micro-batch, so a row counts as late
-only against the watermark at the start of its batch.
-
-State per key is small and is dropped once it can no longer matter: the
-login detector keeps the last ``steps - 1`` applied events only while a new
-event could still complete a match with them, and the alert detector keeps
-only its armed deadline.
+"""Live detectors: bursts of failed logins, and callees that only fail.
+
+Both take a stream in order of arrival. A row is late, and dropped, if its time
+is below the watermark: the largest time among all rows before it minus a delay.
+Once the watermark has passed a time, nothing can come before it any more, so
+each micro-batch applies the batch operators to the rows that have become final
+and carries the others on (:mod:`eventide.streaming.batches`). The operators cut
+busy users and callees into time buckets, and the state is a few minutes of rows.
+How the rows are split into micro-batches does not change the result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-LOGIN_STATE = ("p_t array<bigint>, p_id array<bigint>, p_fail array<boolean>, "
-               "k_t array<bigint>, k_id array<bigint>, k_fail array<boolean>")
-LOGIN_OUT = "id1 bigint, user_name string, id2 bigint, id3 bigint, t1 bigint, t2 bigint, t3 bigint"
-
-
-def _login_matcher(steps: int, within_s: int):
-    def apply(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        user = key[0]
-        wm = state.getCurrentWatermarkMs()
-        if state.exists:
-            p_t, p_id, p_fail, k_t, k_id, k_fail = state.get
-            pending = list(zip(p_t, p_id, p_fail))
-            kept = list(zip(k_t, k_id, k_fail))
-        else:
-            pending, kept = [], []
-        seen = {i for _, i, _ in pending}
-        for pdf in batches:
-            for t, i, f in zip(pdf["event_time"], pdf["id"], pdf["is_fail"]):
-                t, i = int(t), int(i)
-                if (wm > 0 and t * 1000 < wm) or i in seen:
-                    continue
-                seen.add(i)
-                pending.append((t, i, bool(f)))
-        ready = sorted(e for e in pending if wm > 0 and e[0] * 1000 < wm)
-        pending = [e for e in pending if not (wm > 0 and e[0] * 1000 < wm)]
-        run = kept + ready
-        rows = []
-        for j in range(max(0, len(kept) - steps + 1), len(run) - steps + 1):
-            window = run[j:j + steps]
-            if j + steps - 1 >= len(kept) and all(e[2] for e in window) \
-                    and window[-1][0] - window[0][0] < within_s:
-                rows.append(window)
-        kept = run[-(steps - 1):] if steps > 1 else []
-        # the newest event can still start a match after the older ones are too old
-        if kept and wm > 0 and wm // 1000 - kept[-1][0] >= within_s:
-            kept = []
-        if pending or kept:
-            state.update(([e[0] for e in pending], [e[1] for e in pending], [e[2] for e in pending],
-                          [e[0] for e in kept], [e[1] for e in kept], [e[2] for e in kept]))
-            marks = [e[0] * 1000 for e in pending] + [(kept[-1][0] + within_s) * 1000] if kept else \
-                [e[0] * 1000 for e in pending]
-            state.setTimeoutTimestamp(max(min(marks), max(wm, 0)))
-        else:
-            state.remove()
-        if rows:
-            yield pd.DataFrame({
-                "id1": [w[0][1] for w in rows], "user_name": [user] * len(rows),
-                **{f"id{s + 1}": [w[s][1] for w in rows] for s in range(1, steps)},
-                **{f"t{s + 1}": [w[s][0] for w in rows] for s in range(steps)},
-            })[["id1", "user_name"] + [f"id{s + 1}" for s in range(1, steps)] + [f"t{s + 1}" for s in range(steps)]]
-    return apply
-
-
-def login_attack_stream(logins: DataFrame, delay: str = "1 minute", within_s: int = 10) -> DataFrame:
-    """Three adjacent failed logins of a user within ``within_s`` seconds, live.
-
-    ``logins`` is a stream of ``id, user_name, event_type, event_time`` (epoch
-    seconds); a repeated id counts once. Matches are emitted once the
-    watermark passes their events.
+
+from eventide.operators.alerts import failure_alerts
+from eventide.operators.sequences import consecutive_failures
+from eventide.operators.watermark import with_watermark_column
+from eventide.streaming.batches import BatchFolders, latest
+
+LOGINS = "id bigint, user_name string, event_type string, event_time bigint"
+LOGIN_ATTACKS = "id1 bigint, user_name string, id2 bigint, id3 bigint, t1 bigint, t2 bigint, t3 bigint"
+CALLS = "seq bigint, call_in string, call_type string, call_time bigint"
+CALLEE_ALERTS = "call_in string, alert_time bigint, armed boolean"
+
+
+def _in_time(rows: DataFrame, clock: int | None, delay: int, time_col: str, order_col: str) -> DataFrame:
+    """Rows of a batch that are not behind the watermark at their own arrival."""
+    before = F.lit(None if clock is None else clock - delay).cast("long")
+    watermark = F.greatest(F.col("__wm"), before)
+    marked = with_watermark_column(rows, delay, time_col, order_col, "__wm")
+    return marked.where(watermark.isNull() | (F.col(time_col) >= watermark)).drop("__wm")
+
+
+def detect_login_attacks(folders: BatchFolders, logins: DataFrame, batch_id: int, delay_s: int = 60, within_s: int = 10) -> None:
+    """Find three adjacent failures of a user in one micro-batch of logins; for ``foreachBatch``.
+
+    A match is written once the watermark has passed it. A repeated id is one event.
     """
-    ev = (logins.where(F.col("user_name").isNotNull())
-          .select("id", "user_name", "event_time",
-                  F.coalesce(F.col("event_type") == F.lit("fail"), F.lit(False)).alias("is_fail"),
-                  F.timestamp_seconds("event_time").alias("ts"))
-          .withWatermark("ts", delay))
-    return ev.groupBy("user_name").applyInPandasWithState(
-        _login_matcher(3, within_s), LOGIN_OUT, LOGIN_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-
-
-ALERT_STATE = "p_t array<bigint>, p_o array<bigint>, p_fail array<boolean>, deadline bigint"
-ALERT_OUT = "call_in string, alert_time bigint"
-
-
-def _alert_folder(horizon_ms: int):
-    def apply(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        callee = key[0]
-        wm = state.getCurrentWatermarkMs()
-        if state.exists:
-            p_t, p_o, p_fail, deadline = state.get
-            pending = list(zip(p_t, p_o, p_fail))
-        else:
-            pending, deadline = [], None
-        for pdf in batches:
-            for t, o, f in zip(pdf["call_time"], pdf["seq"], pdf["is_fail"]):
-                if wm > 0 and int(t) < wm:
-                    continue
-                pending.append((int(t), int(o), bool(f)))
-        ready = sorted(e for e in pending if wm > 0 and e[0] < wm)
-        pending = [e for e in pending if not (wm > 0 and e[0] < wm)]
-        alerts = []
-        for t, _, fail in ready:
-            if deadline is not None and t >= deadline:
-                alerts.append(deadline)
-                deadline = None
-            if fail:
-                if deadline is None:
-                    deadline = t + horizon_ms
-            else:
-                deadline = None
-        if deadline is not None and wm > 0 and deadline <= wm:
-            alerts.append(deadline)
-            deadline = None
-        if pending or deadline is not None:
-            state.update(([e[0] for e in pending], [e[1] for e in pending], [e[2] for e in pending], deadline))
-            marks = [e[0] for e in pending] + ([deadline - 1] if deadline is not None else [])
-            state.setTimeoutTimestamp(max(min(marks), max(wm, 0)))
-        else:
-            state.remove()
-        if alerts:
-            yield pd.DataFrame({"call_in": [callee] * len(alerts), "alert_time": alerts})
-    return apply
-
-
-def callee_alert_stream(calls: DataFrame, delay: str = "3 seconds", horizon_ms: int = 8000) -> DataFrame:
-    """Failure alerts per callee on a live call stream, with call time as the clock."""
-    rows = (calls.where(F.col("call_in").isNotNull())
-            .select("call_in", "seq", "call_time",
-                    F.coalesce(F.col("call_type") == F.lit("fail"), F.lit(False)).alias("is_fail"),
-                    F.timestamp_millis("call_time").alias("ts"))
-            .withWatermark("ts", delay))
-    return rows.groupBy("call_in").applyInPandasWithState(
-        _alert_folder(horizon_ms), ALERT_OUT, ALERT_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    clock = folders.clock(batch_id - 1)
+    after = latest(logins, "event_time", clock)
+    events = logins.select("id", "user_name", "event_type", "event_time").dropDuplicates(["id"])
+    events = (folders.read("waiting", LOGINS, batch_id - 1)
+              .unionByName(_in_time(events, clock, delay_s, "event_time", "id")).dropDuplicates(["id"]))
+    final = F.lit(None if after is None else after - delay_s).cast("long")
+    found = consecutive_failures(events.where(F.col("event_time") < final), 3, within_s)
+    if clock is not None:
+        found = found.where(F.col("t3") >= clock - delay_s)  # earlier ones were written before
+    folders.write(batch_id, {"matches": found, "waiting": events.where(F.col("event_time") >= final - within_s)}, after)
+
+
+def login_attacks(folders: BatchFolders, delay_s: int = 60, within_s: int = 10) -> DataFrame:
+    """All matches, those of rows still waiting included, as at the end of the stream."""
+    end = folders.last() or 0
+    final = F.lit(folders.clock(end)) - delay_s
+    rest = consecutive_failures(folders.read("waiting", LOGINS, end), 3, within_s).where(F.col("t3") >= final)
+    return folders.read("matches", LOGIN_ATTACKS).unionByName(rest)
+
+
+def _with_armed(folders: BatchFolders, batch_id: int, horizon_ms: int) -> DataFrame:
+    """The rows that a batch left waiting; an alert that was not due yet stands as the failure that armed it."""
+    armed = folders.read("alerts", CALLEE_ALERTS, batch_id).where("armed").select(
+        F.lit(-1).cast("long").alias("seq"), "call_in", F.lit("fail").alias("call_type"),
+        (F.col("alert_time") - horizon_ms).alias("call_time"))
+    return folders.read("waiting", CALLS, batch_id).unionByName(armed)
+
+
+def detect_failing_callees(folders: BatchFolders, calls: DataFrame, batch_id: int, delay_ms: int = 3000,
+                           horizon_ms: int = 8000) -> None:
+    """Raise failure alerts in one micro-batch of calls, with call time as the clock; for ``foreachBatch``."""
+    clock = folders.clock(batch_id - 1)
+    after = latest(calls, "call_time", clock)
+    rows = _with_armed(folders, batch_id - 1, horizon_ms).unionByName(
+        _in_time(calls.select("seq", "call_in", "call_type", "call_time"), clock, delay_ms, "call_time", "seq"))
+    final = F.lit(None if after is None else after - delay_ms).cast("long")
+    found = failure_alerts(rows.where(F.col("call_time") < final), horizon_ms)
+    folders.write(batch_id, {"alerts": found.withColumn("armed", F.col("alert_time") > final),
+                             "waiting": rows.where(F.col("call_time") >= final)}, after)
+
+
+def failing_callees(folders: BatchFolders, horizon_ms: int = 8000) -> DataFrame:
+    """All alerts, those of rows still waiting included, as at the end of the stream."""
+    rest = failure_alerts(_with_armed(folders, folders.last() or 0, horizon_ms), horizon_ms)
+    return folders.read("alerts", CALLEE_ALERTS).where("not armed").drop("armed").unionByName(rest)

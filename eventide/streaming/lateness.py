@@ -1,95 +1,83 @@
-"""Allowed lateness on a live call stream, with a late-row side output.
-
-One processor per station keeps, for each open window, the number of rows
-counted so far and whether the window has fired. With ``wm`` the current
-watermark and ``last = window_end - 1``, each arriving row is, per window,
-on time (``wm < last``: counted, reported when the window fires), a refire
-(``last <= wm < last + lateness``: counted, and the updated count is emitted
-at once) or expired (not counted). A row expired in all of its windows is
-emitted with ``kind = late``. A window fires (``kind = on_time``) once the
-watermark reaches its last instant and is purged when the lateness has
-passed, so state holds only windows that can still change.
-
-Spark removes rows behind the watermark before a processor with event-time
-timeouts sees them, which would hide refires and late rows. This processor
-therefore uses a processing-time timeout of ``poll_ms`` to look at the
-watermark again while it has open windows; the query keeps running micro
-batches while any window is open, so run it with a processing-time trigger
-and stop it explicitly.
+"""Allowed lateness on a live call stream, with an output of its own for late rows.
+
+The watermark moves once per micro-batch: it is the largest call time of all
+earlier batches minus a delay. Each batch therefore counts its calls per window
+with column functions, on top of the open windows that the batch before carried
+over (:mod:`eventide.streaming.batches`). For a window with ``last =
+window_end - 1``, a row is on time while the watermark is below ``last``; then,
+for ``lateness_ms``, it makes the window fire again with its updated count; and
+after that it has expired. Rows that expired in all of their windows are late.
+
+Only windows that can still change are carried on, so the state does not grow
+with the stream, and a busy station is counted within each task first.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-OUT = "sid string, window_start bigint, window_end bigint, kind string, seq bigint, log_count bigint"
-STATE = "starts array<bigint>, counts array<bigint>, fired array<boolean>"
-
-
-def _processor(size: int, slide: int, lateness: int, poll_ms: int):
-    def apply(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        sid = key[0]
-        wm = state.getCurrentWatermarkMs()
-        wm = wm if wm > 0 else None
-        windows = {}
-        if state.exists:
-            starts, counts, fired = state.get
-            windows = {int(s): [int(c), bool(f)] for s, c, f in zip(starts, counts, fired)}
-        out = []
-        # windows that are due fire first, so late rows never count as on time
-        for start, entry in sorted(windows.items()):
-            if wm is not None and not entry[1] and wm >= start + size - 1:
-                out.append((start, "on_time", None, entry[0]))
-                entry[1] = True
-        frames = [b for b in batches if len(b)]
-        if frames:
-            rows = pd.concat(frames).sort_values("seq")
-            for seq, t in zip(rows["seq"], rows["call_time"]):
-                seq, t = int(seq), int(t)
-                last_start = t - t % slide
-                expired_all = True
-                for start in range(last_start - size + slide, last_start + 1, slide):
-                    last = start + size - 1
-                    if wm is None or wm < last:
-                        windows.setdefault(start, [0, False])[0] += 1
-                        expired_all = False
-                    elif wm < last + lateness:
-                        entry = windows.setdefault(start, [0, True])
-                        entry[0] += 1
-                        out.append((start, "refire", seq, entry[0]))
-                        expired_all = False
-                if expired_all:
-                    out.append((None, "late", seq, None))
-        if wm is not None:
-            windows = {s: e for s, e in windows.items() if wm < s + size - 1 + lateness}
-        if windows:
-            ordered = sorted(windows.items())
-            state.update(([s for s, _ in ordered], [e[0] for _, e in ordered], [e[1] for _, e in ordered]))
-            state.setTimeoutDuration(poll_ms)
-        elif state.exists:
-            state.remove()
-        if out:
-            yield pd.DataFrame({
-                "sid": [sid] * len(out),
-                "window_start": pd.array([o[0] for o in out], dtype="Int64"),
-                "window_end": pd.array([None if o[0] is None else o[0] + size for o in out], dtype="Int64"),
-                "kind": [o[1] for o in out],
-                "seq": pd.array([o[2] for o in out], dtype="Int64"),
-                "log_count": pd.array([o[3] for o in out], dtype="Int64"),
-            })
-    return apply
-
-
-def stream_lateness(calls: DataFrame, delay: str = "2 seconds", lateness_ms: int = 5000,
-                    size_ms: int = 10_000, slide_ms: int = 5000, poll_ms: int = 1000) -> DataFrame:
-    """Firings (``on_time``, ``refire``) and ``late`` rows of a live call stream."""
-    rows = (calls.select("sid", "seq", "call_time", F.timestamp_millis("call_time").alias("ts"))
-            .withWatermark("ts", delay))
-    return rows.groupBy("sid").applyInPandasWithState(
-        _processor(size_ms, slide_ms, lateness_ms, poll_ms), OUT, STATE, "append",
-        GroupStateTimeout.ProcessingTimeTimeout)
+
+from eventide.functions.timeutil import floor_to
+from eventide.operators.windows import assign_windows
+from eventide.streaming.batches import BatchFolders, latest
+
+WINDOWS = ("sid string, window_start bigint, kind string, seq bigint, log_count bigint, "
+           "on_time bigint, again bigint, fired boolean")
+LATE = "sid string, seq bigint"
+_ENTRY = "array<struct<kind:string,seq:bigint,log_count:bigint>>"
+
+
+def _windows(calls: DataFrame, carried: DataFrame, watermark: Column, size: int, slide: int, lateness: int) -> DataFrame:
+    """Windows that fire in a batch, and under the kind ``open`` those to carry on."""
+    last = F.col("window_start") + size - 1
+    on_time = watermark.isNull() | (watermark < last)
+    counted = assign_windows(calls.select("sid", "seq", "call_time"), "call_time", size, slide)
+    counted = counted.where(on_time | (watermark < last + lateness)).select(
+        "sid", "window_start", F.when(on_time, 1).otherwise(0).alias("on_time"), F.lit(0).alias("again"),
+        F.lit(False).alias("fired"), F.when(~on_time, F.col("seq")).alias("refire"))
+    windows = (carried.select("sid", "window_start", "on_time", "again", "fired", F.lit(None).cast("long").alias("refire"))
+               .unionByName(counted).groupBy("sid", "window_start")
+               .agg(F.sum("on_time").alias("on_time"), F.sum("again").alias("before"), F.max("fired").alias("fired"),
+                    F.array_sort(F.collect_list("refire")).alias("refires")))
+
+    def entry(kind: str, seq, count) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), F.lit(seq).cast("long").alias("seq"), F.lit(count).cast("long").alias("log_count"))
+
+    def if_so(condition: Column, one: Column) -> Column:
+        return F.when(condition, F.array(one)).otherwise(F.array().cast(_ENTRY))
+
+    first = if_so(~on_time & ~F.col("fired") & (F.col("on_time") > 0), entry("on_time", None, F.col("on_time")))
+    again = F.transform("refires", lambda seq, at: entry("refire", seq, F.col("on_time") + F.col("before") + at + 1))
+    still_open = if_so(watermark.isNull() | (watermark < last + lateness), entry("open", None, None))
+    return windows.select("sid", "window_start", F.explode(F.concat(first, again, still_open)).alias("e"), "on_time",
+                          (F.col("before") + F.size("refires")).alias("again"), (~on_time).alias("fired")).select(
+        "sid", "window_start", "e.*", "on_time", "again", "fired")
+
+
+def count_batch(folders: BatchFolders, calls: DataFrame, batch_id: int, delay_ms: int = 2000, lateness_ms: int = 5000,
+                size_ms: int = 10_000, slide_ms: int = 5000) -> None:
+    """Count one micro-batch of calls (``sid``, ``seq``, ``call_time``); for ``foreachBatch``."""
+    clock = folders.clock(batch_id - 1)
+    watermark = F.lit(None if clock is None else clock - delay_ms).cast("long")
+    carried = folders.read("windows", WINDOWS, batch_id - 1).where("kind = 'open'")
+    expires = floor_to(F.col("call_time"), slide_ms) + (size_ms - 1 + lateness_ms)
+    folders.write(batch_id, {"windows": _windows(calls, carried, watermark, size_ms, slide_ms, lateness_ms),
+                             "late": calls.where(watermark >= expires).select("sid", "seq")},
+                  latest(calls, "call_time", clock))
+
+
+def firings(folders: BatchFolders, size_ms: int = 10_000) -> DataFrame:
+    """All windows that fired, those still open included, as at the end of the stream.
+
+    ``sid, window_start, window_end, kind, seq, log_count``: one ``on_time`` row
+    per window with its rows in time, and one ``refire`` row per later row.
+    """
+    fired = folders.read("windows", WINDOWS).where("kind <> 'open'")
+    waiting = folders.read("windows", WINDOWS, folders.last() or 0).where("kind = 'open' and not fired and on_time > 0")
+    rows = fired.unionByName(waiting.withColumn("kind", F.lit("on_time")).withColumn("log_count", F.col("on_time")))
+    return rows.select("sid", "window_start", (F.col("window_start") + size_ms).alias("window_end"), "kind", "seq", "log_count")
+
+
+def late_rows(folders: BatchFolders) -> DataFrame:
+    """``sid, seq`` of the rows that came too late for all of their windows."""
+    return folders.read("late", LATE)

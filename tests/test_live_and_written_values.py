@@ -4,26 +4,32 @@ from __future__ import annotations
 
 import tempfile
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from eventide.operators import alerts, forecast
-from eventide.sources.csv_table import register_csv_table
-from eventide.streaming.lateness import _processor
+from eventide.sources.csv_table import CALL_CSV_SCHEMA, register_csv_table, write_csv
+from eventide.streaming.batches import BatchFolders
 from eventide.streaming.names import start_named_calls
 from eventide.streaming.word_count import run_to_end
 
 CALLS = "seq bigint, sid string, call_out string, call_in string, call_type string, call_time bigint, duration bigint"
 
 
-def test_empty_text_and_null_survive_csv(spark):
+def test_text_survives_csv(spark):
     path = tempfile.mkdtemp(prefix="csv-") + "/out"
-    rows = [("", None, " a ", "x,y", 1, None), (None, "", 'q"q', "é", None, 2)]
-    spark.createDataFrame(rows, "f1 string, f2 string, f3 string, f4 string, f5 bigint, f6 bigint").write.option(
-        "ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path)
+    rows = [("", None, " a ", "x,y", 1, None), (None, "", 'q"q', "é", None, 2), ("a\nb", "a\r\nb", "\r", "\n", 3, 3),
+            ('\\', '\\"', '"', '",\n"', 4, 4), ("\t", "end\r", "'", "\x00", 5, 5)]
+    write_csv(spark.createDataFrame(rows, CALL_CSV_SCHEMA), path)
     assert {tuple(r) for r in register_csv_table(spark, path, "written_calls").collect()} == set(rows)
 
 
+def test_repeated_batch_of_named_calls_changes_nothing(spark):
+    named = BatchFolders(spark, tempfile.mkdtemp(prefix="named-"))
+    for batch_id in (0, 1, 1):
+        named.write(batch_id, {"named": spark.createDataFrame([(batch_id,)], "seq bigint")})
+    assert sorted(r.seq for r in named.read("named", "seq bigint").collect()) == [0, 1]
+
+
 def test_names_added_between_batches_are_found(spark):
     root = tempfile.mkdtemp(prefix="names-")
     book = {"1": "Ann"}
@@ -43,39 +49,6 @@ def test_names_added_between_batches_are_found(spark):
     assert found == {1: "2", 2: "Bo"}
 
 
-class HeldState:
-    """The state of one station between calls of the processor."""
-
-    def __init__(self):
-        self.get, self.exists, self.watermark = None, False, 0
-
-    def getCurrentWatermarkMs(self):
-        return self.watermark
-
-    def update(self, value):
-        self.get, self.exists = value, True
-
-    def remove(self):
-        self.get, self.exists = None, False
-
-    def setTimeoutDuration(self, _):
-        pass
-
-
-def test_late_rows_do_not_count_as_on_time():
-    process, state = _processor(10, 10, 5, 1), HeldState()
-
-    def feed(watermark, *rows):
-        state.watermark = watermark
-        batch = pd.DataFrame(rows, columns=["seq", "call_time"])
-        return [(r.kind, int(r.log_count)) for out in process(("s",), iter([batch]), state) for r in out.itertuples()]
-
-    assert feed(1, (1, 5)) == []
-    assert feed(11, (2, 6)) == [("on_time", 1), ("refire", 2)]
-    assert feed(31, (3, 25)) == [("refire", 1)]  # no row came in time, so the window never fires on time
-    assert feed(32) == []
-
-
 def test_a_callee_that_only_fails_has_many_runs(spark):
     times = [k * 5000 + (k // 3) * 20_000 for k in range(300)]
     rows = spark.createDataFrame([("c", t, k, True) for k, t in enumerate(times)], "call_in string, t bigint, o bigint, is_fail boolean")
@@ -87,4 +60,4 @@ def test_all_stations_are_forecast_for_the_same_hour(spark):
     calls = spark.createDataFrame([("a", hour), ("b", 5 * hour), ("b", 5 * hour + 1), (None, 2 * hour)], "sid string, call_time bigint")
     assert {r.forecast_hour for r in forecast.next_hour_forecast(calls).collect()} == {6 * hour}
     dense = {(r.sid, r.hour // hour): r.calls for r in forecast.dense_hourly_counts(calls).collect()}
-    assert len(dense) == 10 and dense["b", 5] == 2 and dense["a", 5] == 0 and dense[None, 2] == 1
+    assert len(dense) == 15 and dense["b", 5] == 2 and dense["a", 5] == dense["b", 1] == 0 and dense[None, 2] == 1

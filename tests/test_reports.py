@@ -15,11 +15,11 @@ HOUR, DAY = 3_600_000, 86_400_000
 def forecast_model(rows, days=7, recent_hours=3, weight=0.5):
     counts = defaultdict(Counter)
     for r in rows:
-        if r["call_time"] > 0:
+        if r["call_time"] != 0:
             counts[r["sid"]][r["call_time"] - r["call_time"] % HOUR] += 1
     out = {}
+    target = max(max(per_hour) for per_hour in counts.values()) + HOUR
     for sid, per_hour in counts.items():
-        target = max(per_hour) + HOUR
         same = sum(c for h, c in per_hour.items() if (target - h) % DAY == 0 and target - h <= days * DAY)
         recent = sum(c for h, c in per_hour.items() if target - h <= recent_hours * HOUR) / recent_hours
         span = min(days, (target - min(per_hour)) // DAY)

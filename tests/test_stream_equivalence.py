@@ -135,45 +135,3 @@ def test_word_count_over_text_files_round_trip(spark, data_dir):
     assert_same_rows(spark_rows(tokens.word_counts(read_text_lines(spark, f"{root}/in"))), spark_rows(expected))
     streamed = stream_word_counts(stream_text_lines(spark, f"{root}/in"))
     assert_same_rows(spark_rows(_final(streamed, "complete")), spark_rows(expected))
-
-
-def test_live_lateness_matches_replay_when_watermark_settles(spark):
-    import time
-
-    from eventide.operators import lateness
-    from eventide.streaming.lateness import stream_lateness
-
-    schema = ("seq bigint, sid string, call_out string, call_in string, call_type string, "
-              "call_time bigint, duration bigint")
-    times = [101, 108, 102, 113, 103, 120, 104, 117, 99, 125]
-    rows = [(i, "s", "a", "b", "busy", t * 1000, 0) for i, t in enumerate(times)]
-    batch = spark.createDataFrame(rows, schema)
-    expected = sorted(tuple(r) for r in lateness.lateness_firings(batch)
-                      .select("window_start", "kind", "seq", "log_count").collect())
-    expected_late = sorted(r.seq for r in lateness.late_rows(batch).collect())
-    root = tempfile.mkdtemp(prefix="late-")
-    k = 0
-    # Each row is its own micro-batch, followed by two batches of another station
-    # at time 0 so the watermark has settled before the next row arrives.
-    for row in rows + [(999, "z", "a", "b", "busy", 10_000_000, 0)]:
-        spark.createDataFrame([row], schema).coalesce(1).write.parquet(f"{root}/in/b{k:04d}")
-        k += 1
-        for _ in range(2):
-            spacer = (5000 + k, "zz", "a", "b", "busy", 0, 0)
-            spark.createDataFrame([spacer], schema).coalesce(1).write.parquet(f"{root}/in/b{k:04d}")
-            k += 1
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/in/*")
-    q = (stream_lateness(stream, poll_ms=1).writeStream.format("memory").queryName("live_lateness")
-         .option("checkpointLocation", f"{root}/ck").trigger(processingTime="200 milliseconds").start())
-    firings, deadline = None, time.time() + 150
-    try:
-        while time.time() < deadline and firings != expected:
-            time.sleep(2)
-            firings = sorted(tuple(r) for r in spark.sql(
-                "SELECT window_start, kind, seq, log_count FROM live_lateness "
-                "WHERE sid = 's' AND kind <> 'late'").collect())
-    finally:
-        q.stop()
-    assert firings == expected
-    late = sorted(r.seq for r in spark.sql("SELECT seq FROM live_lateness WHERE sid = 's' AND kind = 'late'").collect())
-    assert late == expected_late

@@ -13,7 +13,7 @@ from eventide.operators.parse import valid_calls
 from eventide.operators.tokens import word_counts
 from eventide.sinks import hash_store, merge
 from eventide.sources import connector
-from eventide.streaming import alerts, ingest, word_count
+from eventide.streaming import ingest, word_count
 from tests.compare import assert_same_rows, spark_rows
 
 
@@ -94,45 +94,6 @@ def test_connector_partitions_and_stream_restart(spark, monkeypatch):
     assert_same_rows(spark_rows(connector.read_call_lines(spark, src)), spark_rows(expected))
 
 
-def _run_scripted(spark, batches, schema, build, root):
-    """Feed each list of rows as its own micro-batch file; collect the output."""
-    import os
-    src = f"{root}/in"
-    os.makedirs(src)
-    for i, rows in enumerate(batches):
-        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{src}/b{i:03d}")
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{src}/*")
-    q = (build(stream).writeStream.format("parquet").option("path", f"{root}/out")
-         .option("checkpointLocation", f"{root}/ck").trigger(availableNow=True).start())
-    word_count.run_to_end(q)
-    return spark.read.parquet(f"{root}/out")
-
-
-def test_live_login_detector_scripted(spark):
-    schema = "id bigint, user_name string, event_type string, event_time bigint"
-    batches = [
-        [(1, "u", "fail", 1000), (2, "u", "fail", 1001)],
-        [(3, "u", "fail", 1003), (4, "u", "fail", 1004), (4, "u", "fail", 1004)],  # id 4 repeated
-        [(5, "v", "fail", 1200)],
-        [(6, "u", "fail", 1005)],                                                  # late: behind 1200 - 60
-        [(7, "w", "success", 5000)],                                               # moves the watermark on
-    ]
-    out = _run_scripted(spark, batches, schema, alerts.login_attack_stream, tempfile.mkdtemp(prefix="live-"))
-    assert sorted((r.id1, r.id2, r.id3) for r in out.collect()) == [(1, 2, 3), (2, 3, 4)]
-
-
-def test_live_callee_alerts_scripted(spark):
-    schema = "seq bigint, call_in string, call_type string, call_time bigint"
-    batches = [
-        [(1, "k", "fail", 100_000), (2, "k", "fail", 103_000)],
-        [(3, "m", "fail", 100_500), (4, "m", "busy", 105_000)],
-        [(5, "k", "fail", 120_000)],
-        [(6, "z", "busy", 200_000)],
-    ]
-    out = _run_scripted(spark, batches, schema, alerts.callee_alert_stream, tempfile.mkdtemp(prefix="live-"))
-    assert sorted((r.call_in, r.alert_time) for r in out.collect()) == [("k", 108_000), ("k", 128_000)]
-
-
 def test_merge_is_idempotent_and_touches_only_its_days(spark):
     root = tempfile.mkdtemp(prefix="merge-")
     schema = "seq bigint, sid string, call_type string, call_time bigint, duration bigint"
@@ -203,64 +164,6 @@ def test_jdbc_rows_are_the_six_call_columns(spark, data_root):
     assert rows.count() == calls.count()
 
 
-def test_live_callee_alerts_resume_state_after_restart(spark):
-    import os
-
-    schema = "seq bigint, call_in string, call_type string, call_time bigint"
-    batches = [
-        [(1, "k", "fail", 100_000), (2, "k", "fail", 103_000)],
-        [(3, "m", "fail", 100_500), (4, "m", "busy", 105_000)],
-        [(5, "k", "fail", 120_000)],
-        [(6, "z", "busy", 200_000)],
-    ]
-    root = tempfile.mkdtemp(prefix="live-restart-")
-    os.makedirs(f"{root}/in")
-
-    def run():
-        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/in/*")
-        q = (alerts.callee_alert_stream(stream).writeStream.format("parquet").option("path", f"{root}/out")
-             .option("checkpointLocation", f"{root}/ck").trigger(availableNow=True).start())
-        word_count.run_to_end(q)
-
-    for i, rows in enumerate(batches[:2]):
-        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{root}/in/b{i:03d}")
-    run()
-    for i, rows in enumerate(batches[2:], start=2):
-        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{root}/in/b{i:03d}")
-    run()
-    got = sorted((r.call_in, r.alert_time) for r in spark.read.parquet(f"{root}/out").collect())
-    assert got == [("k", 108_000), ("k", 128_000)]
-
-
-def test_live_login_detector_resumes_after_restart(spark):
-    import os
-
-    schema = "id bigint, user_name string, event_type string, event_time bigint"
-    batches = [
-        [(1, "u", "fail", 1000), (2, "u", "fail", 1001)],
-        [(3, "u", "fail", 1003)],
-        [(4, "u", "fail", 1004), (5, "w", "success", 1100)],
-        [(7, "w", "success", 5000)],
-    ]
-    root = tempfile.mkdtemp(prefix="login-restart-")
-    os.makedirs(f"{root}/in")
-
-    def run():
-        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/in/*")
-        q = (alerts.login_attack_stream(stream).writeStream.format("parquet").option("path", f"{root}/out")
-             .option("checkpointLocation", f"{root}/ck").trigger(availableNow=True).start())
-        word_count.run_to_end(q)
-
-    for i, rows in enumerate(batches[:2]):
-        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{root}/in/b{i:03d}")
-    run()
-    for i, rows in enumerate(batches[2:], start=2):
-        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{root}/in/b{i:03d}")
-    run()
-    got = sorted((r.id1, r.id2, r.id3) for r in spark.read.parquet(f"{root}/out").collect())
-    assert got == [(1, 2, 3), (2, 3, 4)]
-
-
 def test_streamed_daily_totals_merge_each_batch_once(spark, data_root):
     from eventide.plans.outputs import STATION_DAY_TOTALS_SQL
     from eventide.sources.tables import SCHEMAS
