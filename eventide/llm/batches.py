@@ -6,6 +6,7 @@ import sys
 import types
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,6 +18,10 @@ from eventide.session import work_dir
 SLICE_ROWS = 256
 
 
+# Where the steps stored in this run lie.
+_STORED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def slices(batches: Iterable[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in small consecutive pieces."""
     for batch in batches:
@@ -54,7 +59,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(spark, name)
     df.write.parquet(path)
     spark.sparkContext._jvm.System.gc()
-    return spark.read.schema(df.schema).parquet(path)
+    step = spark.read.schema(df.schema).parquet(path)
+    _STORED[step] = path
+    return step
+
+
+def discard(*steps: DataFrame) -> None:
+    """Delete what :func:`stored` wrote for ``steps`` that nothing reads any more."""
+    for step in steps:
+        jvm = step.sparkSession.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(_STORED.pop(step))
+        path.getFileSystem(step.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def with_field(df: DataFrame, name: str, kind: str) -> StructType:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.batches import stored
+from eventide.llm.batches import discard, stored
 
 
 def connected(edges: DataFrame) -> DataFrame:
@@ -21,6 +21,7 @@ def connected(edges: DataFrame) -> DataFrame:
     both = stored(both, "component-edges")
     roots = stored(both.groupBy(F.col("a").alias("node"))
                    .agg(F.min(F.least("a", "b")).alias("root")), "component-roots")
+    last = roots
     while True:
         near = (both.join(roots, both.b == roots.node).groupBy(F.col("a").alias("node"))
                 .agg(F.min("root").alias("near")))
@@ -29,6 +30,9 @@ def connected(edges: DataFrame) -> DataFrame:
         further = roots.select(F.col("node").alias("root"), F.col("root").alias("next"))
         moved = stored(taken.join(further, "root")
                        .select("node", F.least("root", "next").alias("root"), "old"), "component-roots")
-        roots = moved.drop("old")
-        if moved.where("root <> old").isEmpty():
+        settled = moved.where("root <> old").isEmpty()
+        discard(last)
+        roots, last = moved.drop("old"), moved
+        if settled:
+            discard(both)
             return roots
