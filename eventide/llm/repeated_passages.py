@@ -6,24 +6,33 @@ starts earlier: in a document with a smaller id, or earlier in the same one.
 All strings of that length in a text are dealt into runs by their smallest
 short gram (by hash), so equal strings always carry the same gram at the same
 place. Grams that occur once settle their runs at once. Runs that are equal as
-a whole settle each other: only the first one stays. What is left are few,
-different runs around the same gram, such as the edges of copied passages.
-Those are gathered by gram into shards, each shard gets a suffix array by
-induced sorting, and suffixes next to each other that share ``length`` bytes
-are the repeated strings.
+a whole settle each other: only the first one stays. What is left are different
+runs around the same gram, such as common phrases and the edges of copied
+passages.
+
+A string reaches further out from its gram on one side than on the other. So
+each run left is cut in two, the strings that reach far to the left and those
+that reach far to the right, and both parts are gathered by the gram with its
+surroundings on that side. Equal strings still meet, and most others part. The
+parts that meet go into shards, each shard gets a suffix array by induced
+sorting, and suffixes next to each other that share ``length`` bytes are the
+repeated strings. A group of parts too large for a shard is cut again in the
+same way, by half of what is still open each time.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.batches import kept_by_worker, slices, stored
+from eventide.llm.batches import discard, kept_by_worker, slices, stored
 from eventide.llm.suffix_arrays import common_prefixes, suffix_array
 from eventide.llm.words import mix
 
@@ -32,17 +41,15 @@ GRAM = 24
 # Bytes of text per suffix array, and bytes of a text handled at a time.
 SHARD_BYTES = 1 << 20
 PIECE_BYTES = 1 << 22
-# Grams with more different runs than this are resolved string by string, in a
-# way that combines equal strings before they meet.
-MOST_RUNS = 500
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _PLACE_BITS = 24
 
-# A run is packed into one number: 25 bits that tell texts under a repeated id
-# apart, 31 bits for the first string's start and 7 for the number of strings.
-_RUN_BITS, _COUNT_BITS = 38, 7
+# A run is packed into one number: 18 bits that tell texts under a repeated id
+# apart, 31 bits for the first string's start, 7 for the place of the gram after
+# it and 7 for the number of strings.
+_MARK_BITS, _START_BITS, _SMALL_BITS = 18, 31, 7
 
 
 def _powers() -> tuple[np.ndarray, np.ndarray]:
@@ -60,7 +67,7 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def runs_of(data: bytes, length: int = LENGTH) -> Iterator[tuple[np.ndarray, ...]]:
-    """Runs of strings that share their smallest gram: gram, content, start and count."""
+    """Runs of strings that share their smallest gram: gram, content, start, place of the gram from there, and count."""
     power, inverse = kept_by_worker("hash powers", _powers)
     for begin in range(0, len(data) - length + 1, PIECE_BYTES):
         piece = np.frombuffer(data, np.uint8, min(PIECE_BYTES + length - 1, len(data) - begin), begin)
@@ -75,12 +82,12 @@ def runs_of(data: bytes, length: int = LENGTH) -> Iterator[tuple[np.ndarray, ...
         place = (_smallest(marked, length - GRAM + 1) & np.uint64((1 << _PLACE_BITS) - 1)).astype(np.int64)
         starts = np.concatenate([[0], np.flatnonzero(place[1:] != place[:-1]) + 1])
         counts = np.diff(np.append(starts, len(place)))
-        yield grams[place[starts]], content(starts, starts + counts + length - 1), starts + begin, counts
+        yield grams[place[starts]], content(starts, starts + counts + length - 1), starts + begin, place[starts] - starts, counts
 
 
 def _mark() -> Column:
     """Tells texts under the same id apart."""
-    return F.xxhash64("text").bitwiseAND((1 << 25) - 1)
+    return F.xxhash64("text").bitwiseAND((1 << _MARK_BITS) - 1)
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -92,8 +99,8 @@ def _all_runs(docs: DataFrame, length: int) -> DataFrame:
     def run(batches):
         for batch in slices(batches):
             for doc, mark, text in zip(*(c.to_pylist() for c in batch.columns)):
-                for grams, contents, starts, counts in runs_of((text or "").encode(), length):
-                    packed = (mark << _RUN_BITS) + (starts << _COUNT_BITS) + counts
+                for grams, contents, starts, places, counts in runs_of((text or "").encode(), length):
+                    packed = (((mark << _START_BITS) + starts << _SMALL_BITS) + places << _SMALL_BITS) + counts
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(grams.view(np.int64)), pa.array(contents.view(np.int64)),
                          pa.array(np.full(len(grams), doc)), pa.array(packed)], ["gram", "content", "doc", "run"])
@@ -102,30 +109,74 @@ def _all_runs(docs: DataFrame, length: int) -> DataFrame:
 
 
 def _unpacked(runs: DataFrame) -> DataFrame:
-    return runs.select("gram", "content", "doc", F.shiftright("run", _RUN_BITS).alias("mark"),
-                       F.shiftright(F.col("run").bitwiseAND((1 << _RUN_BITS) - 1), _COUNT_BITS).alias("start"),
-                       F.col("run").bitwiseAND((1 << _COUNT_BITS) - 1).alias("count"))
+    def part(above: int, bits: int) -> Column:
+        return F.shiftright("run", above).bitwiseAND((1 << bits) - 1)
 
+    return runs.select("gram", "content", "doc", part(2 * _SMALL_BITS + _START_BITS, _MARK_BITS).alias("mark"),
+                       part(2 * _SMALL_BITS, _START_BITS).alias("start"), part(_SMALL_BITS, _SMALL_BITS).alias("place"),
+                       part(0, _SMALL_BITS).alias("count"))
 
-def _run_texts(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
-    """The bytes of runs: ``gram``, ``doc``, ``mark``, ``start`` and ``data``."""
+
+_PARTS = "key long, doc long, mark long, start long, low int, high int, data binary"
+_PART_TYPES = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
+_COVERED = "doc long, mark long, start long, end long"
+
+
+def halves(key: int, start: int, low: int, high: int, data: bytes, length: int) -> Iterator[tuple]:
+    """A run of strings in two parts, by the side on which they reach further beyond ``data[low:high]``.
+
+    All strings hold that stretch. Each part is keyed by ``key`` and the bytes
+    that all of its strings hold as well, which widen the stretch.
+    """
+    last = len(data) - length
+    left = (length - (high - low) + 1) // 2
+    right = length - (high - low) - left + 1
+    split = low - left  # the last string that holds ``left`` bytes more before the stretch
+    if split >= 0:
+        end = min(split, last)
+        yield _key(key, b"<", data[low - left:low]), start, low - left, high, data[:end + length]
+    if split < last:
+        begin = max(split + 1, 0)
+        yield _key(key, b">", data[high:high + right]), start + begin, low - begin, high + right - begin, data[begin:]
+
+
+def _key(key: int, side: bytes, beside: bytes) -> int:
+    return xxhash.xxh3_64_intdigest(side + beside, key & ((1 << 64) - 1)) - (1 << 63)
+
+
+def _batch_of_parts(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _PART_TYPES)],
+                                      ["key", "doc", "mark", "start", "low", "high", "data"])
+
+
+def _run_parts(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
+    """The bytes of runs, each in two parts."""
     def run(batches):
         for batch in slices(batches):
             rows = []
             for doc, mark, text, wanted in zip(*(c.to_pylist() for c in batch.columns)):
                 data = text.encode()
-                rows += [(r["gram"], doc, mark, r["start"], data[r["start"]:r["start"] + r["count"] + length - 1])
-                         for r in wanted]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _RUN_TYPES)],
-                                             ["gram", "doc", "mark", "start", "data"])
-
-    wanted = runs.groupBy("doc", "mark").agg(F.collect_list(F.struct("gram", "start", "count")).alias("wanted"))
+                for r in wanted:
+                    own = data[r["start"]:r["start"] + r["count"] + length - 1]
+                    for key, start, *rest in halves(r["gram"], r["start"], r["place"], r["place"] + GRAM, own, length):
+                        rows.append((key, doc, mark, start, *rest))
+            if rows:
+                yield _batch_of_parts(rows)
+
+    wanted = runs.groupBy("doc", "mark").agg(F.collect_list(F.struct("gram", "start", "place", "count")).alias("wanted"))
     return (_keyed(docs.where("text is not null")).join(wanted, ["doc", "mark"]).select("doc", "mark", "text", "wanted")
-            .mapInArrow(run, "gram long, doc long, mark long, start long, data binary"))
+            .mapInArrow(run, _PARTS))
 
 
-_RUN_TYPES = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-_COVERED = "doc long, mark long, start long, end long"
+def _cut_again(parts: DataFrame, length: int) -> DataFrame:
+    def run(batches):
+        for batch in slices(batches):
+            rows = [(key, doc, mark, *rest) for old, doc, mark, *part in zip(*(c.to_pylist() for c in batch.columns))
+                    for key, *rest in halves(old, *part, length)]
+            if rows:
+                yield _batch_of_parts(rows)
+
+    return parts.select("key", "doc", "mark", "start", "low", "high", "data").mapInArrow(run, _PARTS)
 
 
 def repeated_in_shard(rows: list[tuple], length: int) -> Iterator[tuple]:
@@ -153,16 +204,16 @@ def repeated_in_shard(rows: list[tuple], length: int) -> Iterator[tuple]:
             yield doc, mark, start + int(offset[part[0]]), start + int(offset[part[-1]]) + length
 
 
-def _by_suffix_arrays(texts: DataFrame, length: int) -> DataFrame:
+def _by_suffix_arrays(parts: DataFrame, length: int) -> DataFrame:
     def shards(batches) -> Iterator[list[tuple]]:
         rows, size, last = [], 0, None
         for batch in slices(batches):
-            for gram, *row in zip(*(c.to_pylist() for c in batch.columns)):
-                if size >= SHARD_BYTES and gram != last:
+            for key, *row in zip(*(c.to_pylist() for c in batch.columns)):
+                if size >= SHARD_BYTES and key != last:
                     yield rows
                     rows, size = [], 0
                 rows.append(tuple(row))
-                size, last = size + len(row[-1]), gram
+                size, last = size + len(row[-1]), key
         if rows:
             yield rows
 
@@ -172,38 +223,55 @@ def _by_suffix_arrays(texts: DataFrame, length: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)],
                                                  ["doc", "mark", "start", "end"])
 
-    return (texts.repartition("gram").sortWithinPartitions("gram").select("gram", "doc", "mark", "start", "data")
+    return (parts.repartition("key").sortWithinPartitions("key").select("key", "doc", "mark", "start", "data")
             .mapInArrow(run, _COVERED))
 
 
-def _by_strings(texts: DataFrame, length: int) -> DataFrame:
-    """Repeated strings of grams that have very many different runs."""
-    shift = F.explode(F.sequence(F.lit(0), F.length("data") - length))
-    strings = texts.select("doc", "mark", "start", "data", shift.alias("shift")).select(
-        F.unhex(F.md5(F.substring("data", F.col("shift") + 1, F.lit(length)))).alias("string"),
-        "doc", "mark", (F.col("start") + F.col("shift")).alias("start"))
-    first = strings.groupBy("string").agg(F.min(F.struct("doc", "start")).alias("first"))
-    return (strings.join(first, "string").where(F.struct("doc", "start") > F.col("first"))
-            .select("doc", "mark", "start", (F.col("start") + length).alias("end")))
+def _repeated_among(parts: DataFrame, length: int) -> DataFrame:
+    """Repeated stretches of parts that share their key; takes the place of ``parts``."""
+    found = []
+    while not parts.isEmpty():
+        shared = parts.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+        met = stored(parts.join(shared, "key").withColumn("content", F.xxhash64("data")), "parts-that-meet")
+        discard(parts)
+        # parts that are equal as a whole settle each other first
+        kinds = stored(met.groupBy("key", "content").agg(
+            F.min(F.struct("doc", "start", "mark", "low", "high", "data")).alias("first")), "kinds-of-parts")
+        firsts = kinds.select("key", "content", F.struct("first.doc", "first.start").alias("first"))
+        late = (met.select("key", "content", "doc", "mark", "start", (F.col("start") + F.length("data")).alias("end"))
+                .join(firsts, ["key", "content"]).where(F.struct("doc", "start") > F.col("first"))
+                .select("doc", "mark", "start", "end"))
+        found.append(stored(late, "equal-parts"))
+        discard(met)
+        groups = (kinds.groupBy("key").agg(F.count("*").alias("n"), F.sum(F.length("first.data")).alias("bytes"))
+                  .where("n > 1"))
+        different = kinds.join(groups, "key").select("key", "first.*", "bytes")
+        found.append(stored(_by_suffix_arrays(different.where(F.col("bytes") <= SHARD_BYTES), length), "repeated-strings"))
+        parts = stored(_cut_again(different.where(F.col("bytes") > SHARD_BYTES), length), "smaller-parts")
+        discard(kinds)
+    discard(parts)
+    return reduce(DataFrame.unionByName, found, parts.sparkSession.createDataFrame([], _COVERED))
 
 
 def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Stretches of bytes to remove: ``doc``, ``mark``, ``start`` and ``end``; they may overlap."""
     runs = _all_runs(docs, length)
     repeated = runs.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
-    runs = _unpacked(stored(runs.join(repeated, "gram").select("gram", "content", "doc", "run"), "repeated-runs"))
+    kept = stored(runs.join(repeated, "gram").select("gram", "content", "doc", "run"), "repeated-runs")
+    runs = _unpacked(kept)
 
     kinds = stored(runs.groupBy("gram", "content").agg(
-        F.min(F.struct("doc", "start", "mark", "count")).alias("first")), "first-runs")
-    late = (runs.join(kinds, ["gram", "content"])
-            .where(F.struct("doc", "start") > F.struct("first.doc", "first.start"))
-            .select("doc", "mark", "start", (F.col("start") + F.col("count") + (length - 1)).alias("end")))
+        F.min(F.struct("doc", "start", "mark", "place", "count")).alias("first")), "first-runs")
+    late = stored(runs.join(kinds, ["gram", "content"])
+                  .where(F.struct("doc", "start") > F.struct("first.doc", "first.start"))
+                  .select("doc", "mark", "start", (F.col("start") + F.col("count") + (length - 1)).alias("end")), "equal-runs")
+    discard(kept)
 
     different = kinds.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    unsettled = kinds.join(different, "gram").select("gram", "kinds", "first.*")
-    texts = stored(_run_texts(docs, unsettled, length).join(different, "gram"), "unsettled-runs")
-    return (late.unionByName(_by_suffix_arrays(texts.where(F.col("kinds") <= MOST_RUNS), length))
-            .unionByName(_by_strings(texts.where(F.col("kinds") > MOST_RUNS), length)))
+    unsettled = kinds.join(different, "gram").select("gram", "first.*")
+    parts = stored(_run_parts(docs, unsettled, length), "parts-of-runs")
+    discard(kinds)
+    return late.unionByName(_repeated_among(parts, length))
 
 
 def _kept(data: bytes, stretches: list[dict] | None) -> tuple[bytes, int]:
