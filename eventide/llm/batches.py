@@ -18,6 +18,9 @@ from eventide.session import work_dir
 SLICE_ROWS = 256
 
 
+# Costly objects that a Python worker keeps at once; no step needs more.
+MOST_KEPT = 2
+
 # Where the steps stored in this run lie.
 _STORED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -40,9 +43,12 @@ def kept_by_worker(name: str, make: Callable[[], Any]) -> Any:
     Functions of this package travel to the workers by value, so their module
     globals start afresh with every task; vocabularies and encoders are too
     costly for that and live in a small module of the worker process instead.
+    Only the last :data:`MOST_KEPT` stay, as a worker may serve many jobs.
     """
     state = sys.modules.setdefault("eventide_worker_state", types.ModuleType("eventide_worker_state")).__dict__
     if name not in state:
+        for old in [key for key in state if not key.startswith("__")][:1 - MOST_KEPT or None]:
+            del state[old]
         state[name] = make()
     return state[name]
 

@@ -61,7 +61,8 @@ def checked_spans(text: str, zones: list[tuple[int, int]]) -> Iterator[Span]:
     for start, end in zones:
         if end - start >= 7 and text.count(".", start, end) >= 3:
             for found in _IP.finditer(text, start, end):
-                if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in found[0].split(".")):
+                parts = [part.lstrip("0") or "0" for part in found[0].split(".")]
+                if all(len(part) <= 3 and int(part) <= 255 for part in parts):
                     yield "ip", *found.span()
         if end - start >= 12:
             for found in _CARD.finditer(text, start, end):

@@ -57,17 +57,20 @@ def learn(docs: DataFrame, labels: DataFrame, learnable: Column, most: int = SAM
     return fit(features[good], features[~good], share)
 
 
-def score_documents(docs: DataFrame, model: LinearModel) -> DataFrame:
-    """All columns of ``docs`` and ``quality_score``: near 1 for a good text."""
+def score_documents(docs: DataFrame, model: LinearModel, column: str = "quality_score") -> DataFrame:
+    """All columns of ``docs`` and the score in ``column``: near 1 for a good text.
+
+    Null and empty texts are scored as empty ones. A column of that name is replaced.
+    """
     def run(batches):
         for batch in slices(batches):
             scores = model.score(np.array([describe(t) for t in texts(batch)]))
-            yield batch.append_column("quality_score", pa.array(scores))
+            yield batch.append_column(column, pa.array(scores))
 
-    kept = docs.drop("quality_score")
-    return kept.mapInArrow(run, with_field(kept, "quality_score", "double"))
+    kept = docs.drop(column)
+    return kept.mapInArrow(run, with_field(kept, column, "double"))
 
 
 def keep_good(docs: DataFrame, model: LinearModel, threshold: float = 0.5) -> DataFrame:
     """The documents whose score reaches ``threshold``, with their own columns."""
-    return score_documents(docs, model).where(F.col("quality_score") >= threshold).drop("quality_score")
+    return score_documents(docs, model, "__score").where(F.col("__score") >= threshold).drop("__score")

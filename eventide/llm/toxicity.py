@@ -99,11 +99,14 @@ def learn(docs: DataFrame, labels: DataFrame, learnable: Column, most: int = SAM
     return model
 
 
-def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """All columns of ``docs`` and ``toxicity_score``: near 1 for a toxic text."""
+def score_documents(docs: DataFrame, model: ToxicityModel, column: str = "toxicity_score") -> DataFrame:
+    """All columns of ``docs`` and the score in ``column``: near 1 for a toxic text.
+
+    Null and empty texts are scored as empty ones. A column of that name is replaced.
+    """
     def run(batches):
         for batch in slices(batches):
-            yield batch.append_column("toxicity_score", pa.array(model.score(texts(batch))))
+            yield batch.append_column(column, pa.array(model.score(texts(batch))))
 
-    kept = docs.drop("toxicity_score")
-    return kept.mapInArrow(run, with_field(kept, "toxicity_score", "double"))
+    kept = docs.drop(column)
+    return kept.mapInArrow(run, with_field(kept, column, "double"))
