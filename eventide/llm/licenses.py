@@ -12,6 +12,8 @@ Only Spark SQL functions are used.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,18 +68,21 @@ def document_counts(docs: DataFrame, notices=NOTICES) -> dict[str, int]:
 
 
 def _places(notice: Notice, counts: dict[str, int]) -> Column:
-    """Where the key phrase of a notice starts, as positions in ``words``."""
+    """Where the key phrase of a notice starts, as positions in ``words``.
+
+    Each of the two rarest words says where the phrase would start; the starts
+    that both give are compared with the phrase. The work grows with the number
+    of places, however many notices one text holds.
+    """
     key = notice.key.split()
-    first, second = sorted(range(len(key)), key=lambda k: (counts[key[k]], k))[:2]
+    rarest = sorted(range(len(key)), key=lambda k: (counts[key[k]], k))[:2]
+    starts = F.array_intersect(*(F.transform(F.filter("spots", lambda spot: spot["word"] == key[k]),
+                                             lambda spot: spot["at"] - k) for k in rarest))
 
-    def agrees(spot: Column) -> Column:
-        return F.exists("spots", lambda other: (other["word"] == key[second])
-                        & (other["at"] - second == spot["at"] - first))
+    def stands_at(start: Column) -> Column:
+        return reduce(and_, (F.get("words", start + k) == word for k, word in enumerate(key)))
 
-    starts = F.transform(F.filter("spots", lambda spot: (spot["word"] == key[first]) & agrees(spot)),
-                         lambda spot: spot["at"] - first)
-    return F.filter(starts, lambda start: (start >= 0)
-                    & (F.slice("words", F.greatest(start, F.lit(0)) + 1, len(key)) == _strings(key)))
+    return F.filter(starts, lambda start: (start >= 0) & stands_at(start))
 
 
 def _likeness(notice: Notice, places: Column) -> Column:
