@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from math import sqrt
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.batches import slices
@@ -84,11 +86,11 @@ def fingerprint_documents(docs: DataFrame, size: int = SKETCH_SIZE, words: int =
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, fingerprint string, n_shingles double")
 
 
-# Documents are compared with their successors in blocks of neighbouring ids:
-# so many documents per block on average, and never more blocks than the limit,
-# which also bounds the table of first ids that is sent to every task.
-BLOCK_DOCS = 128
-MOST_BLOCKS = 8192
+# Documents are compared with their successors in blocks of neighbouring ids.
+# Of n documents, about this many times the square root of n start a block, so
+# blocks and the list of their first ids, which every task gets, both stay small:
+# at 50 billion documents, 7 MB of ids and 56,000 documents a block.
+BLOCKS_PER_ROOT = 4
 
 
 def with_successor_head(docs: DataFrame) -> DataFrame:
@@ -96,21 +98,26 @@ def with_successor_head(docs: DataFrame) -> DataFrame:
 
     Adds ``block`` and ``borrowed``: rows with ``borrowed`` repeat the document
     that follows the last one of their block. The document after the last of
-    all is the first. Only one document per block is repeated.
+    all is the first. Only one document per block is repeated. A hash picks the
+    ids that start a block, so gaps between ids make no block larger.
     """
-    spread = docs.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("doc_id").alias("n")).first()
-    low, high, count = spread.low or 0, spread.high or 0, spread.n
-    blocks = max(1, min(MOST_BLOCKS, count // BLOCK_DOCS))
-    width = (high - low) // blocks + 1
-    # rows without an id come before all others
-    block = F.coalesce(F.floor((F.col("doc_id") - low) / width), F.lit(-1)).cast("long")
+    spread = docs.agg(F.min("doc_id").alias("low"), F.count("doc_id").alias("n"), F.count("*").alias("rows")).first()
+    every = max(1, round(sqrt(spread.n) / BLOCKS_PER_ROOT))
+    starts_block = (F.col("doc_id") == F.lit(spread.low)) | (F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)
+    heads = docs.where(starts_block).select("doc_id").distinct().toPandas()["doc_id"]
+    bounds = np.sort(heads.to_numpy(np.int64))
+
+    @F.pandas_udf("long")
+    def blocks_before(doc_id: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(bounds, doc_id.to_numpy(np.int64), side="right"))
+
+    # rows without an id come before all others, in block 0
+    block = F.when(F.col("doc_id").isNull(), F.lit(0)).otherwise(blocks_before(F.coalesce("doc_id", F.lit(0)))).cast("long")
     rows = docs.select("doc_id", "text", block.alias("block"))
-    order = Window.orderBy("block")  # over at most one row per block
-    heads = (rows.groupBy("block").agg(F.min("doc_id").alias("doc_id"))
-             .select(F.coalesce(F.lag("block").over(order), F.max("block").over(Window.partitionBy())).alias("before"),
-                     F.col("block").alias("of"), F.col("doc_id").alias("head")))
-    borrowed = (rows.join(F.broadcast(heads), (F.col("block") == F.col("of")) & F.col("doc_id").eqNullSafe(F.col("head")))
-                .groupBy("before").agg(F.min(F.struct("doc_id", "text")).alias("row"))
+    first, last = int(spread.rows == spread.n), len(bounds)
+    before = F.when(F.col("block") == first, F.lit(last)).otherwise(F.col("block") - 1).cast("long")
+    borrowed = (docs.where(F.col("doc_id").isNull() | starts_block).select("doc_id", "text", block.alias("block"))
+                .groupBy(before.alias("before")).agg(F.min(F.struct("doc_id", "text")).alias("row"))
                 .select("row.doc_id", "row.text", F.col("before").alias("block"), F.lit(True).alias("borrowed")))
     return rows.withColumn("borrowed", F.lit(False)).unionByName(borrowed)
 
