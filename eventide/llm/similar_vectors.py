@@ -4,10 +4,11 @@ Vectors are packed into blocks, and each block of queries meets each block of
 candidates once. A block keeps two score lists per query, one for each half of
 the components, and the search runs in three phases:
 
-1. every block gathers the best entries of its lists and their full scores;
-   the k-th best of all is a safe cutoff for the query;
-2. with the cutoff sent back, every block collects the entries that reach half
-   of it in one of the lists: a full score cannot reach the cutoff otherwise;
+1. the blocks with the longest vectors gather the best entries of their lists
+   and their full scores; the k-th best of all is a safe cutoff for the query;
+2. with the cutoff sent back, every block whose vectors are long enough for it
+   collects the entries that reach half of it in one of the lists: a full score
+   cannot reach the cutoff otherwise;
 3. the full scores of the collected entries are resolved exactly and ranked.
 
 Components are whole numbers, so sums in double precision are exact while
@@ -26,37 +27,57 @@ from pyspark.sql import functions as F
 from eventide.llm.batches import stored
 
 # Vectors per block of candidates and per block of queries.
-BLOCK_ROWS = 4096
+BLOCK_ROWS = 1024
 QUERY_ROWS = 1024
+# Blocks cut at once from vectors sorted by length; the first of them leads.
+SORTED_BLOCKS = 8
 
 
 def _blocks(vectors: DataFrame, rows: int) -> DataFrame:
-    """Pack (vec_id, vector) rows into blocks of equal dimension: ``dim``, ``ids``, ``data``."""
+    """Pack (vec_id, vector) rows into blocks of equal dimension and similar length.
+
+    Gives ``dim``, ``ids``, ``data`` and ``leads``, true for the block with the
+    longest vectors of those cut at once.
+    """
     def run(batches):
         waiting: dict[int, list] = {}
         for batch in batches:
             for vec_id, vector in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 same = waiting.setdefault(len(vector), [])
                 same.append((vec_id, vector))
-                if len(same) == rows:
-                    yield _block(waiting.pop(len(vector)))
+                if len(same) == rows * SORTED_BLOCKS:
+                    yield from _cut(waiting.pop(len(vector)), rows)
         for same in waiting.values():
-            yield _block(same)
+            yield from _cut(same, rows)
 
-    return vectors.mapInArrow(run, "dim long, ids array<long>, data binary")
+    return vectors.mapInArrow(run, "dim long, ids array<long>, data binary, leads boolean")
 
 
-def _block(rows: list[tuple]) -> pa.RecordBatch:
-    ids, vectors = zip(*rows)
-    return pa.RecordBatch.from_arrays(
-        [pa.array([len(vectors[0])], pa.int64()), pa.array([ids], pa.list_(pa.int64())),
-         pa.array([np.array(vectors, "<f8").tobytes()], pa.binary())], ["dim", "ids", "data"])
+def _cut(rows: list[tuple], size: int) -> Iterator[pa.RecordBatch]:
+    ids, vectors = np.array([i for i, _ in rows], np.int64), np.array([v for _, v in rows], "<f8")
+    order = np.argsort(-np.linalg.norm(vectors, axis=1), kind="stable")
+    for start in range(0, len(order), size):
+        part = order[start:start + size]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([vectors.shape[1]], pa.int64()), pa.array([ids[part]], pa.list_(pa.int64())),
+             pa.array([vectors[part].tobytes()], pa.binary()), pa.array([start == 0])], ["dim", "ids", "data", "leads"])
 
 
 def _unpack(ids: list[int], data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.array(ids, np.int64), np.frombuffer(data, "<f8").reshape(len(ids), -1)
 
 
+def within_reach(q: np.ndarray, x: np.ndarray, cutoffs: np.ndarray) -> np.ndarray:
+    """Which queries may find a score at their cutoff among ``x``, by length alone.
+
+    No product exceeds the product of both lengths, in either half.
+    """
+    half = (x.shape[1] + 1) // 2
+    most = sum(np.linalg.norm(q[:, part], axis=1) * np.linalg.norm(x[:, part], axis=1).max()
+               for part in (slice(half), slice(half, None)))
+    return most * (1 + 1e-9) >= cutoffs
+
+
 def _half_scores(queries: tuple, rows: tuple) -> tuple[np.ndarray, np.ndarray]:
     """The two score lists of each query; its own row is out of reach."""
     (query_ids, q), (ids, x) = queries, rows
@@ -85,6 +106,10 @@ def _local_lists(queries: tuple, rows: tuple, k: int) -> Iterator[tuple]:
 
 
 def _resolved(queries: tuple, rows: tuple, cutoffs: np.ndarray, k: int) -> Iterator[tuple]:
+    able = within_reach(queries[1], rows[1], cutoffs)
+    if not able.any():
+        return
+    queries, cutoffs = (queries[0][able], queries[1][able]), cutoffs[able]
     first, second = _half_scores(queries, rows)
     reach = np.maximum(first, second) >= cutoffs[:, None] / 2
     for n, query in enumerate(queries[0]):
@@ -140,7 +165,7 @@ def top_products(vectors: DataFrame, is_query, k: int = 5, scale: int = 256, id_
             for q, qd, i, d in zip(*(batch.column(c).to_pylist() for c in ("query_ids", "query_data", "ids", "data"))):
                 yield from _scored(_local_lists(_unpack(q, qd), _unpack(i, d), k))
 
-    local = pairs.select("query_ids", "query_data", "ids", "data").mapInArrow(gather, _SCORED)
+    local = pairs.where("leads").select("query_ids", "query_data", "ids", "data").mapInArrow(gather, _SCORED)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     cutoffs = (local.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
                .groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")).otherwise(float("-inf")).alias("cutoff")))
