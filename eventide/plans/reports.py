@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.operators import alerts, forecast, reports, sequences, traffic, windows
+from eventide.operators import alerts, forecast, reports, sequences, silences, traffic, windows
 from eventide.plans.subscribers import CONNECTED_CALLS_CTE
 from eventide.sources.tables import read_table
 
@@ -51,6 +51,11 @@ def station_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.hourly_traffic(read_table(spark, data_dir, "call_log"))
 
 
+def station_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and day, the silence least expected at that time of day, to spot outages."""
+    return silences.unlikeliest_silences(read_table(spark, data_dir, "call_log"))
+
+
 # Calls per station for every hour (epoch ms) from the first to the last of all stations.
 HOURLY_LOAD_SQL = """
 WITH c AS (SELECT sid, call_time - ((call_time % 3600000) + 3600000) % 3600000 AS hour, count(*) AS calls
@@ -90,3 +95,19 @@ n AS (SELECT i.sid, i.hour, i.at, count(*) AS calls FROM i JOIN h ON h.sid = i.s
 p AS (SELECT sid, hour, max(calls) AS peak_calls FROM n GROUP BY ALL)
 SELECT sid, hour, CAST(busy_ms AS BIGINT) AS busy_ms, busy_ms / 3600000.0 AS erlangs, peak_calls FROM b JOIN p USING (sid, hour)
 """
+
+# Every silence with the calls usual in each hour it touches; the heaviest per station and day.
+UNLIKELIEST_SILENCES_SQL = """
+WITH c AS (SELECT sid, call_time AS ms, CAST(floor(call_time / 3600000.0) AS BIGINT) AS h FROM call_log WHERE call_time <> 0),
+l AS (SELECT max(ms) AS latest, floor(max(ms) / 86400000.0) - floor(min(ms) / 86400000.0) + 1 AS dates FROM c),
+u AS (SELECT sid, (h % 24 + 24) % 24 AS hour, count(*) AS calls FROM c GROUP BY ALL),
+s AS (SELECT sid, ms AS silent_from, h, lead(ms) OVER (PARTITION BY sid ORDER BY ms) AS silent_to FROM (SELECT DISTINCT * FROM c)),
+e AS (SELECT s.*, dates, coalesce(silent_to, latest) AS until, unnest(range(h * 3600000, coalesce(silent_to, latest), 3600000)) AS start
+      FROM s, l WHERE silent_to IS NOT NULL OR silent_from < latest),
+w AS (SELECT e.sid, silent_from, silent_to, dates,
+             sum(coalesce(calls, 0) * (least(until, start + 3600000) - greatest(silent_from, start))) AS weight
+      FROM e LEFT JOIN u ON u.sid = e.sid AND u.hour = (start // 3600000 % 24 + 24) % 24 GROUP BY ALL)
+SELECT sid, CAST(make_timestamp(silent_from * 1000) AS DATE) AS day, silent_from, silent_to,
+       weight / (dates * 3600000.0) AS expected_calls
+FROM w QUALIFY row_number() OVER (PARTITION BY sid, day ORDER BY weight DESC, silent_from) = 1
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.timeutil import MS_PER_HOUR, floor_to, timestamp_ms
+from eventide.operators import trends
 from eventide.plans.ingest import PARSED_FEED_CTE
 from eventide.plans.text import WORD_COUNTS_SQL
 from eventide.session import work_dir
@@ -80,6 +81,15 @@ def kafka_call_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
                                             "call_type", "call_time", "duration")
 
 
+def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words of each hour that rise most on a topic: its messages stream into a table of words."""
+    root = work_dir(spark, "topic-words")
+    for _ in range(2):
+        records = ingest.topic_stream(spark, table_path(data_dir, "topic_records"))
+        word_count.run_to_end(ingest.start_topic_words(records, f"{root}/words", f"{root}/checkpoint"))
+    return trends.trending(ingest.read_topic_words(spark, f"{root}/words"))
+
+
 def live_allowed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding call counts that fire again for late calls, and those that came too late.
 

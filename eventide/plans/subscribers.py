@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators import cleaning, influence, overlaps, pseudonyms
+from eventide.operators import cleaning, influence, movements, overlaps, pseudonyms, sequences, takeovers
+from eventide.plans.logins import BREAK_INS_SQL
 from eventide.session import work_dir
 from eventide.sinks import files
 from eventide.sources.tables import read_table
@@ -21,6 +22,17 @@ def overlapping_caller_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlaps.overlapping_calls(read_table(spark, data_dir, "call_log"))
 
 
+def station_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How subscribers move between stations, to plan the network and transport."""
+    return movements.station_trips(read_table(spark, data_dir, "call_log"))
+
+
+def break_in_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls from a subscriber's numbers in the hour after a break-in, to catch account takeovers."""
+    return takeovers.calls_after_break_ins(sequences.break_ins(read_table(spark, data_dir, "login_events")),
+                                           read_table(spark, data_dir, "phone_book"), read_table(spark, data_dir, "call_log"))
+
+
 def pseudonymised_calls(spark: SparkSession, data_dir: str, key: bytes = b"test-key") -> DataFrame:
     """The call log for analysts: numbers replaced by tokens under the secret ``key``."""
     calls = read_table(spark, data_dir, "call_log").select(
@@ -73,3 +85,24 @@ SELECT seq, CASE WHEN copy > 1 THEN 'redelivered' WHEN call_time <= 0 THEN 'bad_
                  ELSE 'clean' END AS label, sid, call_out, call_in, outcome, call_time, duration
 FROM o
 """
+
+# Successive calls of a number at two stations within an hour, by pair of stations.
+STATION_TRIPS_SQL = """
+WITH c AS (SELECT call_out, sid, call_time, min(seq) AS seq FROM call_log WHERE call_time <> 0 GROUP BY ALL),
+t AS (SELECT call_out, sid AS to_sid, lag(sid) OVER w AS from_sid, call_time - lag(call_time) OVER w AS ms
+      FROM c WINDOW w AS (PARTITION BY call_out ORDER BY call_time, seq))
+SELECT from_sid, to_sid, count(*) AS trips, count(DISTINCT call_out) AS callers, median(ms) AS median_ms
+FROM t WHERE from_sid <> to_sid AND ms < 3600000 GROUP BY ALL
+"""
+
+# Calls within an hour of a break-in, from numbers listed under the user's name.
+BREAK_IN_CALLS_SQL = rf"""
+WITH b AS ({BREAK_INS_SQL}),
+n AS (SELECT DISTINCT b.id, b.user_name, b.event_time * 1000 AS since, p.phone_number FROM b JOIN phone_book p
+        ON regexp_replace(nfc_normalize(b.user_name), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')
+         = regexp_replace(nfc_normalize(p.name), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'))
+SELECT n.id, c.seq, n.user_name, c.call_out, c.call_in, c.call_time,
+       CASE WHEN c.call_in IS NOT NULL THEN NOT EXISTS (
+         SELECT 1 FROM call_log o WHERE o.call_out = c.call_out AND o.call_in = c.call_in AND o.call_time < c.call_time) END AS new_contact
+FROM n JOIN call_log c ON c.call_out = n.phone_number AND c.call_time >= n.since AND c.call_time < n.since + 3600000
+"""

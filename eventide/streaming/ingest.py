@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventide.functions.calls import CALL_COLUMNS, parse_call_line
 from eventide.functions.text import utf8_text
-from eventide.functions.timeutil import utc_hour_bucket
+from eventide.functions.timeutil import MS_PER_HOUR, floor_to, timestamp_ms, utc_hour_bucket
 from eventide.sources.tables import SCHEMAS, stream_files
 
 # Declared schema of the hourly call table as written by the ingest.
@@ -119,3 +119,19 @@ def start_topic_ingest(records: DataFrame, table: str, quarantine: str, checkpoi
 def topic_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     """Recorded topic records (Kafka source schema) under ``path`` as a stream."""
     return stream_files(spark, path, SCHEMAS["topic_records"], files_per_trigger)
+
+
+TOPIC_WORDS = "partition int, offset bigint, hour bigint, word string"
+
+
+def start_topic_words(records: DataFrame, table: str, checkpoint: str, topic: str = "words", once: bool = True) -> StreamingQuery:
+    """Append the words of a topic, one per message, to ``table`` with the UTC hour of the message."""
+    words = records.where((F.col("topic") == topic) & F.col("value").isNotNull()).select(
+        "partition", "offset", floor_to(timestamp_ms(F.col("timestamp")), MS_PER_HOUR).alias("hour"),
+        utf8_text(F.col("value")).alias("word"))
+    return _start(words, table, checkpoint, once)
+
+
+def read_topic_words(spark: SparkSession, table: str) -> DataFrame:
+    """``hour, word`` of every message once, also of those fetched twice."""
+    return spark.read.schema(TOPIC_WORDS).parquet(table).dropDuplicates(["partition", "offset"]).select("hour", "word")

@@ -80,6 +80,9 @@ OUTPUT_CASES = [
     (subscribers.overlapping_caller_calls, subscribers.OVERLAPPING_CALLS_SQL),
     (subscribers.clean_call_table, subscribers.LABELLED_CALLS_SQL),
     (logins.login_break_ins, logins.BREAK_INS_SQL),
+    (subscribers.station_movements, subscribers.STATION_TRIPS_SQL),
+    (subscribers.break_in_calls, subscribers.BREAK_IN_CALLS_SQL),
+    (reports.station_silences, reports.UNLIKELIEST_SILENCES_SQL),
 ]
 
 
