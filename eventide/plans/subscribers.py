@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators import cleaning, influence, movements, overlaps, pseudonyms, sequences, takeovers
+from eventide.operators import cleaning, contacts, influence, movements, overlaps, pseudonyms, sequences, takeovers
 from eventide.plans.logins import BREAK_INS_SQL
 from eventide.session import work_dir
 from eventide.sinks import files
@@ -33,6 +33,11 @@ def break_in_calls(spark: SparkSession, data_dir: str) -> DataFrame:
                                            read_table(spark, data_dir, "phone_book"), read_table(spark, data_dir, "call_log"))
 
 
+def shared_contact_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of numbers that call largely the same people: one subscriber behind two numbers."""
+    return contacts.shared_contacts(read_table(spark, data_dir, "call_log"))
+
+
 def pseudonymised_calls(spark: SparkSession, data_dir: str, key: bytes = b"test-key") -> DataFrame:
     """The call log for analysts: numbers replaced by tokens under the secret ``key``."""
     calls = read_table(spark, data_dir, "call_log").select(
@@ -106,3 +111,14 @@ SELECT n.id, c.seq, n.user_name, c.call_out, c.call_in, c.call_time,
          SELECT 1 FROM call_log o WHERE o.call_out = c.call_out AND o.call_in = c.call_in AND o.call_time < c.call_time) END AS new_contact
 FROM n JOIN call_log c ON c.call_out = n.phone_number AND c.call_time >= n.since AND c.call_time < n.since + 3600000
 """
+
+# All pairs of numbers with a contact in common, and how alike their contacts are.
+SHARED_CONTACTS_SQL = """
+WITH c AS (SELECT DISTINCT call_out, call_in FROM call_log WHERE call_type = 'success' AND call_in <> call_out),
+n AS (SELECT call_out, count(*) AS size FROM c GROUP BY ALL HAVING count(*) >= 5),
+s AS (SELECT a.call_out AS number_a, b.call_out AS number_b, count(*) AS shared
+      FROM c a JOIN c b ON a.call_in = b.call_in AND a.call_out < b.call_out GROUP BY ALL)
+SELECT number_a, number_b, shared, shared / (a.size + b.size - shared) AS similarity
+FROM s JOIN n a ON a.call_out = number_a JOIN n b ON b.call_out = number_b
+WHERE shared / (a.size + b.size - shared) >= CAST(0.3 AS DOUBLE)
+"""

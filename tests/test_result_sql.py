@@ -81,6 +81,7 @@ OUTPUT_CASES = [
     (subscribers.clean_call_table, subscribers.LABELLED_CALLS_SQL),
     (logins.login_break_ins, logins.BREAK_INS_SQL),
     (subscribers.station_movements, subscribers.STATION_TRIPS_SQL),
+    (subscribers.shared_contact_numbers, subscribers.SHARED_CONTACTS_SQL),
     (subscribers.break_in_calls, subscribers.BREAK_IN_CALLS_SQL),
     (reports.station_silences, reports.UNLIKELIEST_SILENCES_SQL),
 ]

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import hmac
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from eventide.operators.contacts import shared_contacts
 from eventide.operators.influence import influence
 from eventide.plans import calls, subscribers
 
@@ -102,3 +104,15 @@ def test_resource_is_released_after_a_failure(spark, tmp_path):
     with pytest.raises(Exception, match="made up for the test"):
         failing.collect()
     assert list(tmp_path.iterdir())
+
+
+def test_shared_contacts_match_all_pairs(spark):
+    """Small sets around a few contacts that nearly everybody calls."""
+    rng = random.Random(6)
+    sets = {f"n{k:03}": {f"hot{j}" for j in range(3) if rng.random() < 0.8} | {f"c{rng.randrange(40)}" for _ in range(rng.randint(2, 16))}
+            for k in range(120)}
+    rows = [(n, c, "success") for n, contacts in sets.items() for c in contacts] + [("n000", "n000", "success"), ("n001", None, "success")]
+    found = shared_contacts(spark.createDataFrame(rows, "call_out string, call_in string, call_type string")).collect()
+    expected = {(a, b, len(sets[a] & sets[b])) for a in sets for b in sets if a < b and min(len(sets[a]), len(sets[b])) >= 5
+                and 10 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])}
+    assert expected and sorted((r.number_a, r.number_b, r.shared) for r in found) == sorted(expected)
