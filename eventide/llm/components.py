@@ -17,7 +17,8 @@ def connected(edges: DataFrame) -> DataFrame:
     logarithm of the longest path. Roots combine before the shuffle, and a node
     with very many edges is split by adaptive joins.
     """
-    both = edges.select("a", "b").union(edges.select("b", "a")).distinct()
+    directions = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = edges.select(F.explode(directions).alias("edge")).select("edge.*").distinct()
     both = stored(both, "component-edges")
     roots = stored(both.groupBy(F.col("a").alias("node"))
                    .agg(F.min(F.least("a", "b")).alias("root")), "component-roots")

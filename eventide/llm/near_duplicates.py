@@ -80,11 +80,8 @@ def _differing_digits(one: str, other: str) -> Column:
 
 
 def _first_shared_band(one: str, other: str) -> Column:
-    """The number of the first band in which two signatures have the same digits; a number holds two bands."""
-    def shared(digits: Column, at: Column) -> Column:
-        differing = digits.bitwiseXOR(F.get(other, at))
-        return F.when(F.shiftleft(differing, 32) == 0, 2 * at).when(F.shiftrightunsigned(differing, 32) == 0, 2 * at + 1)
-    return F.array_min(F.transform(one, shared))
+    """The number of the first band on which two documents agree; the keys tell, as the digits may agree by chance."""
+    return F.array_position(F.zip_with(one, other, lambda a, b: a == b), True) - 1
 
 
 def _most_differing(percent: int) -> int:
@@ -174,17 +171,18 @@ def _pairs_left_apart(members: DataFrame, roots: DataFrame, classes: DataFrame,
     mixed = (placed.groupBy("band").agg(F.max_by("root", F.struct("middle", "doc_id")).alias("main"),
                                         F.min("root").alias("low"), F.max("root").alias("high"))
              .where("low <> high").select("band", "main"))
-    placed = (placed.join(mixed, "band").join(classes.select("doc_id", "digits"), "doc_id")
-              .select("band", "number", "doc_id", "size", "root", "digits", (F.col("root") != F.col("main")).alias("apart")))
+    placed = (placed.join(mixed, "band").join(classes.select("doc_id", "digits", "bands"), "doc_id")
+              .select("band", "number", "doc_id", "size", "root", "digits", "bands", (F.col("root") != F.col("main")).alias("apart")))
     placed = stored(placed, "near-duplicate-members")
     apart = placed.where("apart").select("band", F.col("doc_id").alias("a"), F.col("size").alias("size_a"),
-                                         F.col("root").alias("root_a"), F.col("digits").alias("digits_a"))
+                                         F.col("root").alias("root_a"), F.col("digits").alias("digits_a"),
+                                         F.col("bands").alias("bands_a"))
     # a set that is much smaller than another cannot resemble it enough, and
     # signatures that differ in many digits belong to pairs far below the threshold
     alike = (F.expr(f"100 * least(size, size_a) >= {percent} * greatest(size, size_a)")
              & (_differing_digits("digits", "digits_a") <= _most_differing(percent)))
     once = (~F.col("apart") | (F.col("a") < F.col("doc_id"))) & (F.col("root") != F.col("root_a"))
-    pairs = apart.join(placed, "band").where(once & alike & (_first_shared_band("digits", "digits_a") == F.col("number")))
+    pairs = apart.join(placed, "band").where(once & alike & (_first_shared_band("bands", "bands_a") == F.col("number")))
     pairs = stored(pairs.select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")), "near-duplicate-pairs")
     discard(placed)
     return pairs

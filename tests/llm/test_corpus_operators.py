@@ -68,6 +68,21 @@ def test_near_duplicates_match_all_pairs(spark, odd_rows):
     assert {r.doc_id for r in kept.collect()} == {i for i in root if root[i] == i} | {None}
 
 
+def test_pairs_left_apart_are_compared_in_a_band_they_share(spark):
+    """Pairs over the threshold, also those with a band that agrees only in the last digits of its coordinates."""
+    rng = random.Random(8)
+    rows = []
+    for k in range(300):
+        words = [f"w{k}x{j}" for j in range(210)]
+        start = rng.randint(1, 20)
+        rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(words[start:]))]
+    _, classes = near_duplicates._distinct_sets(documents(spark, rows), 5)
+    members = near_duplicates._with_shared_bands(classes)
+    roots = classes.select("doc_id", F.col("doc_id").alias("root"))
+    pairs = near_duplicates._pairs_left_apart(members, roots, classes, 80).collect()
+    assert sorted(map(tuple, pairs)) == [(2 * k, 2 * k + 1) for k in range(300)]
+
+
 def test_repeated_bytes_match_every_string(spark, odd_rows, monkeypatch):
     shared = " ".join(prose(9, 40))
     rows = odd_rows + [(30 + k, f"{k} {shared} {k}") for k in range(8)]
