@@ -9,7 +9,12 @@ below, and divided by its total.
 
 What is still missing after a step is at most ``damping / (1 - damping)`` times
 what the step added, all numbers together. Every ``s`` is at least 1, so once
-that bound is below ``tolerance``, no number is off by a larger share.
+that bound is below ``tolerance``, no number is off by a larger share. In a large
+network another bound gets there sooner: where no ``s`` grew by more than a share
+``e`` of itself, none is off by more than ``e`` times the largest ``s``, because
+what is passed on of the final ``s`` falls short of it by 1 everywhere. That one
+has to hold :data:`CLOSER` times as well, so that influences keep their first six
+digits in networks of any size.
 """
 
 from __future__ import annotations
@@ -22,6 +27,8 @@ from eventide.session import ensure_checkpoint_dir
 
 # Callees of a number that are handled together; a number that calls more is split.
 CALLEES_TOGETHER = 100_000
+# How much closer than the tolerance a large network is solved.
+CLOSER = 1000
 # Steps between two checkpoints of the influence.
 STEPS = 4
 
@@ -36,36 +43,45 @@ def call_network(calls: DataFrame) -> DataFrame:
 def influence(network: DataFrame, damping: float = 0.85, tolerance: float = 0.0005) -> DataFrame:
     """``number, influence, callers`` for every number of a :func:`call_network`.
 
-    All influences sum to 1. Each iteration moves one row per number and the
-    influence that tasks have added up for each callee; the network itself is
-    dealt by caller once and kept. A caller with very many callees is split.
+    All influences sum to 1. Numbers are counted through once, so that each
+    iteration moves only an id per number and the influence that tasks have added
+    up for each callee; the network itself is dealt and sorted by caller once and
+    kept. A caller with very many callees is split.
     """
-    ensure_checkpoint_dir(network.sparkSession)
+    spark = network.sparkSession
+    ensure_checkpoint_dir(spark)
     network = network.checkpoint()
     made = network.groupBy(F.col("caller").alias("number")).agg(
         F.sum("calls").alias("made"), F.ceil(F.count("*") / CALLEES_TOGETHER).alias("parts"))
     received = network.groupBy(F.col("callee").alias("number")).agg(F.count("*").alias("callers"))
-    numbers = (received.join(made, "number", "full_outer")
-               .select("number", "made", "parts", F.coalesce("callers", F.lit(0)).alias("callers"),
-                       F.lit(1.0).alias("s"), F.lit(0.0).alias("before")).checkpoint())
-    links = (network.join(made, F.col("caller") == F.col("number"))
-             .select("caller", F.pmod(F.xxhash64("callee"), "parts").alias("part"), "callee",
-                     (F.col("calls") / F.col("made")).alias("share"))
-             .repartition("caller", "part").persist())
+    names = (received.join(made, "number", "full_outer")
+             .select(F.monotonically_increasing_id().alias("id"), "number", "made", "parts",
+                     F.coalesce("callers", F.lit(0)).alias("callers")).checkpoint())
+    callers = names.select(F.col("number").alias("caller"), F.col("id").alias("from"), "made", "parts")
+    callees = names.select(F.col("number").alias("callee"), F.col("id").alias("to"))
+    # a fixed number of partitions, or each iteration would deal the network again
+    links = (network.join(callers, "caller").join(callees, "callee")
+             .select("from", F.pmod(F.xxhash64("to"), "parts").alias("part"), "to", (F.col("calls") / F.col("made")).alias("share"))
+             .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "from", "part")
+             .sortWithinPartitions("from", "part").persist())
+    numbers = names.select("id", "parts", F.lit(1.0).alias("s"), F.lit(0.0).alias("before"))
     try:
         while True:
             for _ in range(STEPS):
-                given = numbers.where("made is not null").select(
-                    F.col("number").alias("caller"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "s")
-                passed = (links.join(given, ["caller", "part"]).groupBy(F.col("callee").alias("number"))
+                given = numbers.where("parts is not null").select(
+                    F.col("id").alias("from"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "s")
+                passed = (links.join(given, ["from", "part"]).groupBy(F.col("to").alias("id"))
                           .agg(F.sum(F.col("s") * F.col("share")).alias("passed")))
-                numbers = numbers.join(passed, "number", "left").select(
-                    "number", "made", "parts", "callers",
-                    (1 + damping * F.coalesce("passed", F.lit(0.0))).alias("s"), F.col("s").alias("before"))
+                numbers = numbers.join(passed, "id", "left").select(
+                    "id", "parts", (1 + damping * F.coalesce("passed", F.lit(0.0))).alias("s"), F.col("s").alias("before"))
             numbers = numbers.checkpoint()
-            total, added = numbers.agg(F.sum("s"), F.sum(F.col("s") - F.col("before"))).first()
-            if not total or added * damping / (1 - damping) < tolerance:
+            grown = F.col("s") - F.col("before")
+            total, added, largest, pace = numbers.agg(F.sum("s"), F.sum(grown), F.max("s"), F.max(grown / F.col("s"))).first()
+            if not total:
+                break
+            missing = added * damping / (1 - damping)
+            if min(missing, CLOSER * pace * (largest + missing)) < tolerance:
                 break
     finally:
         links.unpersist()
-    return numbers.select("number", (F.col("s") / total).alias("influence"), "callers")
+    return names.join(numbers, "id").select("number", (F.col("s") / total).alias("influence"), "callers")
