@@ -28,29 +28,48 @@ _ENTRY = "array<struct<kind:string,seq:bigint,log_count:bigint>>"
 
 
 def _windows(calls: DataFrame, carried: DataFrame, watermark: Column, size: int, slide: int, lateness: int) -> DataFrame:
-    """Windows that fire in a batch, and under the kind ``open`` those to carry on."""
+    """Windows that fire in a batch, and under the kind ``open`` those to carry on.
+
+    The watermark alone decides whether all calls of a window are on time in
+    this batch, make it fire again or have expired. Nearly all windows are on
+    time, which takes a plain count, or expired, which takes none; only those of
+    the few seconds between list their calls.
+    """
     last = F.col("window_start") + size - 1
     on_time = watermark.isNull() | (watermark < last)
+    expired = watermark.isNotNull() & (watermark >= last + lateness)
     counted = assign_windows(calls.select("sid", "seq", "call_time"), "call_time", size, slide)
-    counted = counted.where(on_time | (watermark < last + lateness)).select(
-        "sid", "window_start", F.when(on_time, 1).otherwise(0).alias("on_time"), F.lit(0).alias("again"),
-        F.lit(False).alias("fired"), F.when(~on_time, F.col("seq")).alias("refire"))
+    nothing = F.lit(None).cast("long")
+
+    waiting = (carried.where(on_time).select("sid", "window_start", "on_time")
+               .unionByName(counted.where(on_time).select("sid", "window_start", F.lit(1).alias("on_time")))
+               .groupBy("sid", "window_start").agg(F.sum("on_time").alias("on_time"))
+               .select("sid", "window_start", F.lit("open").alias("kind"), nothing.alias("seq"), nothing.alias("log_count"),
+                       "on_time", F.lit(0).cast("long").alias("again"), F.lit(False).alias("fired")))
+    closing = carried.where(expired & ~F.col("fired") & (F.col("on_time") > 0)).select(
+        "sid", "window_start", F.lit("on_time").alias("kind"), nothing.alias("seq"), F.col("on_time").alias("log_count"),
+        "on_time", "again", F.lit(True).alias("fired"))
+    between = ~on_time & ~expired
+    return waiting.unionByName(closing).unionByName(_firing_again(carried.where(between), counted.where(between)))
+
+
+def _firing_again(carried: DataFrame, calls: DataFrame) -> DataFrame:
+    """Windows past their end that still take late calls: each fires once, then once for every such call."""
+    late = calls.select("sid", "window_start", F.lit(0).alias("on_time"), F.lit(0).alias("again"),
+                        F.lit(False).alias("fired"), F.col("seq").alias("refire"))
     windows = (carried.select("sid", "window_start", "on_time", "again", "fired", F.lit(None).cast("long").alias("refire"))
-               .unionByName(counted).groupBy("sid", "window_start")
+               .unionByName(late).groupBy("sid", "window_start")
                .agg(F.sum("on_time").alias("on_time"), F.sum("again").alias("before"), F.max("fired").alias("fired"),
                     F.array_sort(F.collect_list("refire")).alias("refires")))
 
     def entry(kind: str, seq, count) -> Column:
         return F.struct(F.lit(kind).alias("kind"), F.lit(seq).cast("long").alias("seq"), F.lit(count).cast("long").alias("log_count"))
 
-    def if_so(condition: Column, one: Column) -> Column:
-        return F.when(condition, F.array(one)).otherwise(F.array().cast(_ENTRY))
-
-    first = if_so(~on_time & ~F.col("fired") & (F.col("on_time") > 0), entry("on_time", None, F.col("on_time")))
+    first = F.when(~F.col("fired") & (F.col("on_time") > 0), F.array(entry("on_time", None, F.col("on_time"))))
     again = F.transform("refires", lambda seq, at: entry("refire", seq, F.col("on_time") + F.col("before") + at + 1))
-    still_open = if_so(watermark.isNull() | (watermark < last + lateness), entry("open", None, None))
-    return windows.select("sid", "window_start", F.explode(F.concat(first, again, still_open)).alias("e"), "on_time",
-                          (F.col("before") + F.size("refires")).alias("again"), (~on_time).alias("fired")).select(
+    entries = F.concat(first.otherwise(F.array().cast(_ENTRY)), again, F.array(entry("open", None, None)))
+    return windows.select("sid", "window_start", F.explode(entries).alias("e"), "on_time",
+                          (F.col("before") + F.size("refires")).alias("again"), F.lit(True).alias("fired")).select(
         "sid", "window_start", "e.*", "on_time", "again", "fired")
 
 

@@ -77,6 +77,14 @@ def test_windows_and_late_rows_across_batches(spark, tmp_path):
     assert sorted(map(tuple, lateness.late_rows(folders).collect())) == sorted(late)
 
 
+def test_calls_on_time_are_counted_without_listing_them(spark, tmp_path):
+    calls = spark.createDataFrame(made_up_calls(2), CALLS)
+    nothing_carried = BatchFolders(spark, str(tmp_path)).read("windows", lateness.WINDOWS)
+    windows = lateness._windows(calls, nothing_carried, F.lit(None).cast("long"), 10_000, 5000, 5000)
+    assert "collect_list" not in windows._jdf.queryExecution().optimizedPlan().toString()
+    assert windows.agg(F.sum("on_time")).first()[0] == 2 * calls.count()
+
+
 @pytest.mark.parametrize("cuts", [[], [2, 150, 151]])
 def test_callee_alerts_do_not_depend_on_the_split(spark, tmp_path, cuts):
     rows = made_up_calls(2)
