@@ -5,7 +5,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -29,17 +29,18 @@ def calls_after_break_ins(break_ins: DataFrame, directory: DataFrame, calls: Dat
     def matched(name: str):
         return strip_control(_composed(F.col(name))).alias("subscriber")
 
-    numbers = directory.select(F.col("phone_number").alias("call_out"), matched("name"))
+    numbers = directory.select(F.col("phone_number").alias("call_out"), matched("name")).distinct()
     since = F.col("event_time") * 1000
     # calls meet break-ins by number and time bucket, so a busy number is split
     bucket = floor_to(since, within_ms)
-    watched = (break_ins.select("id", "user_name", since.alias("since"), matched("user_name"), bucket.alias("first"))
-               .join(numbers, "subscriber").select("id", "user_name", "since", "first", "call_out").distinct()
-               .withColumn("bucket", F.explode(F.array("first", F.col("first") + within_ms))).drop("first"))
-    made = calls.select("seq", "call_out", "call_in", "call_time", floor_to(F.col("call_time"), within_ms).alias("bucket"))
-    found = (made.join(watched, ["call_out", "bucket"])
-             .where((F.col("call_time") >= F.col("since")) & (F.col("call_time") < F.col("since") + within_ms)))
-    first_calls = (calls.join(watched.select("call_out").distinct(), "call_out", "left_semi")
-                   .groupBy("call_out", "call_in").agg(F.min("call_time").alias("first_call")))
-    return found.join(first_calls, ["call_out", "call_in"], "left").select(
-        "id", "seq", "user_name", "call_out", "call_in", "call_time", (F.col("first_call") == F.col("call_time")).alias("new_contact"))
+    watched = (break_ins.select("id", "user_name", "event_time").distinct()
+               .select("id", "user_name", since.alias("since"), matched("user_name"),
+                       F.explode(F.array(bucket, bucket + within_ms)).alias("bucket"))
+               .join(numbers, "subscriber").drop("subscriber"))
+    # contacts are marked per call, before break-ins multiply the rows, and by pair, so a busy number is split here too
+    earlier = Window.partitionBy("call_out", "call_in").orderBy("call_time")
+    made = calls.select("seq", "call_out", "call_in", "call_time", floor_to(F.col("call_time"), within_ms).alias("bucket"),
+                        F.when(F.col("call_in").isNotNull(), F.rank().over(earlier) == 1).alias("new_contact"))
+    return (made.join(watched, ["call_out", "bucket"])
+            .where((F.col("call_time") >= F.col("since")) & (F.col("call_time") < F.col("since") + within_ms))
+            .select("id", "seq", "user_name", "call_out", "call_in", "call_time", "new_contact"))

@@ -13,6 +13,7 @@ import pytest
 
 from eventide.operators.contacts import shared_contacts
 from eventide.operators.influence import influence
+from eventide.operators.takeovers import calls_after_break_ins
 from eventide.plans import calls, subscribers
 
 
@@ -116,3 +117,17 @@ def test_shared_contacts_match_all_pairs(spark):
     expected = {(a, b, len(sets[a] & sets[b])) for a in sets for b in sets if a < b and min(len(sets[a]), len(sets[b])) >= 5
                 and 10 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])}
     assert expected and sorted((r.number_a, r.number_b, r.shared) for r in found) == sorted(expected)
+
+
+def test_break_ins_multiply_calls_in_the_last_join(spark):
+    """Contacts are marked per call, so no step sorts or moves a row for every break-in and call."""
+    # made-up break-ins, names and numbers
+    break_ins = spark.createDataFrame([(k, "Ana", 10_000 + k) for k in range(50)], "id long, user_name string, event_time long")
+    directory = spark.createDataFrame([("1", "Ana"), ("1", " Ana"), ("2", "Bo")], "phone_number string, name string")
+    made = [(0, "1", "8", 5), (1, "1", "8", 10_100_000), (2, "1", "9", 10_100_000), (3, "1", "9", 10_100_000),
+            (4, "1", "9", 10_100_001), (5, "1", None, 10_100_000), (6, "2", "9", 10_100_000)]
+    found = calls_after_break_ins(break_ins, directory, spark.createDataFrame(made, "seq long, call_out string, call_in string, call_time long"))
+    new = {1: False, 2: True, 3: True, 4: False, 5: None}
+    assert sorted((r.id, r.seq, r.new_contact) for r in found.collect()) == [(k, seq, new[seq]) for k in range(50) for seq in new]
+    joins = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in line]
+    assert "since" in joins[0]
