@@ -15,9 +15,9 @@ from __future__ import annotations
 import os
 import struct
 import zlib
-from collections.abc import Iterator
-from itertools import chain, filterfalse
+from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -39,6 +39,17 @@ _MARKS = ".,;:!?"
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 
+class _Known(dict):
+    """Ids of words; a new word gets a place that is filled once it is learnt."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: dict[str, bytearray] = {}
+
+    def __missing__(self, word: str) -> bytearray:
+        return self.new.setdefault(word, bytearray())
+
+
 class WordTokens:
     """Token ids of texts, by a tokenizer that drops white space between words.
 
@@ -56,8 +67,10 @@ class WordTokens:
         self.letters.pre_tokenizer = pre_tokenizers.Sequence([
             pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self.letters.encode_special_tokens = True
-        self.last = {i for token, i in self.full.get_vocab().items() if token.endswith("</w>")}
-        self.known: dict[str, bytes] = {}
+        vocabulary = self.full.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.known = _Known()
 
     def _encode(self, words: list[str]) -> Iterator[bytes]:
         for encoding in self.full.encode_batch_fast(words, add_special_tokens=False):
@@ -75,15 +88,14 @@ class WordTokens:
         self.known.update(zip(other, self._encode(other)))
         names, normal = list(plain), list(plain.values())
         for start in range(0, len(names), 1000):
-            ids = self.letters.encode(" ".join(normal[start:start + 1000]), add_special_tokens=False).ids
-            begin, at = 0, start
-            for end, i in enumerate(ids, 1):
-                if i in self.last:
-                    self.known[names[at]] = _to_bytes(ids[begin:end])
-                    begin, at = end, at + 1
-
-    def _learn(self, words: set[str]) -> None:
-        if len(self.known) + len(words) > REMEMBERED_WORDS:
+            [encoding] = self.letters.encode_batch_fast([" ".join(normal[start:start + 1000])], add_special_tokens=False)
+            ids = np.array(encoding.ids, "<u4")
+            ends = ((np.flatnonzero(self.last[ids]) + 1) * _ID_BYTES).tolist()
+            parts = map(ids.tobytes().__getitem__, map(slice, [0, *ends], ends))
+            self.known.update(zip(names[start:start + 1000], parts, strict=True))
+
+    def _learn(self, words: Iterable[str]) -> None:
+        if len(self.known) + len(self.known.new) > REMEMBERED_WORDS:
             self.known.clear()
         ends, other = {}, []
         for word in words:
@@ -103,12 +115,14 @@ class WordTokens:
     def encode(self, batch: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
         split = [[] if any(s in text for s in _SEPARATORS) else text.split() for text in batch]
-        # the words of this batch are learnt after any clearing, so all are there when joined
-        if new := set(filterfalse(self.known.__contains__, chain.from_iterable(split))):
-            if len(self.known) + len(new) > REMEMBERED_WORDS:
-                new = set(chain.from_iterable(split))
+        # each word is looked up once: in a large vocabulary that costs more than joining the ids
+        found = [list(map(self.known.__getitem__, words)) for words in split]
+        if new := self.known.new:
             self._learn(new)
-        out = [b"".join(map(self.known.__getitem__, words)) for words in split]
+            self.known.new = {}
+            for word, place in new.items():
+                place += self.known[word]
+        out = [b"".join(ids) for ids in found]
         for k, text in enumerate(batch):
             if not split[k] and text:
                 out[k] = next(self._encode([text]))

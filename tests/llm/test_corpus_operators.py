@@ -9,12 +9,14 @@ import hashlib
 import os
 import random
 import re
+import struct
 import sys
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from eventide.llm import (batches, byte_tokens, fingerprints, labelled_samples, licenses, near_duplicates, packing,
                           personal_data, quality, repeated_passages, similar_vectors, toxicity)
@@ -279,3 +281,32 @@ def test_empty_tables(spark):
                    quality.score_documents(docs, quality.learn(docs, labels, F.lit(True))),
                    toxicity.score_documents(docs, toxicity.learn(docs, labels, F.lit(True)))):
         assert result.count() == 0
+
+
+def test_words_are_looked_up_once_and_learnt_again_when_forgotten(monkeypatch):
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    plain = Tokenizer.from_file(tokenizer)
+    texts = ["One word, two Words; one word.", "", "Zoë said 3.5 times: naïve!", "words two said, one last word"]
+    expected = [struct.pack(f"<{len(ids)}I", *ids) for ids in (plain.encode(t, add_special_tokens=False).ids for t in texts)]
+    words = packing.WordTokens(tokenizer)
+    assert words.encode(texts) == expected
+
+    class Counted(type(words.known)):
+        lookups = 0
+
+        def __getitem__(self, word):
+            Counted.lookups += 1
+            return super().__getitem__(word)
+
+        def __contains__(self, word):
+            Counted.lookups += 1
+            return super().__contains__(word)
+
+    known, words.known = words.known, Counted()
+    words.known.update(known)
+    assert words.encode(texts) == expected
+    assert Counted.lookups == sum(len(t.split()) for t in texts)
+
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 5)
+    words = packing.WordTokens(tokenizer)
+    assert [words.encode([t])[0] for t in texts * 2] == expected * 2
