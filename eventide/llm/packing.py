@@ -13,12 +13,14 @@ length is a power of two, which need no padding.
 from __future__ import annotations
 
 import os
+import string
 import struct
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
@@ -32,101 +34,113 @@ SLACK = 1 / 64
 SHORTEST = 16
 # Words whose ids a worker remembers before it starts again.
 REMEMBERED_WORDS = 1_500_000
+# Documents whose words are told apart at a time; more of them share more words.
+DOCUMENTS_AT_ONCE = 1024
+# New words of letters encoded in one call.
+WORDS_AT_ONCE = 100
 
 _ID_BYTES = 4
-_MARKS = ".,;:!?"
-# Characters that Python splits at but the tokenizer's white-space rule does not.
+_MARKS = string.punctuation
+# Characters that Arrow splits at but the tokenizer's white-space rule does not.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 
 class _Known(dict):
-    """Ids of words; a new word gets a place that is filled once it is learnt."""
+    """Ids of words and marks; None for new ones."""
 
-    def __init__(self):
-        super().__init__()
-        self.new: dict[str, bytearray] = {}
-
-    def __missing__(self, word: str) -> bytearray:
-        return self.new.setdefault(word, bytearray())
+    def __missing__(self, part: str) -> None:
+        return None
 
 
 class WordTokens:
     """Token ids of texts, by a tokenizer that drops white space between words.
 
     Words between white space are encoded once and remembered, which gives the
-    ids of encoding the whole text because no token spans white space. Words of
-    letters only skip the general normaliser and splitter: many are encoded in
-    one call and told apart by the end-of-word mark in their last token.
+    ids of encoding the whole text because no token spans white space. Arrow
+    finds the different words of many texts, so only these are looked up, in
+    lower case and without the marks after them. New words of letters skip the
+    general splitter: many are encoded in one call and told apart by the
+    end-of-word mark in their last token.
     """
 
     def __init__(self, tokenizer_file: str):
-        self.full = Tokenizer.from_file(tokenizer_file)
-        self.full.encode_special_tokens = True
+        self.general = Tokenizer.from_file(tokenizer_file)
+        self.general.encode_special_tokens = True
+        self.normalizer = self.general.normalizer
+        self.general.normalizer = normalizers.Sequence([])
         self.letters = Tokenizer.from_file(tokenizer_file)
         self.letters.normalizer = normalizers.Sequence([])
-        self.letters.pre_tokenizer = pre_tokenizers.Sequence([
-            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.letters.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
         self.letters.encode_special_tokens = True
-        vocabulary = self.full.get_vocab()
+        self.to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        vocabulary = self.general.get_vocab()
         self.last = np.zeros(max(vocabulary.values()) + 1, bool)
         self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known = _Known()
 
-    def _encode(self, words: list[str]) -> Iterator[bytes]:
-        for encoding in self.full.encode_batch_fast(words, add_special_tokens=False):
+    def _encode(self, normal: list[str]) -> Iterator[bytes]:
+        """The ids of normalised texts."""
+        for encoding in self.general.encode_batch_fast(normal, add_special_tokens=False):
             yield _to_bytes(encoding.ids)
 
-    def _learn_letters(self, words: list[str]) -> None:
-        """Remember words made of letters, many per call."""
-        plain, other = {word: word.lower() for word in words if word.isascii()}, []
-        words = [word for word in words if not word.isascii()]
-        for word, normal in zip(words, self.full.normalizer.normalize_str(" ".join(words)).split(), strict=True):
-            if normal.isalpha():
-                plain[word] = normal
-            else:  # normalising can bring in combining marks, at which words are split
-                other.append(word)
-        self.known.update(zip(other, self._encode(other)))
-        names, normal = list(plain), list(plain.values())
-        for start in range(0, len(names), 1000):
-            [encoding] = self.letters.encode_batch_fast([" ".join(normal[start:start + 1000])], add_special_tokens=False)
+    def _learn(self, parts: list[str]) -> dict[str, bytes]:
+        """The ids of new words and marks, which are remembered."""
+        if len(self.known) + len(parts) > REMEMBERED_WORDS:
+            self.known.clear()
+        other = [part for part in parts if not part.isalpha()]
+        learnt = dict(zip(other, self._encode(other)))
+        letters = sorted((part for part in parts if part.isalpha()), key=str.isascii)
+        for start in range(0, len(letters), WORDS_AT_ONCE):
+            some = letters[start:start + WORDS_AT_ONCE]
+            # letters of ASCII are their own bytes in the vocabulary
+            spelt = some if some[0].isascii() else [self.to_bytes.pre_tokenize_str(part)[0][0] for part in some]
+            [encoding] = self.letters.encode_batch_fast([" ".join(spelt)], add_special_tokens=False)
             ids = np.array(encoding.ids, "<u4")
             ends = ((np.flatnonzero(self.last[ids]) + 1) * _ID_BYTES).tolist()
-            parts = map(ids.tobytes().__getitem__, map(slice, [0, *ends], ends))
-            self.known.update(zip(names[start:start + 1000], parts, strict=True))
-
-    def _learn(self, words: Iterable[str]) -> None:
-        if len(self.known) + len(self.known.new) > REMEMBERED_WORDS:
-            self.known.clear()
-        ends, other = {}, []
-        for word in words:
-            core = word.rstrip(_MARKS)
-            if core.isalpha():
-                ends[word] = core, word[len(core):]
-            else:
-                other.append(word)
-        known = self.known
-        self._learn_letters(list({core for core, _ in ends.values() if core not in known}))
-        other += {mark for _, mark in ends.values() if mark and mark not in known}
-        known.update(zip(other, self._encode(other)))
-        for word, (core, mark) in ends.items():
-            if mark:
-                known[word] = known[core] + known[mark]
+            learnt.update(zip(some, map(ids.tobytes().__getitem__, map(slice, [0, *ends], ends)), strict=True))
+        self.known.update(learnt)
+        return learnt
+
+    def _parts(self, words: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """Normalised words, and the marks cut off from those of letters, else null."""
+        other = pc.invert(pc.string_is_ascii(words))
+        normal = self.normalizer.normalize_str(" ".join(_strings(words.filter(other)))).split()
+        words = pc.replace_with_mask(pc.ascii_lower(words), other, pa.array(normal, words.type))
+        # letters are told after normalising, which can bring in combining marks that stay with the marks behind them
+        letters = pc.ascii_rtrim(words, characters=_MARKS)
+        marked = pc.and_(pc.utf8_is_alpha(letters), pc.not_equal(letters, words))
+        marks = [word[length:] for word, length in zip(
+            _strings(words.filter(marked)), pc.utf8_length(letters.filter(marked)).to_numpy().tolist())]
+        return (pc.if_else(marked, letters, words),
+                pc.replace_with_mask(pa.nulls(len(words), words.type), marked, pa.array(marks, words.type)))
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of different words."""
+        parts = pa.concat_arrays(self._parts(words)).dictionary_encode()
+        names = _strings(parts.dictionary)
+        found = list(map(self.known.__getitem__, names))
+        if new := [name for name, ids in zip(names, found) if ids is None]:
+            learnt = self._learn(new)
+            found = [learnt[name] if ids is None else ids for name, ids in zip(names, found)]
+        ids = pa.array(found, pa.large_binary()).take(parts.indices)
+        return pc.binary_join_element_wise(ids[:len(words)], ids[len(words):], pa.scalar(b"", pa.large_binary()),
+                                           null_handling="replace", null_replacement="")
 
     def encode(self, batch: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
-        split = [[] if any(s in text for s in _SEPARATORS) else text.split() for text in batch]
-        # each word is looked up once: in a large vocabulary that costs more than joining the ids
-        found = [list(map(self.known.__getitem__, words)) for words in split]
-        if new := self.known.new:
-            self._learn(new)
-            self.known.new = {}
-            for word, place in new.items():
-                place += self.known[word]
-        out = [b"".join(ids) for ids in found]
-        for k, text in enumerate(batch):
-            if not split[k] and text:
-                out[k] = next(self._encode([text]))
-        return out
+        whole = [any(s in text for s in _SEPARATORS) for text in batch]
+        split = pc.utf8_split_whitespace(pa.array(
+            [None if alone or not text else text for text, alone in zip(batch, whole)], pa.large_string()))
+        words = split.values.dictionary_encode()
+        _, ends, ids = self._word_ids(words.dictionary).take(words.indices).buffers()
+        ends = np.frombuffer(ends, np.int64)[split.offsets.to_numpy()].tolist()
+        ids = memoryview(ids or b"")
+        return [next(self._encode([self.normalizer.normalize_str(text)])) if alone else ids[start:end].tobytes()
+                for text, alone, start, end in zip(batch, whole, ends, ends[1:])]
+
+
+def _strings(words: pa.Array) -> list[str]:
+    return words.to_numpy(zero_copy_only=False).tolist()
 
 
 def _to_bytes(ids: list[int]) -> bytes:
@@ -214,7 +228,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 2, capaci
         tokens = kept_by_worker(f"word tokens:{tokenizer_file}", lambda: WordTokens(tokenizer_file))
         packer = Packer(TaskContext.get().partitionId() << 40, capacity)
         end = end_id.to_bytes(_ID_BYTES, "little")
-        for batch in slices(batches):
+        for batch in slices(batches, DOCUMENTS_AT_ONCE):
             rows = [row for doc_id, ids in zip(batch.column("doc_id").to_pylist(), tokens.encode(texts(batch)))
                     for row in packer.add(doc_id, ids + end)]
             if rows:

@@ -305,8 +305,27 @@ def test_words_are_looked_up_once_and_learnt_again_when_forgotten(monkeypatch):
     known, words.known = words.known, Counted()
     words.known.update(known)
     assert words.encode(texts) == expected
-    assert Counted.lookups == sum(len(t.split()) for t in texts)
+    assert Counted.lookups == len(set(re.findall(r"3\.5|\w+|[^\w\s]+", " ".join(texts).lower())))
 
     monkeypatch.setattr(packing, "REMEMBERED_WORDS", 5)
     words = packing.WordTokens(tokenizer)
     assert [words.encode([t])[0] for t in texts * 2] == expected * 2
+
+
+def test_repeated_words_cost_no_more_lookups_and_marks_keep_their_ids():
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    plain = Tokenizer.from_file(tokenizer)
+    # made up: letters whose normal form ends in a combining mark, alone and before other marks
+    texts = ["Word (word) WORD... word's 'start'", "İ. x İ.", "H\u0331. \u1e96!", "\u0958. \u0958", "a\x1cb. c", " ", "a1. 2$$$"]
+    expected = [struct.pack(f"<{len(ids)}I", *ids) for ids in (plain.encode(t, add_special_tokens=False).ids for t in texts)]
+    lookups = []
+
+    class Counted(type(packing.WordTokens(tokenizer).known)):
+        def __getitem__(self, word):
+            lookups.append(word)
+            return super().__getitem__(word)
+
+    words = packing.WordTokens(tokenizer)
+    words.known = Counted()
+    assert words.encode(texts * 50) == expected * 50
+    assert len(lookups) == len(set(lookups))
